@@ -14,6 +14,7 @@ where they are read and never shuffled as text.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,8 +93,12 @@ def _kept_flag(pages: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def kept_pages(listing_pages: DataFrame) -> DataFrame:
-    """Good pages before their list's stop page, with their ``results`` arrays."""
-    pages = judged_pages(listing_pages)
+    """Good pages before their list's stop page, with their ``results`` arrays.
+
+    The judged pages feed both the stop-page search and the kept pages, so they
+    are persisted once instead of being parsed again for each use.
+    """
+    pages = judged_pages(listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
     return _kept_flag(pages, stop_pages(pages)).where("kept").drop("kept", "good")
 
 
@@ -137,7 +142,7 @@ def quarantine_bad_pages(listing_pages: DataFrame) -> DataFrame:
     reason is 'failed_status' or 'unreadable_body' for the stopping page itself,
     and 'after_stop' for pages numbered above it.
     """
-    pages = judged_pages(listing_pages)
+    pages = judged_pages(listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
     flagged = _kept_flag(pages, stop_pages(pages)).where(~F.col("kept"))
     reason = (
         F.when(F.col("page") > F.col("stop_page"), F.lit("after_stop"))

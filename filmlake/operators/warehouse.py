@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions import columns as C
 from filmlake.operators.crawl import SLOT_KEY
 from filmlake.operators.enrich import ENRICHED_COLUMNS, enriched_records
+from filmlake.session import reliable_checkpoint
 from filmlake.sources.landing import Landing
 
 FACT_COLUMNS = [
@@ -55,13 +57,22 @@ class Star:
 
     @classmethod
     def build(cls, landing: Landing) -> "Star":
-        records = enriched_records(landing)
+        # The records feed both dim_date and the fact; persist them once.
+        records = enriched_records(landing).persist(StorageLevel.MEMORY_AND_DISK)
         dim_date = build_dim_date(records)
         return cls(build_dim_genre(landing.genre_list), dim_date, build_fact_movies(records, dim_date))
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_genre": self.dim_genre, "dim_date": self.dim_date, "fact_movies": self.fact}
 
+    def checkpointed(self) -> "Star":
+        """The same star with each table checkpointed to the shared checkpoint folder.
+
+        This cuts the lineage back to the landing zone, so later jobs (and
+        executors recomputing lost partitions) start from the materialised tables.
+        """
+        return Star(*(reliable_checkpoint(t) for t in (self.dim_genre, self.dim_date, self.fact)))
+
     def fact_with_decade(self) -> DataFrame:
         """The fact with each film's decade from dim_date; undated films get null."""
         dates = self.dim_date.select("date_id", "decade")
@@ -197,3 +208,4 @@ def profile_coverage(fact: DataFrame) -> DataFrame:
         "stack(3, 'director', director, 'budget_and_revenue', budget_and_revenue, "
         "'runtime', runtime) as (check_name, present)", "total",
     ).select("check_name", F.col("present").cast("bigint"), F.col("total").cast("bigint"))
+

@@ -8,10 +8,14 @@ falling back to a folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filmlake.operators import crawl, enrich, lookups, warehouse
-from filmlake.plans import dashboard, extracts, insights, reports
+from filmlake.operators import crawl, enrich, lookups, quality, warehouse
+from filmlake.plans import dashboard, extracts, insights, jobs, model, reports
+from filmlake.session import scratch_path
 from filmlake.sources.landing import Landing
 
 
@@ -196,3 +200,126 @@ def approx_rating_percentiles_by_genre(spark: SparkSession, folder: str) -> Data
 
 def budget_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return insights.budget_rating_correlation(_star(spark, folder).fact)
+
+
+# Rating model.  One fitted model is shared by the model queries of a folder
+# within a session, so the forest is fitted once per dataset.
+
+_MODELS: dict[tuple, "model.RatingModel"] = {}
+
+
+def _fitted(spark: SparkSession, folder: str) -> "model.RatingModel":
+    key = (id(spark), folder)
+    if key not in _MODELS:
+        _MODELS[key] = model.RatingModel.fit(_star(spark, folder).fact)
+    return _MODELS[key]
+
+
+def ml_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    return model.training_set(_star(spark, folder).fact)
+
+
+def ml_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return model.train_test_split(ml_training_set(spark, folder))
+
+
+def ml_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return _fitted(spark, folder).vectors()
+
+
+def ml_fit_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted forest's trees: one row per tree with its node count and depth."""
+    fitted = _fitted(spark, folder)
+    forest = fitted.forest.stages[-1]
+    rows = [(i, t.numNodes, t.depth) for i, t in enumerate(forest.trees)]
+    return spark.createDataFrame(rows, "tree int, nodes int, depth int")
+
+
+def ml_predict_test(spark: SparkSession, folder: str) -> DataFrame:
+    return _fitted(spark, folder).test_predictions().drop("split_rank")
+
+
+def ml_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    fitted = _fitted(spark, folder)
+    return model.metrics(fitted.test_predictions(), fitted.rows)
+
+
+def ml_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return model.top_importances(_fitted(spark, folder).importances(spark))
+
+
+def ml_example_predictions(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return model.example_predictions(_fitted(spark, folder).test_predictions(), n)
+
+
+def ml_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return model.score_candidates(_fitted(spark, folder), _landing(spark, folder).candidate_films)
+
+
+def ml_actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    return model.actual_vs_predicted(_fitted(spark, folder).test_predictions())
+
+
+def ml_feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    return model.feature_ablation(_star(spark, folder).fact)
+
+
+# Jobs.  Each call writes below a fresh folder under the output root.
+
+def _output_folder(spark: SparkSession, job: str) -> str:
+    root = spark.conf.get("filmlake.output.dir", None) or scratch_path(spark, "output")
+    return "/".join([root.rstrip("/"), job, uuid.uuid4().hex[:12]])
+
+
+def ingest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ingest_catalogue(_landing(spark, folder), _output_folder(spark, "ingest"))
+
+
+def landed_files_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.landed_files_roundtrip(_landing(spark, folder), _output_folder(spark, "roundtrip"))
+
+
+def profile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.profile_summary(enriched_records(spark, folder))
+
+
+def crawl_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.crawl_quality_report(_landing(spark, folder))
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.WarehouseStore(spark, _output_folder(spark, "warehouse"))
+    return jobs.build_warehouse(_landing(spark, folder), store)
+
+
+def export_bi_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_bi_extracts(_star(spark, folder).checkpointed(), _output_folder(spark, "extracts"))
+
+
+def run_report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    counts, _ = jobs.run_report_suite(_star(spark, folder))
+    return counts
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.refresh_all(_landing(spark, folder), _output_folder(spark, "refresh"))
+
+
+def merge_new_listings(spark: SparkSession, folder: str, after_list: int | None = None) -> DataFrame:
+    """Load lists up to ``after_list`` (default: the lower median list id), then merge the rest."""
+    landing = _landing(spark, folder)
+    if after_list is None:
+        after_list = jobs.lower_median_list(landing.listing_runs)
+    upto = landing.with_tables(**{
+        name: landing.table(name).where(F.col("list_id") <= after_list)
+        for name in ("listing_pages", "detail_fetches", "credit_fetches")
+    })
+    store = jobs.WarehouseStore(spark, _output_folder(spark, "merge"))
+    jobs.build_warehouse(upto, store)
+    return jobs.merge_new_listings(store, landing, after_list)
+
+
+def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landing(spark, folder)
+    return model.train_rating_model(_star(spark, folder).fact, landing.candidate_films,
+                                    _output_folder(spark, "model"))

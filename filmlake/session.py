@@ -27,6 +27,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -58,3 +59,9 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     if not parts:
         parts = (uuid.uuid4().hex,)
     return os.path.join(root, *parts)
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the materialised frame."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
