@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from filmlake.operators import crawl, enrich, lookups, quality, warehouse
 from filmlake.plans import dashboard, extracts, insights, jobs, model, reports
 from filmlake.session import scratch_path
+from filmlake.sources import jdbc
 from filmlake.sources.landing import Landing
 
 
@@ -323,3 +324,12 @@ def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     return model.train_rating_model(_star(spark, folder).fact, landing.candidate_films,
                                     _output_folder(spark, "model"))
+
+
+def warehouse_to_rdbms(spark: SparkSession, folder: str, url: str | None = None,
+                       properties: dict | None = None) -> DataFrame:
+    """Copy the star over JDBC and read it back; without a URL, an in-memory Derby database is used."""
+    if url is None:
+        url = jdbc.embedded_derby_url(f"filmlake_{uuid.uuid4().hex[:12]}")
+        properties = jdbc.DERBY_PROPERTIES
+    return jdbc.copy_star(_star(spark, folder).checkpointed(), url, properties)
