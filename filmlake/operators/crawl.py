@@ -87,19 +87,29 @@ def stop_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _kept_flag(pages: DataFrame, stops: DataFrame) -> DataFrame:
-    return pages.join(stops, "list_id", "left").withColumn(
-        "kept", F.col("good") & (F.col("page") < F.col("stop_page")))
+def kept_page_keys(pages: DataFrame, stops: DataFrame) -> DataFrame:
+    """(list_id, page, kept) for every judged page, computed on keys only.
+
+    The per-list stop table has one row per list; joining it to page keys (not
+    page payloads) keeps a list with very many pages cheap, and adaptive
+    execution broadcasts the stop table or splits a skewed list.
+    """
+    keys = pages.select("list_id", "page", "good")
+    return keys.join(stops, "list_id", "left").select(
+        "list_id", "page", (F.col("good") & (F.col("page") < F.col("stop_page"))).alias("kept"),
+        "stop_page")
 
 
 def kept_pages(listing_pages: DataFrame) -> DataFrame:
     """Good pages before their list's stop page, with their ``results`` arrays.
 
     The judged pages feed both the stop-page search and the kept pages, so they
-    are persisted once instead of being parsed again for each use.
+    are persisted once instead of being parsed again for each use.  Payloads
+    are matched to kept keys on (list_id, page), a key with no skew.
     """
     pages = judged_pages(listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
-    return _kept_flag(pages, stop_pages(pages)).where("kept").drop("kept", "good")
+    kept = kept_page_keys(pages, stop_pages(pages)).where("kept").select("list_id", "page")
+    return pages.join(kept, ["list_id", "page"], "left_semi").drop("good")
 
 
 def _record_fields(e: Column) -> list[Column]:
@@ -143,7 +153,8 @@ def quarantine_bad_pages(listing_pages: DataFrame) -> DataFrame:
     and 'after_stop' for pages numbered above it.
     """
     pages = judged_pages(listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
-    flagged = _kept_flag(pages, stop_pages(pages)).where(~F.col("kept"))
+    flagged = pages.select("list_id", "page", "fetch_id", "status_code").join(
+        kept_page_keys(pages, stop_pages(pages)).where(~F.col("kept")), ["list_id", "page"])
     reason = (
         F.when(F.col("page") > F.col("stop_page"), F.lit("after_stop"))
         .when(F.col("status_code") != 200, F.lit("failed_status"))

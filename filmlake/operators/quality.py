@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.crawl import SLOT_KEY, judged_pages, slots_from_pages, stop_pages
+from filmlake.operators.crawl import SLOT_KEY, judged_pages, kept_page_keys, slots_from_pages, stop_pages
 from filmlake.operators.lookups import parse_credit_fetches, parse_detail_fetches
 from filmlake.sources.landing import Landing
 
@@ -21,13 +21,13 @@ def crawl_quality_report(landing: Landing) -> DataFrame:
     """
     pages = judged_pages(landing.listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
     stops = stop_pages(pages)
-    flagged = pages.join(stops, "list_id", "left").withColumn(
-        "kept", F.col("good") & (F.col("page") < F.col("stop_page")))
+    flagged = kept_page_keys(pages, stops)
     page_counts = flagged.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("pages_present"),
         F.count_if("kept").alias("pages_kept"),
     )
-    slots = slots_from_pages(flagged.where("kept").select("list_id", "page", "results"))
+    kept = pages.join(flagged.where("kept").select("list_id", "page"), ["list_id", "page"], "left_semi")
+    slots = slots_from_pages(kept.select("list_id", "page", "results"))
     details = parse_detail_fetches(landing.detail_fetches).select(*SLOT_KEY, F.col("ok").alias("d_ok"))
     credits = parse_credit_fetches(landing.credit_fetches).select(
         *SLOT_KEY, F.col("ok").alias("c_ok"), "director")

@@ -75,8 +75,7 @@ class Star:
 
     def fact_with_decade(self) -> DataFrame:
         """The fact with each film's decade from dim_date; undated films get null."""
-        dates = self.dim_date.select("date_id", "decade")
-        return self.fact.join(dates, "date_id", "left")
+        return self.fact.join(date_keys(self.dim_date, "date_id", "decade"), "date_id", "left")
 
 
 def build_dim_genre(genre_list: DataFrame) -> DataFrame:
@@ -132,8 +131,19 @@ def fact_rows(firsts: DataFrame) -> DataFrame:
     )
 
 
+def date_keys(dim_date: DataFrame, *columns: str) -> DataFrame:
+    """Selected dim_date columns, broadcast.
+
+    dim_date has at most one row per calendar day of a four-digit year (under
+    3.7 million rows of a few bytes each), a proven bound, so it is broadcast:
+    the fact side is never shuffled on a date, where one release date may be
+    shared by a large share of films.
+    """
+    return F.broadcast(dim_date.select(*columns))
+
+
 def attach_date_id(rows: DataFrame, dim_date: DataFrame) -> DataFrame:
-    keys = dim_date.select(F.col("full_date").alias("release_date"), "date_id")
+    keys = date_keys(dim_date.withColumnRenamed("full_date", "release_date"), "release_date", "date_id")
     return rows.join(keys, "release_date", "left").select(*FACT_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions import columns as C
-from filmlake.operators.warehouse import Star, genre_membership
+from filmlake.operators.warehouse import Star, date_keys, genre_membership
 from filmlake.plans.summary import AVG_RATING, AVG_REVENUE, film_count, summarise
 
 
@@ -87,7 +87,7 @@ def budget_breakdown_brief(fact: DataFrame) -> DataFrame:
 
 def popular_in_decade(star: Star, decade: str = "2020s", k: int = 10) -> DataFrame:
     """The k most popular films released in ``decade``; undated films are out."""
-    dates = star.dim_date.where(F.col("decade") == decade).select("date_id", "decade")
+    dates = date_keys(star.dim_date.where(F.col("decade") == decade), "date_id", "decade")
     return (
         star.fact.join(dates, "date_id")
         .orderBy(F.col("popularity").desc_nulls_first(), F.col("movie_id").asc())
@@ -148,7 +148,7 @@ def top_roi_brief(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def decade_summary(star: Star) -> DataFrame:
     """Film count and mean rating per release decade; undated films are out."""
-    dated = star.fact.join(star.dim_date.select("date_id", "decade"), "date_id")
+    dated = star.fact.join(date_keys(star.dim_date, "date_id", "decade"), "date_id")
     return summarise(
         dated.groupBy("decade"), ["decade"], {"movie_count": film_count()}, [AVG_RATING],
     ).orderBy(F.col("decade").asc())
