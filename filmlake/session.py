@@ -40,11 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep progress write below it.  When the setting is
-    missing (a local run), a fresh folder under the system temporary directory is
-    chosen and recorded in the session, so later calls agree.
+    missing on a local master, a fresh folder under the system temporary
+    directory is chosen and recorded in the session, so later calls agree; on a
+    cluster the setting is required, since a machine-local folder would not be
+    seen by other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"filmlake-checkpoint-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)

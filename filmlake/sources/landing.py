@@ -7,9 +7,9 @@ prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -55,14 +55,22 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        df = self.spark.read.parquet(self.path(name))
+        df = self._read(name)
         if name in PAYLOAD_TABLES:
             df = spread_small_scan(df)
         return df
 
-    def path(self, name: str) -> str:
-        plain = os.path.join(self.folder, name)
-        return plain + ".parquet" if os.path.exists(plain + ".parquet") else plain
+    def _read(self, name: str) -> DataFrame:
+        """Read ``<folder>/<name>.parquet``, or ``<folder>/<name>`` when that is how it landed.
+
+        Existence is checked by Spark's own path resolution, so the same code
+        works on local disks, HDFS and object stores.
+        """
+        base = self.folder.rstrip("/") + "/" + name
+        try:
+            return self.spark.read.parquet(base + ".parquet")
+        except AnalysisException:
+            return self.spark.read.parquet(base)
 
     def with_tables(self, **tables: DataFrame) -> "Landing":
         """A copy where the named tables are replaced by the given frames."""

@@ -128,3 +128,15 @@ def test_earliest_fetch_wins(spark):
     df = spark.createDataFrame(rows, "list_id bigint, page int, position int, movie_id bigint, "
                                      "status_code int, fetched_at timestamp, fetch_id bigint, body string")
     assert [r.budget for r in lookups.parse_detail_fetches(df).collect()] == [3]
+
+
+def test_top_rated_orders_null_ratings_first_and_excludes_thresholds(spark):
+    from filmlake.plans import reports
+
+    # Films made up for the test.
+    fact = spark.createDataFrame(
+        [(1, "a", 9.0, 101, 2000, "d"), (2, "b", None, 101, 2001, None), (3, "c", 9.5, 100, 2002, "d"),
+         (4, "d", 9.0, 500, None, "e"), (5, "e", 2.0, None, 2003, "f")],
+        "movie_id bigint, title string, vote_average double, vote_count int, release_year int, director string")
+    got = [r.title for r in reports.top_rated_films(fact).collect()]
+    assert got == ["b", "a", "d"]
