@@ -200,3 +200,28 @@ def film_listing_history(slots: DataFrame) -> DataFrame:
         F.col("first.position").alias("first_position"),
         "min_popularity", "max_popularity",
     )
+
+
+def popularity_drift(slots: DataFrame) -> DataFrame:
+    """Films listed more than once: popularity and vote count at the first and last listing.
+
+    First and last follow crawl order (list_id, page, position).  ``min_by`` and
+    ``max_by`` combine on the map side, so a hot film never gathers its slots in
+    one task.
+    """
+    order = F.struct("list_id", "page", "position")
+    facts = F.struct("popularity", "vote_count")
+    agg = slots.groupBy("id").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.min_by(facts, order).alias("first"),
+        F.max_by(facts, order).alias("last"),
+    ).where(F.col("slots") >= 2)
+    return agg.select(
+        "id", "slots",
+        F.col("first.popularity").alias("first_popularity"),
+        F.col("last.popularity").alias("last_popularity"),
+        (F.col("last.popularity") - F.col("first.popularity")).alias("popularity_change"),
+        F.col("first.vote_count").alias("first_vote_count"),
+        F.col("last.vote_count").alias("last_vote_count"),
+        (F.col("last.vote_count") - F.col("first.vote_count")).alias("vote_count_change"),
+    )

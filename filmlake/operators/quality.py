@@ -69,3 +69,32 @@ def crawl_quality_report(landing: Landing) -> DataFrame:
         *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
           for c in ["slots_kept", "distinct_films", "details_missing", "credits_missing", "directors_found"]],
     )
+
+
+def landing_delay_report(landing: Landing, late_after_seconds: int = 3600) -> DataFrame:
+    """Per fetch table and fetch day: landed rows, distinct fetches, repeated landings and lateness.
+
+    A fetch is late when its first landing comes more than ``late_after_seconds``
+    after it was fetched.  Counting is two-level (per fetch, then per day), so
+    every aggregate combines before its shuffle.
+    """
+    parts = []
+    for name in ("listing_pages", "detail_fetches", "credit_fetches"):
+        rows = landing.table(name).select("fetch_id", "fetched_at", "landed_at")
+        per_fetch = rows.groupBy("fetch_id").agg(
+            F.count(F.lit(1)).alias("landings"),
+            F.min("fetched_at").alias("fetched_at"),
+            F.min("landed_at").alias("first_landed"),
+        ).select(
+            F.lit(name).alias("table_name"), F.to_date("fetched_at").alias("fetch_day"), "landings",
+            (F.unix_micros("first_landed") - F.unix_micros("fetched_at")).alias("delay_us"),
+        )
+        parts.append(per_fetch)
+    fetches = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return fetches.groupBy("table_name", "fetch_day").agg(
+        F.sum("landings").cast("bigint").alias("landed_rows"),
+        F.count(F.lit(1)).alias("distinct_fetches"),
+        (F.sum("landings") - F.count(F.lit(1))).cast("bigint").alias("repeated_landings"),
+        F.count_if(F.col("delay_us") > late_after_seconds * 1_000_000).alias("late_fetches"),
+        (F.max("delay_us") / F.lit(1_000_000.0)).alias("max_delay_seconds"),
+    )

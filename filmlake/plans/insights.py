@@ -93,3 +93,19 @@ def budget_rating_correlation(fact: DataFrame) -> DataFrame:
         _guarded_corr(budget, F.col("revenue").cast("double"), F.col("revenue") > 0)
         .alias("corr_budget_revenue"),
     )
+
+
+def director_career_span(fact: DataFrame) -> DataFrame:
+    """Per director: films, first and last release year, decades worked in and mean rating."""
+    films = fact.where(F.col("director").isNotNull())
+    per_decade = films.withColumn(
+        "decade", F.when(F.col("release_year").isNotNull(), C.decade_label(F.col("release_year"))))
+    return summarise(
+        per_decade.groupBy("director"), ["director"], {"movie_count": film_count()}, [AVG_RATING],
+        extra={
+            "first_year": F.min("release_year"),
+            "last_year": F.max("release_year"),
+            "decades": F.count_distinct("decade"),
+        },
+        order=["director", "movie_count", "first_year", "last_year", "decades", "avg_rating"],
+    )

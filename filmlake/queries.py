@@ -333,3 +333,17 @@ def warehouse_to_rdbms(spark: SparkSession, folder: str, url: str | None = None,
         url = jdbc.embedded_derby_url(f"filmlake_{uuid.uuid4().hex[:12]}")
         properties = jdbc.DERBY_PROPERTIES
     return jdbc.copy_star(_star(spark, folder).checkpointed(), url, properties)
+
+
+# Crawl monitoring and career analytics.
+
+def landing_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.landing_delay_report(_landing(spark, folder))
+
+
+def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return crawl.popularity_drift(listing_slots(spark, folder))
+
+
+def director_career_span(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.director_career_span(_star(spark, folder).fact)
