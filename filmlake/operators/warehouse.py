@@ -65,6 +65,15 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_genre": self.dim_genre, "dim_date": self.dim_date, "fact_movies": self.fact}
 
+    def register_views(self) -> None:
+        """Register the three tables as temporary views, so SQL text can query the star.
+
+        ``spark.sql("SELECT ... FROM fact_movies JOIN dim_date USING (date_id)")``
+        then runs through the same optimizer as the DataFrame reports.
+        """
+        for name, frame in self.tables().items():
+            frame.createOrReplaceTempView(name)
+
     def checkpointed(self) -> "Star":
         """The same star with each table checkpointed to the shared checkpoint folder.
 

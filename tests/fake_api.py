@@ -1,0 +1,27 @@
+"""An in-process stand-in for the film API, for crawler tests (all responses made up for the test).
+
+Listing page 3 of every run fails with status 500; film 13 has no details.
+"""
+
+from __future__ import annotations
+
+import json
+
+
+def serve(path: str, params: dict) -> tuple[int, str | None]:
+    if path.startswith("movie/") and path.count("/") == 1 and path.split("/")[1].isdigit():
+        film = int(path.split("/")[1])
+        if film == 13:
+            return 404, json.dumps({"success": False})
+        return 200, json.dumps({"id": film, "budget": film * 1000000, "revenue": film * 3000000,
+                                "runtime": 90 + film, "status": "Released", "tagline": f"Tag {film}"})
+    if path.endswith("/credits"):
+        film = int(path.split("/")[1])
+        return 200, json.dumps({"id": film, "crew": [{"name": f"Director {film}", "job": "Director"}]})
+    page = int(params["page"])
+    if page == 3:
+        return 500, None
+    results = [{"id": 10 + (page - 1) * 2 + i, "title": f"Film {page}-{i}", "popularity": 1.0 + i,
+                "vote_average": 6.5, "vote_count": 120, "release_date": "2021-05-0" + str(i + 1),
+                "genre_ids": [28, 12]} for i in range(2)]
+    return 200, json.dumps({"page": page, "results": results, "total_pages": 5})

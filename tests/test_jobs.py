@@ -101,3 +101,14 @@ def test_merge_equals_full_build_and_is_idempotent(spark, sf001):
     assert_same_rows(merged, full)
     again = jobs.merge_new_listings(store, landing, cut).collect()
     assert_same_rows(again, full)
+
+
+def test_sql_over_registered_star(spark, sf0001):
+    from filmlake.plans import reports
+
+    star = Star.build(Landing.from_folder(spark, sf0001))
+    star.register_views()
+    got = spark.sql("""
+        SELECT title, vote_average, vote_count, release_year, director FROM fact_movies
+        WHERE vote_count > 100 ORDER BY vote_average DESC NULLS FIRST, movie_id LIMIT 10""").collect()
+    assert got == reports.top_rated_films(star.fact).collect()
