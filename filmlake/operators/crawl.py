@@ -163,13 +163,6 @@ def quarantine_bad_pages(listing_pages: DataFrame) -> DataFrame:
     return flagged.select("list_id", "page", "fetch_id", "status_code", reason.alias("reason"))
 
 
-def quarantined_bodies(listing_pages: DataFrame) -> DataFrame:
-    """The raw landed rows of quarantined pages, every landing kept, for the quarantine folder."""
-    bad = quarantine_bad_pages(listing_pages).select("list_id", "page", "reason")
-    return listing_pages.join(bad, ["list_id", "page"], "left_semi").join(
-        bad, ["list_id", "page"])
-
-
 def film_listing_history(slots: DataFrame) -> DataFrame:
     """Per film id: slot and list counts, its first slot in crawl order and its popularity range.
 

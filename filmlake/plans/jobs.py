@@ -46,10 +46,24 @@ def ingest_catalogue(landing: Landing, out: str) -> DataFrame:
     files.write_json(records, _path(out, "records.json"))
     files.write_csv(files.flatten(records), _path(out, "records.csv"))
     files.write_parquet(files.flatten(records), _path(out, "records.parquet"))
-    files.write_parquet(crawl.quarantined_bodies(landing.listing_pages), _path(out, "quarantine"))
+    quarantine_pages(landing, _path(out, "quarantine"))
     return records
 
 
+def quarantine_pages(landing: Landing, out: str) -> DataFrame:
+    """Write every landing of each page that is not kept, with its reason, below ``out``.
+
+    Returns the quarantine listing (one row per page with the counting fetch),
+    read from what was written so the caller sees exactly the kept-aside pages.
+    """
+    spark = landing.spark
+    listing = crawl.quarantine_bad_pages(landing.listing_pages)
+    bodies = landing.listing_pages.join(listing.select("list_id", "page", "reason"), ["list_id", "page"])
+    files.write_parquet(bodies, _path(out, "pages"))
+    files.write_parquet(listing, _path(out, "listing"))
+    return spark.read.parquet(_path(out, "listing"))
+
+
 def _null_safe_equal(a: DataFrame, b: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     """One row: rows_b and mismatches between a and b matched by key (full outer, null-safe)."""
     left = a.select(*key, *[F.col(c).alias(f"a_{c}") for c in columns], F.lit(True).alias("in_a"))

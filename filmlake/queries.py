@@ -35,7 +35,8 @@ def listing_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.quarantine_bad_pages(_landing(spark, folder).listing_pages)
+    """List the pages that are not kept and write their landings to a quarantine folder."""
+    return jobs.quarantine_pages(_landing(spark, folder), _output_folder(spark, "quarantine"))
 
 
 def parse_detail_fetches(spark: SparkSession, folder: str) -> DataFrame:
