@@ -3,8 +3,11 @@
 Crawled payloads are parsed once with ``try_parse_json``.  A field is read only
 when its JSON type is the expected one: a number where text is expected, or text
 where a number is expected, reads as null instead of being coerced.  The type
-test uses ``schema_of_variant`` on the single field, which is cheap because it
-only walks that field.
+test uses ``schema_of_variant`` on the single field, which only walks that field.
+
+The helpers build SQL expression text over a VARIANT expression ``v`` (a column
+name or any SQL expression).  Each field becomes one expression parsed and
+resolved inside the JVM, which keeps large record projections cheap to plan.
 """
 
 from __future__ import annotations
@@ -12,73 +15,69 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Type tags that schema_of_variant reports for JSON numbers.
-_INTEGER_TAG = "BIGINT"
-_NUMBER_TAGS = ("BIGINT", "DOUBLE")
+
+def expr(sql: str) -> Column:
+    return F.expr(sql)
 
 
-def parse(body: Column) -> Column:
+def parse(body: str) -> str:
     """Parse JSON text into a VARIANT; text that does not parse gives null."""
-    return F.try_parse_json(body)
+    return f"try_parse_json({body})"
 
 
-def is_object_text(body: Column) -> Column:
+def is_object_text(body: str) -> str:
     """True when the text starts, after white space, with ``{``.
 
     Combined with a successful parse this means the document is a JSON object,
     without computing the schema of a large document.
     """
-    return body.rlike(r"^\s*\{")
+    return f"({body} RLIKE '^\\\\s*\\\\{{')"
 
 
-def field(v: Column, name: str) -> Column:
+def field(v: str, name: str) -> str:
     """The raw VARIANT value under ``name`` (null when absent)."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+    return f"try_variant_get({v}, '$.{name}', 'variant')"
 
 
-def type_tag(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _tag(x: str) -> str:
+    return f"schema_of_variant({x})"
 
 
-def text(v: Column, name: str) -> Column:
+def text(v: str, name: str) -> str:
     """A JSON string field, exactly as given; any other type gives null."""
     x = field(v, name)
-    return F.when(type_tag(x) == "STRING", F.try_variant_get(x, "$", "string"))
+    return f"CASE WHEN {_tag(x)} = 'STRING' THEN try_variant_get({x}, '$', 'string') END"
 
 
-def integer(v: Column, name: str, spark_type: str = "bigint") -> Column:
+def integer(v: str, name: str, spark_type: str = "bigint") -> str:
     """A JSON integer field; fractions, text and values out of range give null."""
     x = field(v, name)
-    return F.when(type_tag(x) == _INTEGER_TAG, F.try_variant_get(x, "$", spark_type))
+    return f"CASE WHEN {_tag(x)} = 'BIGINT' THEN try_variant_get({x}, '$', '{spark_type}') END"
 
 
-def integer_or_digits(v: Column, name: str, spark_type: str = "bigint") -> Column:
+def integer_or_digits(v: str, name: str, spark_type: str = "bigint") -> str:
     """A JSON integer, or a JSON string of an optional minus and digits."""
     x = field(v, name)
-    tag = type_tag(x)
-    as_text = F.try_variant_get(x, "$", "string")
-    return (
-        F.when(tag == _INTEGER_TAG, F.try_variant_get(x, "$", spark_type))
-        .when((tag == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast(spark_type))
-    )
+    s = f"try_variant_get({x}, '$', 'string')"
+    return (f"CASE WHEN {_tag(x)} = 'BIGINT' THEN try_variant_get({x}, '$', '{spark_type}') "
+            f"WHEN {_tag(x)} = 'STRING' AND {s} RLIKE '^-?[0-9]+$' THEN try_cast({s} AS {spark_type}) END")
 
 
-def number(v: Column, name: str) -> Column:
+def number(v: str, name: str) -> str:
     """A JSON number as a double; integers are accepted, text is not."""
     x = field(v, name)
-    tag = type_tag(x)
-    return F.when(tag.isin(*_NUMBER_TAGS) | tag.startswith("DECIMAL"),
-                  F.try_variant_get(x, "$", "double"))
+    return (f"CASE WHEN {_tag(x)} IN ('BIGINT', 'DOUBLE') OR startswith({_tag(x)}, 'DECIMAL') "
+            f"THEN try_variant_get({x}, '$', 'double') END")
 
 
-def array(v: Column, name: str) -> Column:
+def array(v: str, name: str) -> str:
     """A JSON array field as ``array<variant>``; other types give null."""
-    return F.try_variant_get(v, f"$.{name}", "array<variant>")
+    return f"try_variant_get({v}, '$.{name}', 'array<variant>')"
 
 
-def integer_items(v: Column, name: str) -> Column:
+def integer_items(v: str, name: str) -> str:
     """The integer items of a JSON array, in order with repeats; other items dropped."""
     items = array(v, name)
-    kept = F.filter(items, lambda x: type_tag(x) == _INTEGER_TAG)
-    ints = F.transform(kept, lambda x: F.try_variant_get(x, "$", "int"))
-    return F.filter(ints, lambda x: x.isNotNull())
+    ints = (f"transform(filter({items}, x -> schema_of_variant(x) = 'BIGINT'), "
+            f"x -> try_variant_get(x, '$', 'int'))")
+    return f"filter({ints}, x -> x IS NOT NULL)"

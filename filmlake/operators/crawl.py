@@ -15,7 +15,7 @@ where they are read and never shuffled as text.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions import json as J
@@ -52,7 +52,7 @@ def judged_pages(listing_pages: DataFrame) -> DataFrame:
     """
     parsed = listing_pages.select(
         "list_id", "page", "fetch_id", "fetched_at", "status_code",
-        J.array(J.parse(F.col("body")), "results").alias("results"),
+        J.expr(J.array(J.parse("body"), "results")).alias("results"),
     )
     chosen = first_fetch(parsed, ["list_id", "page"], ["fetch_id", "status_code", "results"])
     good = (F.col("status_code") == 200) & F.col("results").isNotNull()
@@ -112,17 +112,18 @@ def kept_pages(listing_pages: DataFrame) -> DataFrame:
     return pages.join(kept, ["list_id", "page"], "left_semi").drop("good")
 
 
-def _record_fields(e: Column) -> list[Column]:
+def _record_fields(e: str) -> list[str]:
+    """SQL expressions for the typed fields of listing record ``e`` (a VARIANT)."""
     return [
-        J.integer(e, "id").alias("id"),
-        J.text(e, "title").alias("title"),
-        J.text(e, "original_language").alias("original_language"),
-        J.text(e, "overview").alias("overview"),
-        J.number(e, "popularity").alias("popularity"),
-        J.number(e, "vote_average").alias("vote_average"),
-        J.integer(e, "vote_count", "int").alias("vote_count"),
-        J.text(e, "release_date").alias("release_date"),
-        J.integer_items(e, "genre_ids").alias("genre_ids"),
+        f"{J.integer(e, 'id')} AS id",
+        f"{J.text(e, 'title')} AS title",
+        f"{J.text(e, 'original_language')} AS original_language",
+        f"{J.text(e, 'overview')} AS overview",
+        f"{J.number(e, 'popularity')} AS popularity",
+        f"{J.number(e, 'vote_average')} AS vote_average",
+        f"{J.integer(e, 'vote_count', 'int')} AS vote_count",
+        f"{J.text(e, 'release_date')} AS release_date",
+        f"{J.integer_items(e, 'genre_ids')} AS genre_ids",
     ]
 
 
@@ -130,10 +131,8 @@ def slots_from_pages(pages: DataFrame) -> DataFrame:
     """Explode kept pages into one typed row per record; records without an integer id are left out."""
     exploded = pages.select(
         "list_id", "page", F.posexplode("results").alias("pos0", "record"))
-    typed = exploded.select(
-        "list_id", "page", (F.col("pos0") + 1).cast("int").alias("position"),
-        *_record_fields(F.col("record")),
-    )
+    typed = exploded.selectExpr(
+        "list_id", "page", "CAST(pos0 + 1 AS INT) AS position", *_record_fields("record"))
     return typed.where(F.col("id").isNotNull()).select(*LISTING_COLUMNS)
 
 

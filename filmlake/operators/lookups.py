@@ -19,10 +19,13 @@ DETAIL_COLUMNS = SLOT_KEY + ["movie_id", "ok"] + DETAIL_FIELDS
 CREDIT_COLUMNS = SLOT_KEY + ["movie_id", "ok", "director", "crew_count"]
 
 
-def _ok_and_document(fetches: DataFrame):
-    doc = J.parse(F.col("body"))
-    ok = (F.col("status_code") == 200) & doc.isNotNull() & J.is_object_text(F.col("body"))
-    return F.coalesce(ok, F.lit(False)), doc
+def _with_document(fetches: DataFrame) -> DataFrame:
+    """The fetch rows with ``doc`` (the parsed body) and ``ok`` (status 200 and a JSON object)."""
+    return fetches.selectExpr(
+        *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", "status_code", "body",
+        f"{J.parse('body')} AS doc",
+    ).withColumn("ok", J.expr(
+        f"coalesce(status_code = 200 AND doc IS NOT NULL AND {J.is_object_text('body')}, false)"))
 
 
 def parse_detail_fetches(detail_fetches: DataFrame) -> DataFrame:
@@ -31,25 +34,24 @@ def parse_detail_fetches(detail_fetches: DataFrame) -> DataFrame:
     Numbers take a JSON integer or a JSON string of digits; texts take a JSON
     string exactly as given.  When the lookup is not ok every parsed field is null.
     """
-    ok, doc = _ok_and_document(detail_fetches)
     fields = {
-        "runtime": J.integer_or_digits(doc, "runtime", "int"),
-        "budget": J.integer_or_digits(doc, "budget", "bigint"),
-        "revenue": J.integer_or_digits(doc, "revenue", "bigint"),
-        "status": J.text(doc, "status"),
-        "tagline": J.text(doc, "tagline"),
+        "runtime": J.integer_or_digits("doc", "runtime", "int"),
+        "budget": J.integer_or_digits("doc", "budget", "bigint"),
+        "revenue": J.integer_or_digits("doc", "revenue", "bigint"),
+        "status": J.text("doc", "status"),
+        "tagline": J.text("doc", "tagline"),
     }
-    parsed = detail_fetches.select(
-        *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", ok.alias("ok"),
-        *[F.when(ok, expr).alias(name) for name, expr in fields.items()],
+    parsed = _with_document(detail_fetches).selectExpr(
+        *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", "ok",
+        *[f"CASE WHEN ok THEN {sql} END AS {name}" for name, sql in fields.items()],
     )
     return first_fetch(parsed, SLOT_KEY, ["movie_id", "ok"] + DETAIL_FIELDS).select(*DETAIL_COLUMNS)
 
 
-def first_director(crew) -> "F.Column":
-    """Name of the first crew member whose job is exactly 'Director', else null."""
-    directors = F.filter(crew, lambda m: J.text(m, "job") == F.lit("Director"))
-    return J.text(F.get(directors, 0), "name")
+def first_director(crew: str) -> str:
+    """SQL: name of the first crew member whose job is exactly 'Director', else null."""
+    directors = f"filter({crew}, m -> {J.text('m', 'job')} = 'Director')"
+    return J.text(f"get({directors}, 0)", "name")
 
 
 def parse_credit_fetches(credit_fetches: DataFrame) -> DataFrame:
@@ -57,12 +59,11 @@ def parse_credit_fetches(credit_fetches: DataFrame) -> DataFrame:
 
     crew_count is 0 when crew is absent or not an array, null when the lookup is not ok.
     """
-    ok, doc = _ok_and_document(credit_fetches)
-    crew = J.array(doc, "crew")
-    parsed = credit_fetches.select(
-        *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", ok.alias("ok"),
-        F.when(ok, first_director(crew)).alias("director"),
-        F.when(ok, F.coalesce(F.size(crew), F.lit(0)).cast("int")).alias("crew_count"),
+    crew = J.array("doc", "crew")
+    parsed = _with_document(credit_fetches).selectExpr(
+        *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", "ok",
+        f"CASE WHEN ok THEN {first_director(crew)} END AS director",
+        f"CASE WHEN ok THEN CAST(coalesce(size({crew}), 0) AS INT) END AS crew_count",
     )
     return first_fetch(parsed, SLOT_KEY, ["movie_id", "ok", "director", "crew_count"]).select(
         *CREDIT_COLUMNS)

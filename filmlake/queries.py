@@ -230,8 +230,11 @@ def ml_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ml_fit_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """The fitted forest's trees: one row per tree with its node count and depth."""
+    """Fit (once per folder and session) and save the forest; one row per tree with its size and depth."""
     fitted = _fitted(spark, folder)
+    out = _output_folder(spark, "forest")
+    fitted.features.write().overwrite().save(out + "/features")
+    fitted.forest.write().overwrite().save(out + "/forest")
     forest = fitted.forest.stages[-1]
     rows = [(i, t.numNodes, t.depth) for i, t in enumerate(forest.trees)]
     return spark.createDataFrame(rows, "tree int, nodes int, depth int")

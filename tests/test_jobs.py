@@ -112,3 +112,21 @@ def test_sql_over_registered_star(spark, sf0001):
         SELECT title, vote_average, vote_count, release_year, director FROM fact_movies
         WHERE vote_count > 100 ORDER BY vote_average DESC NULLS FIRST, movie_id LIMIT 10""").collect()
     assert got == reports.top_rated_films(star.fact).collect()
+
+
+def test_dashboard_slice_with_chosen_slicers(spark, sf0001):
+    from filmlake.plans import dashboard
+
+    star = Star.build(Landing.from_folder(spark, sf0001))
+    films = star.fact_with_decade().collect()
+    chosen = {"rating_category": ["Good", "Excellent"], "original_language": ["en"], "genre": ["Drama"]}
+    got = sorted(r.movie_id for r in dashboard.dashboard_slice(star, chosen).collect())
+    drama = {r.movie_id for r in star.dim_genre.where("genre_name = 'Drama'").join(
+        star.fact.selectExpr("movie_id", "explode(split(genre_ids, ',')) as t").selectExpr(
+            "movie_id", "cast(t as int) as genre_id"), "genre_id").collect()}
+    expected = sorted(f.movie_id for f in films
+                      if f.rating_category in ("Good", "Excellent") and f.original_language == "en"
+                      and f.movie_id in drama)
+    assert got == expected
+    everything = dashboard.dashboard_slice(star, {}).count()
+    assert everything == star.fact.count()
