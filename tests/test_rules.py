@@ -110,6 +110,7 @@ def test_director_is_first_exact_director(spark):
 
 
 def test_detail_numbers_accept_digit_strings_only(spark):
+    # Details payloads made up for the test.
     bodies = ['{"budget":"1500","revenue":3000000000,"runtime":90.5,"status":"Released","tagline":""}',
               '{"budget":"1.5e3","revenue":"-7","runtime":"x","status":3,"tagline":"  "}']
     rows = [(1, 1, i + 1, 7, 200, datetime.datetime(2026, 1, 1), i, b) for i, b in enumerate(bodies)]
@@ -121,6 +122,7 @@ def test_detail_numbers_accept_digit_strings_only(spark):
 
 
 def test_earliest_fetch_wins(spark):
+    # Landed lookups made up for the test: two fetches at the same time, one landed twice.
     rows = [(1, 1, 1, 7, 200, datetime.datetime(2026, 1, 2), 5, '{"budget":1}'),
             (1, 1, 1, 7, 200, datetime.datetime(2026, 1, 1), 9, '{"budget":2}'),
             (1, 1, 1, 7, 200, datetime.datetime(2026, 1, 1), 8, '{"budget":3}'),
