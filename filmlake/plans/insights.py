@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions import columns as C
-from filmlake.operators.warehouse import Star, genre_membership
+from filmlake.operators.warehouse import Star, date_keys, genre_membership
 from filmlake.plans.summary import AVG_RATING, film_count, positive_sum, summarise
 
 
@@ -109,3 +109,19 @@ def director_career_span(fact: DataFrame) -> DataFrame:
         },
         order=["director", "movie_count", "first_year", "last_year", "decades", "avg_rating"],
     )
+
+
+def genre_share_by_decade(star: Star) -> DataFrame:
+    """Per decade and genre: films, the decade's dated films and the genre's share in percent (1 place).
+
+    A film with several genres counts in each, so shares of a decade can sum
+    past 100.  The per-decade totals are a small aggregate joined back by decade.
+    """
+    dated = star.fact.join(date_keys(star.dim_date, "date_id", "decade"), "date_id")
+    totals = dated.groupBy("decade").agg(film_count().alias("decade_films"))
+    pairs = genre_membership(dated, star.dim_genre, ["movie_id", "decade"])
+    counts = pairs.groupBy("decade", "genre_name").agg(film_count().alias("movie_count"))
+    return counts.join(totals, "decade").select(
+        "decade", "genre_name", "movie_count", "decade_films",
+        C.ratio_rounded(F.col("movie_count") * F.lit(100), F.col("decade_films"), 1).alias("share_pct"),
+    )

@@ -351,3 +351,7 @@ def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def director_career_span(spark: SparkSession, folder: str) -> DataFrame:
     return insights.director_career_span(_star(spark, folder).fact)
+
+
+def genre_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.genre_share_by_decade(_star(spark, folder))
