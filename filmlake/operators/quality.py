@@ -86,7 +86,11 @@ def landing_delay_report(landing: Landing, late_after_seconds: int = 3600) -> Da
             F.min("fetched_at").alias("fetched_at"),
             F.min("landed_at").alias("first_landed"),
         ).select(
-            F.lit(name).alias("table_name"), F.to_date("fetched_at").alias("fetch_day"), "landings",
+            F.lit(name).alias("table_name"),
+            # The UTC calendar day, whatever the session time zone.
+            F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+            .alias("fetch_day"),
+            "landings",
             (F.unix_micros("first_landed") - F.unix_micros("fetched_at")).alias("delay_us"),
         )
         parts.append(per_fetch)
