@@ -82,6 +82,14 @@ class Star:
         """
         return Star(*(reliable_checkpoint(t) for t in (self.dim_genre, self.dim_date, self.fact)))
 
+    def persisted(self) -> "Star":
+        """The same star with each table persisted (memory, then local disk); see :meth:`unpersist`."""
+        return Star(*(t.persist(StorageLevel.MEMORY_AND_DISK) for t in (self.dim_genre, self.dim_date, self.fact)))
+
+    def unpersist(self) -> None:
+        for t in (self.dim_genre, self.dim_date, self.fact):
+            t.unpersist()
+
     def fact_with_decade(self) -> DataFrame:
         """The fact with each film's decade from dim_date; undated films get null."""
         return self.fact.join(date_keys(self.dim_date, "date_id", "decade"), "date_id", "left")

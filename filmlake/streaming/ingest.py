@@ -111,8 +111,13 @@ class ListingIngest:
         records = self.silver().select(*ENRICHED_COLUMNS)
         dim_date = warehouse.build_dim_date(records)
         star = warehouse.Star(warehouse.build_dim_genre(self.genre_list), dim_date,
-                              warehouse.build_fact_movies(records, dim_date))
-        self.store.publish(star.checkpointed())
+                              warehouse.build_fact_movies(records, dim_date)).persisted()
+        # Persisted, not checkpointed: every batch starts again from the silver
+        # table, so the lineage stays short and no checkpoint files pile up.
+        try:
+            self.store.publish(star)
+        finally:
+            star.unpersist()
 
     def fact(self) -> DataFrame:
         return self.store.table("fact_movies")
