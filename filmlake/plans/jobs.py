@@ -169,6 +169,18 @@ class WarehouseStore:
     def star(self) -> warehouse.Star:
         return warehouse.Star(self.table("dim_genre"), self.table("dim_date"), self.table("fact_movies"))
 
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Append ``rows`` to table ``name`` of the current load, matching columns by name.
+
+        Returns the number of rows appended (observed during the write).
+        """
+        load = self.current_load()
+        columns = self.table(name, load).columns
+        seen = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
+        rows.select(*columns).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
+            _path(self.root, "loads", load, name))
+        return int(seen.get["n"])
+
     def publish(self, star: warehouse.Star) -> DataFrame:
         """Check constraints, write the three tables and switch to them.
 
@@ -296,36 +308,43 @@ class StageFailed(RuntimeError):
 # Incremental merge.
 
 def merge_new_listings(store: WarehouseStore, landing: Landing, after_list: int) -> DataFrame:
-    """Upsert films of lists above ``after_list`` into the current star.
+    """Upsert films of lists above ``after_list`` into the current star by appending.
 
     Film ids absent from fact_movies are inserted from their first slot among
     the new lists; existing rows stay.  New valid dates are appended to dim_date
-    with ids continuing after the current maximum, in order of first slot.
-    Merging the same lists again changes nothing, because only absent ids and
-    dates are added.  Returns the merged fact.
+    with ids continuing after the current maximum, in order of first slot.  Only
+    the new rows are written (appended to the current tables by column name), so
+    the cost follows the new lists, not the catalogue.  The new rows are checked
+    against the star's keys first; a clash aborts before anything is written.
+    Merging the same lists again finds nothing absent and appends nothing.
+    Returns the merged fact.
     """
     old = store.star()
-    pages = landing.listing_pages.where(F.col("list_id") > after_list)
-    new_landing = landing.with_tables(
-        listing_pages=pages,
-        detail_fetches=landing.detail_fetches.where(F.col("list_id") > after_list),
-        credit_fetches=landing.credit_fetches.where(F.col("list_id") > after_list),
-    )
+    new_landing = landing.with_tables(**{
+        name: landing.table(name).where(F.col("list_id") > after_list)
+        for name in ("listing_pages", "detail_fetches", "credit_fetches")
+    })
     records = enrich.enriched_records(new_landing)
     fresh_dates = warehouse.build_dim_date(records).join(
         old.dim_date.select("full_date"), "full_date", "left_anti")
     top = old.dim_date.agg(F.max("date_id")).first()[0] or 0
     # New dates keep their first-slot order; ids continue after the current maximum.
     # The window covers only new dates, at most one row per calendar day.
-    appended = fresh_dates.withColumn(
+    appended_dates = reliable_checkpoint(fresh_dates.withColumn(
         "date_id", (F.row_number().over(Window.orderBy("date_id")) + F.lit(top)).cast("int")
-    ).select(*warehouse.DIM_DATE_COLUMNS)
-    dim_date = old.dim_date.unionByName(appended)
+    ).select(*warehouse.DIM_DATE_COLUMNS))
+    dim_date = old.dim_date.unionByName(appended_dates)
     new_rows = warehouse.fact_rows(warehouse.first_listing(records)).join(
-        old.fact.select(F.col("movie_id")), "movie_id", "left_anti")
-    inserted = warehouse.attach_date_id(new_rows, dim_date)
+        old.fact.select("movie_id"), "movie_id", "left_anti")
+    inserted = reliable_checkpoint(warehouse.attach_date_id(new_rows, dim_date))
     merged = warehouse.Star(old.dim_genre, dim_date, old.fact.unionByName(inserted))
-    store.publish(merged.checkpointed())
+    broken = warehouse.check_constraints(merged).where(
+        F.col("rule").isin(*KEY_RULES) & (F.col("violations") > 0)).collect()
+    if broken:
+        detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
+        raise ConstraintViolation(f"merge not applied: {detail}")
+    store.append("dim_date", appended_dates)
+    store.append("fact_movies", inserted)
     return store.star().fact
 
 
