@@ -9,7 +9,6 @@ though one film may fill a large share of the slots.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filmlake.functions import json as J
 from filmlake.operators.crawl import SLOT_KEY, first_fetch

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.operators import enrich, warehouse
-from filmlake.operators.crawl import SLOT_KEY
 from filmlake.operators.enrich import ENRICHED_COLUMNS
 from filmlake.plans.jobs import WarehouseStore
 from filmlake.sources.landing import Landing
@@ -142,6 +141,3 @@ def run_listing_ingest(feed: DataFrame, genre_list: DataFrame, out: str) -> Data
         raise query.exception()
     return handler.fact()
 
-
-__all__ = ["FEED_SCHEMA", "tag_feed", "read_feed", "start_listing_ingest", "run_listing_ingest",
-           "ListingIngest", "SLOT_KEY"]
