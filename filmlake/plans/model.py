@@ -173,8 +173,9 @@ def metrics(predictions: DataFrame, rows: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_test")).alias("train_rows"),
         F.count_if(F.col("is_test")).alias("test_rows"),
         F.avg(F.abs(err)).alias("mae"),
-        (F.lit(1.0) - F.sum(err * err)
-         / (F.var_pop("actual_rating") * F.count("actual_rating"))).alias("r2"),
+        # Null when every test rating is equal (no variance to explain).
+        (F.lit(1.0) - F.try_divide(F.sum(err * err),
+                                   F.var_pop("actual_rating") * F.count("actual_rating"))).alias("r2"),
     )
 
 
