@@ -46,3 +46,14 @@ def test_approx_percentiles_within_one_percent(spark, sf001):
             exact = math.ceil(frac * n)
             ranks = [i + 1 for i, v in enumerate(ratings) if v == value]
             assert ranks and min(abs(r - exact) for r in ranks) <= slack, (genre, frac)
+
+
+def test_no_single_task_exchange_on_unbounded_data(spark, sf0001):
+    """Slot-level plans never gather rows into one partition; the fact's only one is dim_date's numbering."""
+    for name in ["listing_slots", "parse_credit_fetches", "enriched_records", "film_listing_history"]:
+        df = getattr(q, name)(spark, sf0001)
+        df.write.format("noop").mode("overwrite").save()
+        assert "SinglePartition" not in plan_text(df), name
+    fact = q.build_fact_movies(spark, sf0001)
+    fact.write.format("noop").mode("overwrite").save()
+    assert plan_text(fact).count("SinglePartition") <= 1
