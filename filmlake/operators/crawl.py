@@ -44,17 +44,21 @@ def first_fetch(fetches: DataFrame, key: list[str], columns: list[str]) -> DataF
     )
 
 
-def judged_pages(listing_pages: DataFrame) -> DataFrame:
-    """One row per landed (list_id, page) with the counting fetch and its verdict.
+def parse_pages(listing_pages: DataFrame) -> DataFrame:
+    """Per landed page row: list_id, page, fetch_id, fetched_at, status_code and ``results``.
 
-    Columns: list_id, page, fetch_id, status_code, good, results (array<variant>,
-    null unless good).
+    ``results`` is the body's results array as ``array<variant>``, null when the
+    body does not parse as a JSON object with a results array.
     """
-    parsed = listing_pages.select(
+    return listing_pages.select(
         "list_id", "page", "fetch_id", "fetched_at", "status_code",
         J.expr(J.array(J.parse("body"), "results")).alias("results"),
     )
-    chosen = first_fetch(parsed, ["list_id", "page"], ["fetch_id", "status_code", "results"])
+
+
+def judge(parsed_pages: DataFrame) -> DataFrame:
+    """One row per (list_id, page) from parsed page rows: the counting fetch and its verdict."""
+    chosen = first_fetch(parsed_pages, ["list_id", "page"], ["fetch_id", "status_code", "results"])
     good = (F.col("status_code") == 200) & F.col("results").isNotNull()
     return chosen.select(
         "list_id", "page", "fetch_id", "status_code",
@@ -63,6 +67,15 @@ def judged_pages(listing_pages: DataFrame) -> DataFrame:
     )
 
 
+def judged_pages(listing_pages: DataFrame) -> DataFrame:
+    """One row per landed (list_id, page) with the counting fetch and its verdict.
+
+    Columns: list_id, page, fetch_id, status_code, good, results (array<variant>,
+    null unless good).
+    """
+    return judge(parse_pages(listing_pages))
+
+
 def stop_pages(pages: DataFrame) -> DataFrame:
     """Per list present in ``pages``: ``stop_page``, the lowest page that is absent or not good.
 
@@ -101,13 +114,18 @@ def kept_page_keys(pages: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def kept_pages(listing_pages: DataFrame) -> DataFrame:
-    """Good pages before their list's stop page, with their ``results`` arrays.
+    """Good pages before their list's stop page, with their ``results`` arrays."""
+    return kept_from_parsed(parse_pages(listing_pages))
+
+
+def kept_from_parsed(parsed_pages: DataFrame) -> DataFrame:
+    """Kept pages from parsed page rows (see :func:`parse_pages`).
 
     The judged pages feed both the stop-page search and the kept pages, so they
-    are persisted once instead of being parsed again for each use.  Payloads
-    are matched to kept keys on (list_id, page), a key with no skew.
+    are persisted once instead of being recomputed for each use.  Payloads are
+    matched to kept keys on (list_id, page), a key with no skew.
     """
-    pages = judged_pages(listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = judge(parsed_pages).persist(StorageLevel.MEMORY_AND_DISK)
     kept = kept_page_keys(pages, stop_pages(pages)).where("kept").select("list_id", "page")
     return pages.join(kept, ["list_id", "page"], "left_semi").drop("good")
 

@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from filmlake.operators.crawl import LISTING_COLUMNS, SLOT_KEY, listing_slots
-from filmlake.operators.lookups import DETAIL_FIELDS, parse_credit_fetches, parse_detail_fetches
+from filmlake.operators.crawl import LISTING_COLUMNS, SLOT_KEY, kept_from_parsed, listing_slots, slots_from_pages
+from filmlake.operators.lookups import (
+    DETAIL_FIELDS,
+    choose_credits,
+    choose_details,
+    parse_credit_fetches,
+    parse_detail_fetches,
+)
 from filmlake.sources.landing import Landing
 
 LOOKUP_FIELDS = DETAIL_FIELDS + ["director"]
@@ -39,6 +45,17 @@ def enriched_records(landing: Landing) -> DataFrame:
     )
 
 
+def enriched_from_parsed(parsed_pages: DataFrame, detail_rows: DataFrame,
+                         credit_rows: DataFrame) -> DataFrame:
+    """:func:`enriched_records` from rows already parsed where they landed.
+
+    Inputs are the outputs of ``parse_pages``, ``parse_detail_rows`` and
+    ``parse_credit_rows``; no JSON is parsed here.
+    """
+    return enrich(slots_from_pages(kept_from_parsed(parsed_pages)),
+                  choose_details(detail_rows), choose_credits(credit_rows))
+
+
 def enrich_capped(landing: Landing, cap: int = 400) -> DataFrame:
     """As :func:`enriched_records`, but only the first ``cap`` slots of each list get lookups.
 

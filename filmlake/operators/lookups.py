@@ -33,6 +33,11 @@ def parse_detail_fetches(detail_fetches: DataFrame) -> DataFrame:
     Numbers take a JSON integer or a JSON string of digits; texts take a JSON
     string exactly as given.  When the lookup is not ok every parsed field is null.
     """
+    return choose_details(parse_detail_rows(detail_fetches))
+
+
+def parse_detail_rows(detail_fetches: DataFrame) -> DataFrame:
+    """Per landed details row: slot, movie_id, fetch_id, fetched_at, ok and the typed fields."""
     fields = {
         "runtime": J.integer_or_digits("doc", "runtime", "int"),
         "budget": J.integer_or_digits("doc", "budget", "bigint"),
@@ -40,11 +45,15 @@ def parse_detail_fetches(detail_fetches: DataFrame) -> DataFrame:
         "status": J.text("doc", "status"),
         "tagline": J.text("doc", "tagline"),
     }
-    parsed = _with_document(detail_fetches).selectExpr(
+    return _with_document(detail_fetches).selectExpr(
         *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", "ok",
         *[f"CASE WHEN ok THEN {sql} END AS {name}" for name, sql in fields.items()],
     )
-    return first_fetch(parsed, SLOT_KEY, ["movie_id", "ok"] + DETAIL_FIELDS).select(*DETAIL_COLUMNS)
+
+
+def choose_details(rows: DataFrame) -> DataFrame:
+    """The counting fetch per slot from parsed details rows."""
+    return first_fetch(rows, SLOT_KEY, ["movie_id", "ok"] + DETAIL_FIELDS).select(*DETAIL_COLUMNS)
 
 
 def first_director(crew: str) -> str:
@@ -58,11 +67,20 @@ def parse_credit_fetches(credit_fetches: DataFrame) -> DataFrame:
 
     crew_count is 0 when crew is absent or not an array, null when the lookup is not ok.
     """
+    return choose_credits(parse_credit_rows(credit_fetches))
+
+
+def parse_credit_rows(credit_fetches: DataFrame) -> DataFrame:
+    """Per landed credits row: slot, movie_id, fetch_id, fetched_at, ok, director and crew_count."""
     crew = J.array("doc", "crew")
-    parsed = _with_document(credit_fetches).selectExpr(
+    return _with_document(credit_fetches).selectExpr(
         *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", "ok",
         f"CASE WHEN ok THEN {first_director(crew)} END AS director",
         f"CASE WHEN ok THEN CAST(coalesce(size({crew}), 0) AS INT) END AS crew_count",
     )
-    return first_fetch(parsed, SLOT_KEY, ["movie_id", "ok", "director", "crew_count"]).select(
+
+
+def choose_credits(rows: DataFrame) -> DataFrame:
+    """The counting fetch per slot from parsed credits rows."""
+    return first_fetch(rows, SLOT_KEY, ["movie_id", "ok", "director", "crew_count"]).select(
         *CREDIT_COLUMNS)

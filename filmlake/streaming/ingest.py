@@ -5,9 +5,11 @@ Input is one stream of landed rows of all three fetch tables, tagged by
 order.  Each micro-batch is handled by ``foreachBatch`` in three idempotent
 steps, so a batch replayed after a stop changes nothing:
 
-1. Bronze: the batch's raw rows are written to a folder named by the batch id
-   (overwritten on replay).  Repeated landings of a fetch are kept here and
-   collapse later, where each page or slot takes its earliest fetch.
+1. Bronze: the batch's rows are parsed once (page results as VARIANT, lookups
+   as typed fields) and written to a folder named by the batch id (overwritten
+   on replay).  Later batches never parse JSON again, however often a large
+   list is touched.  Repeated landings of a fetch are kept here and collapse
+   later, where each page or slot takes its earliest fetch.
 2. Silver: enriched slots are recomputed from bronze only for the lists the
    batch touched and replace those lists' partitions.  A page counts only when
    every lower page of its list is known and good, so late pages are waited for
@@ -27,10 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filmlake.operators import enrich, warehouse
+from filmlake.operators import crawl, enrich, lookups, warehouse
 from filmlake.operators.enrich import ENRICHED_COLUMNS
 from filmlake.plans.jobs import WarehouseStore
-from filmlake.sources.landing import Landing
 
 FEED_SCHEMA = ("kind string, fetch_id bigint, list_id bigint, page int, position int, movie_id bigint, "
                "status_code int, fetched_at timestamp, landed_at timestamp, body string")
@@ -38,6 +39,12 @@ KINDS = ("listing_pages", "detail_fetches", "credit_fetches")
 PAGE_COLUMNS = ["fetch_id", "list_id", "page", "status_code", "fetched_at", "landed_at", "body"]
 LOOKUP_COLUMNS = ["fetch_id", "list_id", "page", "position", "movie_id", "status_code",
                   "fetched_at", "landed_at", "body"]
+# How each kind of landed row is parsed on arrival.
+PARSERS = {
+    "listing_pages": crawl.parse_pages,
+    "detail_fetches": lookups.parse_detail_rows,
+    "credit_fetches": lookups.parse_credit_rows,
+}
 
 
 def tag_feed(pages: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
@@ -68,12 +75,8 @@ class ListingIngest:
         self.store = WarehouseStore(spark, f"{self.out}/warehouse")
 
     def bronze(self, kind: str) -> DataFrame:
-        columns = PAGE_COLUMNS if kind == "listing_pages" else LOOKUP_COLUMNS
-        schema = ", ".join(c for c in FEED_SCHEMA.split(", ") if c.split()[0] in columns)
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.out}/bronze/{kind}")
-        except Exception:  # nothing landed yet for this kind
-            return self.spark.createDataFrame([], schema)
+        """Parsed rows of ``kind`` landed so far (every batch writes each kind, maybe empty)."""
+        return self.spark.read.parquet(f"{self.out}/bronze/{kind}").drop("batch")
 
     def silver(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/silver").where(F.col("position").isNotNull())
@@ -81,9 +84,9 @@ class ListingIngest:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for kind in KINDS:
-            rows = batch.where(F.col("kind") == kind)
             cols = PAGE_COLUMNS if kind == "listing_pages" else LOOKUP_COLUMNS
-            rows.select(*cols).write.mode("overwrite").parquet(
+            rows = batch.where(F.col("kind") == kind).select(*cols)
+            PARSERS[kind](rows).write.mode("overwrite").parquet(
                 f"{self.out}/bronze/{kind}/batch={batch_id}")
         touched = batch.select("list_id").distinct()
         self._refresh_silver(touched)
@@ -91,15 +94,11 @@ class ListingIngest:
         batch.unpersist()
 
     def _refresh_silver(self, touched: DataFrame) -> None:
-        def only(df: DataFrame) -> DataFrame:
-            return df.join(touched, "list_id", "left_semi")
-
-        landing = Landing(self.spark, self.out).with_tables(
-            listing_pages=only(self.bronze("listing_pages")).select(*PAGE_COLUMNS),
-            detail_fetches=only(self.bronze("detail_fetches")).select(*LOOKUP_COLUMNS),
-            credit_fetches=only(self.bronze("credit_fetches")).select(*LOOKUP_COLUMNS),
-        )
-        records = enrich.enriched_records(landing)
+        def only(kind: str) -> DataFrame:
+            return self.bronze(kind).join(touched, "list_id", "left_semi")
+
+        records = enrich.enriched_from_parsed(
+            only("listing_pages"), only("detail_fetches"), only("credit_fetches"))
         markers = touched.select("list_id")
         rows = records.unionByName(markers, allowMissingColumns=True).select(*ENRICHED_COLUMNS)
         (rows.repartition("list_id").write.mode("overwrite")
