@@ -130,3 +130,27 @@ def test_dashboard_slice_with_chosen_slicers(spark, sf0001):
     assert got == expected
     everything = dashboard.dashboard_slice(star, {}).count()
     assert everything == star.fact.count()
+
+
+def test_constraint_counts_on_a_broken_star(spark):
+    from filmlake.operators import warehouse
+
+    # A tiny star made up for the test: a repeated film id, a dangling date id,
+    # an over-long title and a null genre key.
+    genres = spark.createDataFrame([(1, "A"), (None, "B")], "genre_id int, genre_name string")
+    dates = spark.createDataFrame([(1, None, 2020, 1, 1, "2020s")],
+                                  "date_id int, full_date date, release_year int, release_month int, "
+                                  "release_day int, decade string")
+    fact = spark.createDataFrame(
+        [(7, "x" * 501, 1), (7, "ok", 9), (8, None, None)], "movie_id bigint, title string, date_id int")
+    fact = fact.selectExpr("movie_id", "title", "CAST(NULL AS STRING) AS original_language",
+                           "CAST(NULL AS STRING) AS status", "CAST(NULL AS STRING) AS director",
+                           "CAST(NULL AS STRING) AS genre_ids", "'Unknown' AS budget_category",
+                           "'Unknown' AS rating_category", "date_id")
+    out = {(r.table_name, r.rule): r.violations
+           for r in warehouse.check_constraints(warehouse.Star(genres, dates, fact)).collect()}
+    assert out[("dim_genre", "pk_null")] == 1
+    assert out[("fact_movies", "pk_duplicate")] == 2
+    assert out[("fact_movies", "fk_date_id")] == 1
+    assert out[("fact_movies", "length_title")] == 1
+    assert out[("dim_date", "pk_duplicate")] == 0 and len(out) == 16
