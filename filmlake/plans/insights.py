@@ -125,3 +125,19 @@ def genre_share_by_decade(star: Star) -> DataFrame:
         "decade", "genre_name", "movie_count", "decade_films",
         C.ratio_rounded(F.col("movie_count") * F.lit(100), F.col("decade_films"), 1).alias("share_pct"),
     )
+
+
+def language_share_trend(fact: DataFrame) -> DataFrame:
+    """Per release year and original language (null is a group): films, the year's films and the share.
+
+    The share is 100 * films / year's films to 1 place, halves away from zero.
+    Both counts are partial/final aggregates; the per-year totals (one row per
+    year) are joined back by year.
+    """
+    dated = fact.where(F.col("release_year").isNotNull())
+    totals = dated.groupBy("release_year").agg(film_count().alias("year_films"))
+    counts = dated.groupBy("release_year", "original_language").agg(film_count().alias("movie_count"))
+    return counts.join(totals, "release_year").select(
+        "release_year", "original_language", "movie_count", "year_films",
+        C.ratio_rounded(F.col("movie_count") * F.lit(100), F.col("year_films"), 1).alias("share_pct"),
+    )

@@ -355,3 +355,7 @@ def director_career_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     return insights.genre_share_by_decade(_star(spark, folder))
+
+
+def language_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.language_share_trend(_star(spark, folder).fact)
