@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions import columns as C
 from filmlake.operators.warehouse import Star, date_keys, genre_membership
-from filmlake.plans.summary import AVG_RATING, film_count, positive_sum, summarise
+from filmlake.plans.summary import AVG_RATING, Mean, film_count, positive_sum, summarise
 
 
 def genre_yearly_trends(star: Star, from_year: int = 1990) -> DataFrame:
@@ -141,3 +141,15 @@ def language_share_trend(fact: DataFrame) -> DataFrame:
         "release_year", "original_language", "movie_count", "year_films",
         C.ratio_rounded(F.col("movie_count") * F.lit(100), F.col("year_films"), 1).alias("share_pct"),
     )
+
+
+def runtime_by_genre(star: Star) -> DataFrame:
+    """Per genre: films with a runtime, their mean runtime (1 place) and the shortest and longest."""
+    timed = star.fact.where(F.col("runtime").isNotNull())
+    pairs = genre_membership(timed, star.dim_genre, ["movie_id", "runtime"])
+    return summarise(
+        pairs.groupBy("genre_name"), ["genre_name"], {"timed_films": film_count()},
+        [Mean("avg_runtime", "runtime", places=1)],
+        extra={"min_runtime": F.min("runtime"), "max_runtime": F.max("runtime")},
+        order=["genre_name", "timed_films", "avg_runtime", "min_runtime", "max_runtime"],
+    )

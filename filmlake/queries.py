@@ -359,3 +359,7 @@ def genre_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     return insights.language_share_trend(_star(spark, folder).fact)
+
+
+def runtime_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.runtime_by_genre(_star(spark, folder))
