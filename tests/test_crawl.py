@@ -81,3 +81,24 @@ def test_cap_counts_slots_in_crawl_order(spark):
     assert [(r.id, r.budget) for r in out] == [(10, 5), (11, 5), (12, 5), (10, None), (13, None)]
     full = enrich.enriched_records(landing).where(F.col("budget").isNull()).count()
     assert full == 0
+
+
+def test_quality_report_covers_lists_without_pages(spark):
+    from filmlake.operators.quality import crawl_quality_report
+
+    # Crawl runs and pages made up for the test: list 1 has two good pages of
+    # the two it asked for; list 2 asked for three pages and landed none.
+    runs = spark.createDataFrame(
+        [(1, "movie/popular", "en-US", None, 2, 20, T0, T0), (2, "movie/top_rated", "en-US", None, 3, 20, T0, None)],
+        "list_id bigint, endpoint string, language string, region string, requested_pages int, page_size int, "
+        "started_at timestamp, finished_at timestamp")
+    pages = pages_frame(spark, [(1, 1, 1, 200, page_body(1, [10, 11])), (2, 1, 2, 200, page_body(2, [10]))])
+    empty = spark.createDataFrame([], FETCH_SCHEMA)
+    landing = Landing(spark, "unused").with_tables(listing_runs=runs, listing_pages=pages,
+                                                    detail_fetches=empty, credit_fetches=empty)
+    out = {r.list_id: r for r in crawl_quality_report(landing).collect()}
+    one, two = out[1], out[2]
+    assert (one.pages_present, one.pages_kept, one.stop_page, one.stop_reason) == (2, 2, None, None)
+    assert (one.slots_kept, one.distinct_films, one.details_missing, one.credits_missing) == (3, 2, 3, 3)
+    assert (two.pages_present, two.pages_kept, two.stop_page, two.stop_reason) == (0, 0, 1, "missing")
+    assert (two.slots_kept, two.distinct_films, two.directors_found) == (0, 0, 0)
