@@ -154,3 +154,22 @@ def test_constraint_counts_on_a_broken_star(spark):
     assert out[("fact_movies", "fk_date_id")] == 1
     assert out[("fact_movies", "length_title")] == 1
     assert out[("dim_date", "pk_duplicate")] == 0 and len(out) == 16
+
+
+def test_landing_files_keep_their_formats(spark, sf0001):
+    import json as jsonlib
+
+    out = fresh_dir()
+    records = jobs.ingest_catalogue(Landing.from_folder(spark, sf0001), out)
+    n = records.count()
+    lines = [ln for p in sorted(glob.glob(out + "/records.json/part-*.json")) for ln in open(p, encoding="utf-8")]
+    assert len(lines) == n
+    first = jsonlib.loads(lines[0])
+    assert set(first) == set(records.columns) and isinstance(first["genre_ids"], (list, type(None)))
+    assert any('"director":null' in ln or '"budget":null' in ln for ln in lines)
+    header = open(sorted(glob.glob(out + "/records.csv/part-*.csv"))[0], encoding="utf-8").readline().strip()
+    assert header.split(",") == records.columns
+    flat = spark.read.parquet(out + "/records.parquet")
+    assert dict(flat.dtypes)["genre_ids"] == "string" and flat.count() == n
+    assert spark.read.parquet(out + "/quarantine/listing").columns == [
+        "list_id", "page", "fetch_id", "status_code", "reason"]
