@@ -13,7 +13,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """Return a session with the settings the jobs rely on.
 
     UTC session time, adaptive execution with partition coalescing and skew-join
-    splitting, and Arrow for the few pandas hand-offs.  On a cluster the master and
+    splitting, Arrow for the few pandas hand-offs, and cleanup of this
+    application's own checkpoint files once nothing refers to them.  On a cluster the master and
     the shuffle partition count come from ``spark-submit``; both can be given here
     for local runs.
     """
@@ -28,6 +29,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
