@@ -102,3 +102,26 @@ def landing_delay_report(landing: Landing, late_after_seconds: int = 3600) -> Da
         F.count_if(F.col("delay_us") > late_after_seconds * 1_000_000).alias("late_fetches"),
         (F.max("delay_us") / F.lit(1_000_000.0)).alias("max_delay_seconds"),
     )
+
+
+def crawl_run_gaps(landing: Landing) -> DataFrame:
+    """Per listing endpoint and UTC start day: runs, crashed runs, pages asked for, landed and kept.
+
+    Built on :func:`crawl_quality_report` (one row per run), so it is a small
+    aggregate over per-run counts.  kept_share is 100 * pages kept / pages
+    requested to 1 place, halves away from zero.
+    """
+    from filmlake.functions import columns as C
+
+    per_run = crawl_quality_report(landing).join(
+        landing.listing_runs.select("list_id", "started_at", "finished_at"), "list_id")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / F.lit(86_400_000_000)).cast("int"))
+    sums = per_run.groupBy("endpoint", day.alias("start_day")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("finished_at").isNull()).alias("crashed_runs"),
+        F.sum("requested_pages").cast("bigint").alias("pages_requested"),
+        F.sum("pages_present").cast("bigint").alias("pages_landed"),
+        F.sum("pages_kept").cast("bigint").alias("pages_kept"),
+    )
+    return sums.withColumn(
+        "kept_share", C.ratio_rounded(F.col("pages_kept") * F.lit(100), F.col("pages_requested"), 1))

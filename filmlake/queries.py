@@ -363,3 +363,7 @@ def language_share_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def runtime_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return insights.runtime_by_genre(_star(spark, folder))
+
+
+def crawl_run_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.crawl_run_gaps(_landing(spark, folder))
