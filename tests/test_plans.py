@@ -57,3 +57,11 @@ def test_no_single_task_exchange_on_unbounded_data(spark, sf0001):
     fact = q.build_fact_movies(spark, sf0001)
     fact.write.format("noop").mode("overwrite").save()
     assert plan_text(fact).count("SinglePartition") <= 1
+
+
+def test_scans_read_only_needed_columns(spark, sf0001):
+    """Scans prune unused columns: the fact build never reads landed_at."""
+    fact = q.build_fact_movies(spark, sf0001)
+    fact.write.format("noop").mode("overwrite").save()
+    scans = [line for line in plan_text(fact).splitlines() if "FileScan parquet" in line]
+    assert scans and all("landed_at" not in line for line in scans)
