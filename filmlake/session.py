@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,20 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep progress write below it.  When the setting is
     missing on a local master, a fresh folder under the system temporary
-    directory is chosen and recorded in the session, so later calls agree; on a
+    directory is chosen and kept in the Spark context, so later calls agree; on a
     cluster the setting is required, since a machine-local folder would not be
     seen by other executors.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if not root and context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        base = os.environ.get("TMPDIR", "/tmp")
-        root = os.path.join(base, f"filmlake-checkpoint-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        root = tempfile.mkdtemp(prefix="filmlake-checkpoint-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

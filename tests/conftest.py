@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -19,10 +18,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="filmlake-tests-")
     session = build_session(master="local[4]", shuffle_partitions=8, app_name="filmlake-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
