@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,21 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select("node", F.col("root").alias("component")).union(
                 edges.select(F.col("root"), F.col("root")).distinct()
             )
+
+
+def spanning_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple]:
+    """Links that connect what the boolean matrix connects, at most one for each row and column."""
+    links, new_row, new_column = [], np.ones(len(rows), bool), np.ones(len(columns), bool)
+    for start in np.flatnonzero(linked.any(axis=1)):
+        wave = [start] if new_row[start] else []
+        new_row[start] = False
+        while len(wave):
+            reached = np.flatnonzero(linked[wave].any(axis=0) & new_column)
+            links += zip(rows[np.asarray(wave)[linked[np.ix_(wave, reached)].argmax(axis=0)]], columns[reached])
+            new_column[reached] = False
+            back = np.flatnonzero(linked[:, reached].any(axis=1) & new_row) if len(reached) else reached
+            if len(back):
+                links += zip(rows[back], columns[reached[linked[np.ix_(back, reached)].argmax(axis=1)]])
+            new_row[back] = False
+            wave = back
+    return links

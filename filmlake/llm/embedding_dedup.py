@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.components import components
+from filmlake.llm.components import components, spanning_links
 from filmlake.llm.frames import bound_batches, stored
 
 #: Vectors drawn to fit the codebooks and to set the number of visits; all vectors are indexed.
@@ -103,24 +103,6 @@ def fit_index(sample: np.ndarray, total: int, cosine: float) -> MultiIndex:
     return index._replace(visits=int(np.clip(visits, 8, MOST_VISITS)))
 
 
-def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what the boolean matrix connects, at most one for each row and column."""
-    links, new_row, new_column = [], np.ones(len(rows), bool), np.ones(len(columns), bool)
-    for start in np.flatnonzero(linked.any(axis=1)):
-        wave = [start] if new_row[start] else []
-        new_row[start] = False
-        while len(wave):
-            reached = np.flatnonzero(linked[wave].any(axis=0) & new_column)
-            links += zip(rows[np.asarray(wave)[linked[np.ix_(wave, reached)].argmax(axis=0)]], columns[reached])
-            new_column[reached] = False
-            back = np.flatnonzero(linked[:, reached].any(axis=1) & new_row) if len(reached) else reached
-            if len(back):
-                links += zip(rows[back], columns[reached[linked[np.ix_(back, reached)].argmax(axis=1)]])
-            new_row[back] = False
-            wave = back
-    return links
-
-
 def _compare(rows: pa.Table, cosine: float) -> pa.Table:
     """Compare the visitors of a block of a cell with the vectors stored there.
 
@@ -148,7 +130,7 @@ def _compare(rows: pa.Table, cosine: float) -> pa.Table:
         for ids, values in ((keys[part], own), (keys[s], other)):
             for i in np.flatnonzero(values):
                 counts[int(ids[i])] = counts.get(int(ids[i]), 0) + int(values[i])
-        links += _forest(linked, keys[part], keys[s])
+        links += spanning_links(linked, keys[part], keys[s])
     ids = list(counts) + [int(a) for a, _ in links]
     return pa.table({
         "id": pa.array(ids, pa.int64()),

@@ -30,6 +30,19 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_BYTES))
 
 
+#: A table of short rows is sent to the texts if it has at most this many; 500,000 take about 50 MB.
+SENT_ROWS = 500_000
+
+
+def joined(texts: DataFrame, table: DataFrame, on, how: str) -> DataFrame:
+    """Join texts with a table of short rows, which is counted first.
+
+    A small table goes to where the texts are, which then need not move; with a larger
+    one both sides are shuffled.
+    """
+    return texts.join(F.broadcast(table) if table.count() <= SENT_ROWS else table, on, how)
+
+
 def row_key(id_col: str, text_col: str) -> list:
     """Columns that tell rows apart when ids repeat: the id and a hash of the text.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from filmlake.llm.frames import batch, bound_batches, row_key, stored
+from filmlake.llm.frames import batch, bound_batches, joined, row_key, stored
 from filmlake.llm.words import SPACES
 
 _LINES = pa.schema([
@@ -155,7 +155,7 @@ def drop_repeated_lines(
     maps = keep_bitmaps(docs, id_col=id_col, text_col=text_col, least_chars=least_chars, least_docs=least_docs)
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("others")
     rows = docs.select(*row_key(id_col, text_col), others, F.col(text_col).cast("string").alias("text"))
-    rows = rows.join(maps.drop("n_lines"), ["doc_id", "text_key"], "left").select("others", "text", "keep")
+    rows = joined(rows, stored(maps.drop("n_lines")), ["doc_id", "text_key"], "left").select("others", "text", "keep")
     schema = StructType([rows.schema["others"], rows.schema["text"], *(StructField(c, LongType()) for c in added)])
     names = schema.names
     done = rows.mapInArrow(lambda b: _apply(b, names), schema)

@@ -10,24 +10,26 @@ shingle sets decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.components import components
-from filmlake.llm.frames import batch, bound_batches, row_key, stored
+from filmlake.llm.components import components, spanning_links
+from filmlake.llm.frames import batch, bound_batches, joined, row_key, stored
 from filmlake.llm.words import LOWER, Words, distinct, mix, shingles, slices, word_hashes
 
 #: A pair at similarity 0.8 misses all 20 bands of 4 with probability 0.00003.
 BANDS, ROWS = 20, 4
-#: Of 64 one-bit coordinates a pair at 0.8 shares 57.6 on average; fewer than 42 is over six deviations away.
-MIN_SHARED_BITS = 42
+#: The most texts on each side of one comparison of a large bucket.
+BLOCK = 256
 
 _SKETCH = pa.schema([
     ("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
-    ("bands", pa.list_(pa.int64())), ("bits", pa.int64()),
+    ("bands", pa.list_(pa.int64())),
 ])
 _SETS = pa.schema([("digest", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
@@ -69,17 +71,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
     for rows in batches:
         for start, texts in slices(rows.column(2)):
             full, sets = _filled(texts, width)
-            n, bands, bits, digests = np.zeros(len(full), np.int64), [None] * len(full), [None] * len(full), [None] * len(full)
+            n, bands, digests = np.zeros(len(full), np.int64), [None] * len(full), [None] * len(full)
             if full.any():
                 n[full] = np.diff(sets.first)
                 signature = signatures(sets, BANDS * ROWS).astype(np.uint64)
                 banded = np.zeros((BANDS, signature.shape[1]), np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None]
                 for r in range(ROWS):
                     banded = mix(banded * np.uint64(0xD6E8FEB86659FD93) + signature[r::ROWS])
-                packed = ((signature[:64] & np.uint64(1)) << np.arange(64, dtype=np.uint64)[:, None]).sum(axis=0, dtype=np.uint64)
-                for i, d, b, w in zip(np.flatnonzero(full), _digests(sets), banded.T.view(np.int64), packed.view(np.int64)):
-                    digests[i], bands[i], bits[i] = d, b, w
-            yield batch(_SKETCH, *(rows.column(i).slice(start, len(texts)) for i in (0, 1)), n, digests, bands, bits)
+                for i, d, b in zip(np.flatnonzero(full), _digests(sets), banded.T.view(np.int64)):
+                    digests[i], bands[i] = d, b
+            yield batch(_SKETCH, *(rows.column(i).slice(start, len(texts)) for i in (0, 1)), n, digests, bands)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -100,6 +101,54 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The number of shared shingles of each wanted pair of sets."""
+    common = np.zeros(wanted.shape, np.int32)
+    if wanted.sum() <= 16:
+        for a, b in zip(*np.nonzero(wanted)):
+            common[a, b] = np.isin(left[a], right[b], assume_unique=True).sum()
+        return common
+    sides = []
+    for some in (left, right):
+        values, owner = np.concatenate(some), np.repeat(np.arange(len(some)), [len(x) for x in some])
+        order = np.argsort(values, kind="stable")
+        sides.append((*np.unique(values[order], return_index=True), owner[order]))
+    (va, fa, oa), (vb, fb, ob) = sides
+    _, ia, ib = np.intersect1d(va, vb, assume_unique=True, return_indices=True)
+    fa, fb = np.append(fa, len(oa)), np.append(fb, len(ob))
+    once = (fa[ia + 1] - fa[ia] == 1) & (fb[ib + 1] - fb[ib] == 1)
+    np.add.at(common, (oa[fa[ia[once]]], ob[fb[ib[once]]]), 1)
+    for a, b in zip(ia[~once], ib[~once]):
+        common[np.ix_(oa[fa[a] : fa[a + 1]], ob[fb[b] : fb[b + 1]])] += 1
+    return common
+
+
+def _cross(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the texts of each pair of blocks and give links that join different components.
+
+    Rows come sorted by their pair of blocks, of which one at a time is held.
+    """
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns[:6]), (x.values.to_numpy() for x in b.column(6))))
+    for (_, i, j), own in groupby(rows, itemgetter(0, 1, 2)):
+        own = list(own)
+        left, right = [x for x in own if x[3] == i], [x for x in own if x[3] == j]
+        if not left or not right:
+            continue
+        n_left, n_right = (np.array([len(x[6]) for x in side])[:, None] for side in (left, right))
+        parts = {x[5]: k for k, x in enumerate(own)}
+        part_left, part_right = (np.array([parts[x[5]] for x in side]) for side in (left, right))
+        wanted = (part_left[:, None] != part_right) & (100 * np.minimum(n_left, n_right.T) >= percent * np.maximum(n_left, n_right.T))
+        if i == j:
+            wanted = np.triu(wanted)
+        if wanted.any():
+            common = _common([x[6] for x in left], [x[6] for x in right], wanted)
+            linked = wanted & (100 * common >= percent * (n_left + n_right.T - common))
+            if linked.any():
+                a, b = zip(*spanning_links(linked, np.arange(len(left)), np.arange(len(right))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([left[k][4] for k in a], pa.binary()), pa.array([right[k][4] for k in b], pa.binary())], names=["a", "b"])
+
+
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -111,9 +160,9 @@ def near_duplicates(
 
     Texts with equal sets form a class that is compared once, so copies cost one
     row each however many there are.  Every class first meets the smallest class of
-    each of its buckets; a second pass compares, in buckets that are still split,
-    those outside the largest part with the rest.  Only the links needed to join a
-    group are thus made, and none between different groups is missed.
+    each of its buckets.  A second pass compares, in buckets that are still split, all
+    members of different parts, in blocks and without making rows of the pairs.  Only
+    links that join parts come out, and no part that has one is left alone.
 
     A text that is null, empty or blank has no shingles and its own id as
     component.  A row without an id is linked with nothing and has a null
@@ -121,12 +170,11 @@ def near_duplicates(
     """
     bound_batches(docs.sparkSession)
     rows = docs.select(*row_key(id_col, text_col), F.col(text_col).cast("string").alias("text"))
-    sketches = stored(rows.mapInArrow(lambda b: _sketch(b, width), "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>, bits long"))
-    classes = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits"),
-        F.first("n_shingles").alias("n"),
-    )
-    members = classes.select("digest", "n", "bits", F.explode("bands").alias("band"))
+    sketches = stored(rows.mapInArrow(lambda b: _sketch(b, width), "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>"))
+    classes = stored(sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"),
+    ))
+    members = classes.select("digest", "n", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min(F.struct("digest", "n")).alias("center"), F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(buckets.drop("size"), "band"))
 
@@ -134,7 +182,7 @@ def near_duplicates(
         return (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
     wanted = classes.select("digest", "first_id").join(shared.select("digest").distinct(), "digest").select(F.col("first_id").alias("doc_id"))
-    texts = rows.join(wanted.distinct(), "doc_id", "left_semi").select("text")
+    texts = joined(rows, stored(wanted.distinct()), "doc_id", "left_semi").select("text")
     sets = stored(texts.mapInArrow(lambda b: _sets(b, width), "digest binary, shingles array<long>").dropDuplicates(["digest"]))
     first = shared.where("digest != center.digest").where(near("n", "center.n")).select(
         F.col("digest").alias("a"), F.col("center.digest").alias("b")).distinct()
@@ -143,16 +191,16 @@ def near_duplicates(
 
     placed = shared.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.coalesce("component", "digest"))
-    parts = placed.groupBy("band", "component").count().groupBy("band").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    split = stored(placed.join(parts.select("band", F.col("largest.component").alias("main")), "band"))
-    outside = split.where("component != main").select(
-        "band", F.col("digest").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"), F.col("component").alias("of_a"))
-    rest = split.select("band", F.col("digest").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"),
-                        F.col("component").alias("of_b"), F.col("center.digest").alias("center"))
-    second = outside.join(rest, "band").where("of_a != of_b and a != center and b != center").where(near("n_a", "n_b")).where(
-        64 - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) >= MIN_SHARED_BITS)
-    more = stored(_confirmed(second.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent))
+    parts = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
+    split = stored(placed.join(parts, "band").select("band", "digest", "component"))
+    # A large bucket is dealt out to blocks, and every two of them meet in one comparison.
+    sizes = split.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    dealt = split.join(sizes, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "digest", "component")
+    group = ["band", "i", "j"]
+    more = stored(dealt.join(sets, "digest").select(*group, "own", "digest", "component", "shingles").repartition(*group).sortWithinPartitions(
+        *group).mapInArrow(lambda b: _cross(b, percent), "a binary, b binary").distinct())
     if not more.isEmpty():
         groups = components(links.union(more))
 
@@ -180,6 +228,6 @@ def drop_near_duplicates(
     copies = found.groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"))
     chosen = stored(chosen.join(copies, ["doc_id", "text_key"]).select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"), "copies"))
     key = (docs[id_col].cast("long") == F.col("_kept_id")) & (F.xxhash64(docs[text_col]) == F.col("_kept_key"))
-    single = docs.join(chosen.where("copies = 1"), key, "left_semi")
-    repeated = docs.join(chosen.where("copies > 1"), key, "left_semi").dropDuplicates([id_col])
+    single = joined(docs, chosen.where("copies = 1"), key, "left_semi")
+    repeated = joined(docs, chosen.where("copies > 1"), key, "left_semi").dropDuplicates([id_col])
     return single.unionByName(repeated).unionByName(docs.where(F.col(id_col).isNull()))

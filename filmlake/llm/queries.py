@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from filmlake.llm import (
     decontamination, embedding_dedup, license_scan, line_dedup, minhash_dedup, packing, quality, substring_dedup, toxicity, url_filter,
 )
+from filmlake.llm.frames import joined
 
 URL_RULES = [
     url_filter.Rule("block", "net", "/"),
@@ -93,7 +94,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a label calls good."""
-    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    return joined(docs, labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
