@@ -122,12 +122,12 @@ def _repeated(batches: Iterator[pa.RecordBatch], width: int, bits) -> Iterator[p
             continue
         h, c, row, at = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((ids[row], c, h))
-        h, c, row, at = h[order], c[order], row[order], at[order]
         new = np.ones(len(h), bool)
-        new[1:] = (h[1:] != h[:-1]) | (c[1:] != c[:-1])
-        smallest = ids[row[np.flatnonzero(new)]][np.cumsum(new) - 1]
-        decided = ids[row] > smallest
-        keep = ~decided
+        new[1:] = (h[order][1:] != h[order][:-1]) | (c[order][1:] != c[order][:-1])
+        owner = ids[row[order]]
+        decided = np.empty(len(h), bool)
+        decided[order] = owner > owner[new][np.cumsum(new) - 1]
+        keep = ~decided  # in the order of the texts, so that their keys compress well in the shuffle
         yield batch(_WINDOWS, h[keep].view(np.int64), c[keep], ids[row[keep]], keys[row[keep]], at[keep],
                     pa.nulls(int(keep.sum()), pa.binary()))
         if decided.any():
