@@ -60,7 +60,7 @@ def integer_or_digits(v: str, name: str, spark_type: str = "bigint") -> str:
     x = field(v, name)
     s = f"try_variant_get({x}, '$', 'string')"
     return (f"CASE WHEN {_tag(x)} = 'BIGINT' THEN try_variant_get({x}, '$', '{spark_type}') "
-            f"WHEN {_tag(x)} = 'STRING' AND {s} RLIKE '^-?[0-9]+$' THEN try_cast({s} AS {spark_type}) END")
+            f"WHEN {_tag(x)} = 'STRING' AND {s} RLIKE '^-?[0-9]+\\\\z' THEN try_cast({s} AS {spark_type}) END")
 
 
 def number(v: str, name: str) -> str:

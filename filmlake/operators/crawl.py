@@ -14,7 +14,6 @@ where they are read and never shuffled as text.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,11 +120,10 @@ def kept_pages(listing_pages: DataFrame) -> DataFrame:
 def kept_from_parsed(parsed_pages: DataFrame) -> DataFrame:
     """Kept pages from parsed page rows (see :func:`parse_pages`).
 
-    The judged pages feed both the stop-page search and the kept pages, so they
-    are persisted once instead of being recomputed for each use.  Payloads are
-    matched to kept keys on (list_id, page), a key with no skew.
+    Payloads are matched to kept keys on (list_id, page), a key with no skew.
+    Nothing is cached, so a query always reads the pages as they are now.
     """
-    pages = judge(parsed_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = judge(parsed_pages)
     kept = kept_page_keys(pages, stop_pages(pages)).where("kept").select("list_id", "page")
     return pages.join(kept, ["list_id", "page"], "left_semi").drop("good")
 
@@ -169,7 +167,7 @@ def quarantine_bad_pages(listing_pages: DataFrame) -> DataFrame:
     reason is 'failed_status' or 'unreadable_body' for the stopping page itself,
     and 'after_stop' for pages numbered above it.
     """
-    pages = judged_pages(listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = judged_pages(listing_pages)
     flagged = pages.select("list_id", "page", "fetch_id", "status_code").join(
         kept_page_keys(pages, stop_pages(pages)).where(~F.col("kept")), ["list_id", "page"])
     reason = (

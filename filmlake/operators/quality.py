@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ def crawl_quality_report(landing: Landing) -> DataFrame:
     with a two-level aggregate (list, film) then list, so a hot film or a hot
     list is combined before each shuffle.
     """
-    pages = judged_pages(landing.listing_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = judged_pages(landing.listing_pages)
     stops = stop_pages(pages)
     flagged = kept_page_keys(pages, stops)
     page_counts = flagged.groupBy("list_id").agg(

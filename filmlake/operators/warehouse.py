@@ -1,7 +1,7 @@
 """The star schema: dim_genre, dim_date and fact_movies, plus its constraint checks.
 
 fact_movies holds one row per film id, taken from the film's first slot in crawl
-order (list_id, page, position).  That choice is a ``min_by`` aggregate keyed by
+order (list_id, page, position).  That choice is a ``min`` aggregate keyed by
 film id: it is combined on the map side, so a film that fills a large share of
 all slots ships one row per input partition, not all its slots, to a single task.
 
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions import columns as C
-from filmlake.operators.crawl import SLOT_KEY
-from filmlake.operators.enrich import ENRICHED_COLUMNS, enriched_records
+from filmlake.operators.crawl import SLOT_KEY, listing_slots
+from filmlake.operators.enrich import enrich
+from filmlake.operators.lookups import parse_credit_fetches, parse_detail_fetches
 from filmlake.session import reliable_checkpoint
 from filmlake.sources.landing import Landing
 
@@ -57,10 +58,17 @@ class Star:
 
     @classmethod
     def build(cls, landing: Landing) -> "Star":
-        # The records feed both dim_date and the fact; persist them once.
-        records = enriched_records(landing).persist(StorageLevel.MEMORY_AND_DISK)
-        dim_date = build_dim_date(records)
-        return cls(build_dim_genre(landing.genre_list), dim_date, build_fact_movies(records, dim_date))
+        """The star over the landed tables as they are now.
+
+        Dates and each film's first slot come from the listing alone.  Lookups are
+        joined to first slots only, and a report that uses none of their columns
+        doesn't read them.
+        """
+        slots = listing_slots(landing.listing_pages)
+        dim_date = build_dim_date(slots)
+        films = enrich(first_listing(slots), parse_detail_fetches(landing.detail_fetches),
+                       parse_credit_fetches(landing.credit_fetches))
+        return cls(build_dim_genre(landing.genre_list), dim_date, attach_date_id(fact_rows(films), dim_date))
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_genre": self.dim_genre, "dim_date": self.dim_date, "fact_movies": self.fact}
@@ -101,7 +109,7 @@ def build_dim_genre(genre_list: DataFrame) -> DataFrame:
 
 
 def build_dim_date(records: DataFrame) -> DataFrame:
-    """Distinct valid release dates of all enriched records, repeats of films included."""
+    """Distinct valid release dates of all listed records, repeats of films included."""
     dated = records.select(
         C.parse_release_date(F.col("release_date")).alias("full_date"),
         F.struct(*SLOT_KEY).alias("slot"),
@@ -120,14 +128,12 @@ def build_dim_date(records: DataFrame) -> DataFrame:
 
 
 def first_listing(records: DataFrame) -> DataFrame:
-    """One enriched record per film id: the one of its first slot in crawl order."""
-    payload = F.struct(*[F.col(c) for c in ENRICHED_COLUMNS if c != "id"])
-    order = F.struct(*SLOT_KEY)
-    return (
-        records.groupBy("id")
-        .agg(F.min_by(payload, order).alias("r"))
-        .select("id", "r.*")
-    )
+    """One record per film id: the one of its first slot in crawl order.
+
+    The slot is chosen on keys, so only the columns that are used later travel.
+    """
+    firsts = records.groupBy("id").agg(F.min(F.struct(*SLOT_KEY)).alias("slot")).select("slot.*")
+    return records.join(firsts, SLOT_KEY, "left_semi")
 
 
 def fact_rows(firsts: DataFrame) -> DataFrame:

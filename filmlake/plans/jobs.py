@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +132,16 @@ def profile_summary(records: DataFrame) -> DataFrame:
 
 # Warehouse.
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class ConstraintViolation(RuntimeError):
     """A key or foreign-key rule of the star is broken; nothing was replaced."""
 
@@ -142,8 +153,9 @@ KEY_RULES = ("pk_null", "pk_duplicate", "fk_date_id")
 class WarehouseStore:
     """Typed star tables below ``root``, replaced as a whole.
 
-    Each load writes its tables into a new folder and then moves the ``current``
-    pointer, so readers never see a half-written star and a failed load leaves
+    Each load writes its tables into a new folder and then adds a pointer with the
+    next number to ``current``, which is never rewritten.  Readers take the highest,
+    so they never see a half-written star, and a load that fails at any point leaves
     the previous one in place.
     """
 
@@ -154,11 +166,9 @@ class WarehouseStore:
         return _path(self.root, "current")
 
     def current_load(self) -> str | None:
-        try:
-            rows = self.spark.read.text(self._pointer()).collect()
-        except Exception:  # no load yet
-            return None
-        return rows[0][0] if rows else None
+        """The load that the last pointer names, or None before the first load."""
+        pointers = read_if_present(self.spark, self._pointer())
+        return None if pointers is None else pointers.agg(F.max_by("load", "number")).first()[0]
 
     def table(self, name: str, load: str | None = None) -> DataFrame:
         load = load or self.current_load()
@@ -200,8 +210,10 @@ class WarehouseStore:
             frame.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
                 _path(self.root, "loads", load, name))
             counts.append((name, int(seen.get["n"])))
-        self.spark.createDataFrame([(load,)], "value string").coalesce(1).write.mode(
-            "overwrite").text(self._pointer())
+        pointers = read_if_present(self.spark, self._pointer())
+        number = 0 if pointers is None else (pointers.agg(F.max("number")).first()[0] or 0)
+        self.spark.createDataFrame([(number + 1, load)], "number bigint, load string").coalesce(1).write.mode(
+            "append").parquet(self._pointer())
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -231,16 +243,22 @@ def export_bi_extracts(star: warehouse.Star, out: str) -> DataFrame:
     return spark.createDataFrame(counts, "file_name string, row_count bigint")
 
 
-def run_report_suite(star: warehouse.Star) -> tuple[DataFrame, dict[str, DataFrame]]:
+def run_report_suite(star: warehouse.Star, out: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Run the five standard reports over one shared (checkpointed) fact.
 
     Returns (report, row_count) rows and the reports themselves, each in its
-    own order.
+    own order.  With ``out``, each report is also written there as one CSV file in
+    that order; a report has a row per year, genre or bucket at most.
     """
     spark = star.fact.sparkSession
     shared = star.checkpointed()
     results = {name: run(shared) for name, run in reports.REPORT_SUITE.items()}
-    counts = [(name, df.count()) for name, df in results.items()]
+    counts = []
+    for name, df in results.items():
+        rows = df.collect()
+        counts.append((name, len(rows)))
+        if out:
+            files.write_csv(spark.createDataFrame(rows, df.schema).coalesce(1), _path(out, name.lower().replace(" ", "_")))
     return spark.createDataFrame(counts, "report string, row_count bigint"), results
 
 
@@ -252,22 +270,30 @@ STAGES = ("ingest", "warehouse", "extracts", "reports")
 def refresh_all(landing: Landing, out: str) -> DataFrame:
     """Run ingest, warehouse load, BI export and the report suite in order.
 
-    Each finished stage leaves a marker with its counts below ``out/stages``; a
-    rerun skips stages whose marker exists, so after a failure it resumes at the
-    failed stage.  A failure raises :class:`StageFailed` naming the stage.
+    Each finished stage leaves a marker with its run and counts below ``out/stages``.
+    If the last run stopped early, a rerun skips the stages that it finished and
+    resumes at the failed one; after a finished run, the next one does all stages
+    anew.  A failure raises :class:`StageFailed` naming the stage.
     """
     spark = landing.spark
     state = _path(out, "stages")
 
+    def last_run(name: str) -> str | None:
+        marker = read_if_present(spark, _path(state, name))
+        row = None if marker is None else marker.select("run").first()
+        return row and row.run
+
+    run = last_run("begun")
+    if run is None or run == last_run(STAGES[-1]):
+        run = uuid.uuid4().hex
+        spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("overwrite").parquet(_path(state, "begun"))
+
     def done(stage: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(_path(state, stage))
-        except Exception:  # stage has not finished yet
-            return None
+        return spark.read.parquet(_path(state, stage)).drop("run") if last_run(stage) == run else None
 
     def finish(stage: str, rows: DataFrame) -> DataFrame:
-        rows.coalesce(1).write.mode("overwrite").parquet(_path(state, stage))
-        return spark.read.parquet(_path(state, stage))
+        rows.withColumn("run", F.lit(run)).coalesce(1).write.mode("overwrite").parquet(_path(state, stage))
+        return spark.read.parquet(_path(state, stage)).drop("run")
 
     store = WarehouseStore(spark, _path(out, "warehouse"))
     artefacts = {}
@@ -288,7 +314,7 @@ def refresh_all(landing: Landing, out: str) -> DataFrame:
                 rows = export_bi_extracts(store.star(), _path(out, "extracts")).select(
                     F.col("file_name").alias("artefact"), "row_count")
             else:
-                counts, _ = run_report_suite(store.star())
+                counts, _ = run_report_suite(store.star(), _path(out, "reports"))
                 rows = counts.select(F.concat(F.lit("report:"), "report").alias("artefact"), "row_count")
             artefacts[stage] = finish(stage, rows)
         except Exception as err:

@@ -25,6 +25,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmlake.session import reliable_checkpoint
 from filmlake.functions import columns as C
 
 NUMERIC = ["popularity", "runtime", "budget", "vote_count", "release_year"]
@@ -125,7 +126,7 @@ class RatingModel:
     def fit(cls, fact: DataFrame, numeric: list[str] | None = None, num_trees: int = 100,
             max_depth: int = 8, seed: int = 42, rows: DataFrame | None = None) -> "RatingModel":
         numeric = list(numeric or NUMERIC)
-        rows = (rows if rows is not None else model_rows(fact)).persist()
+        rows = rows if rows is not None else reliable_checkpoint(model_rows(fact))
         train = _filled(rows.where(~F.col("is_test")))
         features = feature_pipeline(numeric).fit(train)
         forest = RandomForestRegressor(
@@ -223,9 +224,20 @@ def score_candidates(model: RatingModel, candidates: DataFrame) -> DataFrame:
     return scored.unionByName(missing)
 
 
+def candidate_score_bands(model: RatingModel, candidates: DataFrame) -> DataFrame:
+    """Unreleased films per supplied budget bucket and predicted rating bucket.
+
+    A candidate that can't be scored is in the bucket 'Unknown'; repeated rows count once.
+    """
+    supplied = candidates.dropDuplicates(["candidate_id"]).select("candidate_id", "budget_category")
+    banded = score_candidates(model, candidates).join(supplied, "candidate_id")
+    return banded.groupBy("budget_category", C.rating_category(F.col("predicted_rating")).alias("predicted_category")).agg(
+        F.count(F.lit(1)).alias("films"))
+
+
 def feature_ablation(fact: DataFrame, **fit_args) -> DataFrame:
     """mae and r2 with all features and without vote_count, on one shared split."""
-    rows = model_rows(fact).cache()
+    rows = reliable_checkpoint(model_rows(fact))
     out = None
     for variant, numeric in (("with_vote_count", NUMERIC),
                              ("without_vote_count", [c for c in NUMERIC if c != "vote_count"])):

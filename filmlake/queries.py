@@ -204,16 +204,19 @@ def budget_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return insights.budget_rating_correlation(_star(spark, folder).fact)
 
 
-# Rating model.  One fitted model is shared by the model queries of a folder
-# within a session, so the forest is fitted once per dataset.
+# Rating model.  Queries over the same training rows share one fitted model within an
+# application.  The rows are told apart by a checksum, so changed tables give a new model.
 
 _MODELS: dict[tuple, "model.RatingModel"] = {}
 
 
 def _fitted(spark: SparkSession, folder: str) -> "model.RatingModel":
-    key = (id(spark), folder)
+    fact = _star(spark, folder).fact
+    rows = model.training_set(fact)
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    key = (spark.sparkContext.applicationId, folder, *rows.agg(F.count(F.lit(1)), checksum).first())
     if key not in _MODELS:
-        _MODELS[key] = model.RatingModel.fit(_star(spark, folder).fact)
+        _MODELS[key] = model.RatingModel.fit(fact)
     return _MODELS[key]
 
 
@@ -261,6 +264,10 @@ def ml_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return model.score_candidates(_fitted(spark, folder), _landing(spark, folder).candidate_films)
 
 
+def candidate_score_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return model.candidate_score_bands(_fitted(spark, folder), _landing(spark, folder).candidate_films)
+
+
 def ml_actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     return model.actual_vs_predicted(_fitted(spark, folder).test_predictions())
 
@@ -302,12 +309,14 @@ def export_bi_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    counts, _ = jobs.run_report_suite(_star(spark, folder))
+    counts, _ = jobs.run_report_suite(_star(spark, folder), _output_folder(spark, "reports"))
     return counts
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.refresh_all(_landing(spark, folder), _output_folder(spark, "refresh"))
+    """Refresh below the configured output folder, where a stopped run is resumed, or else below a new one."""
+    root = spark.conf.get("filmlake.output.dir", None)
+    return jobs.refresh_all(_landing(spark, folder), root.rstrip("/") + "/refresh" if root else _output_folder(spark, "refresh"))
 
 
 def merge_new_listings(spark: SparkSession, folder: str, after_list: int | None = None) -> DataFrame:

@@ -21,24 +21,6 @@ TABLES = (
     "candidate_films",
 )
 
-# Tables whose rows carry JSON payloads that are parsed right after the scan.
-PAYLOAD_TABLES = ("listing_pages", "detail_fetches", "credit_fetches")
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than there are cores.
-
-    A payload table landed as one or a few large row groups is read by one task
-    per row group, which would then parse every payload alone.  In that case the
-    rows are dealt round-robin to one partition per core before parsing.  Large
-    inputs already split into at least that many partitions are left as they
-    are, so they take no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 @dataclass
 class Landing:
@@ -55,10 +37,7 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        df = self._read(name)
-        if name in PAYLOAD_TABLES:
-            df = spread_small_scan(df)
-        return df
+        return self._read(name)
 
     def _read(self, name: str) -> DataFrame:
         """Read ``<folder>/<name>.parquet``, or ``<folder>/<name>`` when that is how it landed.

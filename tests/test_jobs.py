@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +175,43 @@ def test_landing_files_keep_their_formats(spark, sf0001):
     assert dict(flat.dtypes)["genre_ids"] == "string" and flat.count() == n
     assert spark.read.parquet(out + "/quarantine/listing").columns == [
         "list_id", "page", "fetch_id", "status_code", "reason"]
+
+
+def test_second_refresh_reads_changed_tables(spark, sf0001, monkeypatch):
+    """A finished refresh starts anew, and a landing file replaced outside Spark is read again."""
+    folder, out = fresh_dir(), fresh_dir()
+    for name in ("genre_list", "listing_pages", "detail_fetches", "credit_fetches"):
+        shutil.copy(f"{sf0001}/{name}.parquet", folder)
+    os.chmod(f"{folder}/listing_pages.parquet", 0o644)
+    landing = Landing.from_folder(spark, folder)
+    counts = {r.artefact: r.row_count for r in jobs.refresh_all(landing, out).collect()}
+    assert counts["fact_movies"] > 0
+    reports = [p for p in os.listdir(out + "/reports")]
+    assert len(reports) == 5
+    top = spark.read.option("header", True).csv(out + "/reports/top_10_highest_rated_movies")
+    assert [r.title for r in top.collect()] == [r.title for r in q.top_rated_films(spark, folder).collect()]
+    pages = pq.read_table(f"{folder}/listing_pages.parquet")
+    pq.write_table(pages.slice(0, 0), f"{folder}/listing_pages.parquet")
+    assert q.build_fact_movies(spark, folder).count() == 0
+    again = {r.artefact: r.row_count for r in jobs.refresh_all(landing, out).collect()}
+    assert again["fact_movies"] == 0 and again["dim_genre"] == counts["dim_genre"]
+
+
+def test_stopped_load_leaves_the_old_star(spark, sf0001, monkeypatch):
+    landing, store = Landing.from_folder(spark, sf0001), jobs.WarehouseStore(spark, fresh_dir())
+    jobs.build_warehouse(landing, store)
+    load, films = store.current_load(), store.star().fact.count()
+    monkeypatch.setattr(jobs, "read_if_present", lambda *a: (_ for _ in ()).throw(OSError("stopped before the switch")))
+    with pytest.raises(OSError):
+        jobs.build_warehouse(landing, store)
+    monkeypatch.undo()
+    assert store.current_load() == load and store.star().fact.count() == films
+
+
+def test_reports_read_only_what_they_use(spark, sf0001):
+    def tables(frame):
+        return {os.path.basename(f).split(".")[0] for f in frame.inputFiles()}
+
+    assert tables(q.rating_by_year(spark, sf0001)) == {"listing_pages"}
+    assert tables(q.build_dim_date(spark, sf0001)) == {"listing_pages"}
+    assert tables(q.top_directors(spark, sf0001)) == {"listing_pages", "credit_fetches"}
