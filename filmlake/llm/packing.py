@@ -20,8 +20,8 @@ from filmlake.llm.words import slices
 END_OF_TEXT = 1
 #: A task packs about this many pieces; it leaves at most a sequence or two short.
 PIECES_PER_TASK = 100_000
-#: Words remembered by a worker, with their ids.
-CACHED_WORDS = 1_000_000
+#: Words remembered by a worker, with their ids; they take about 60 MB.
+CACHED_WORDS = 400_000
 
 
 class WordTokenizer(dict):

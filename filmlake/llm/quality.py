@@ -132,8 +132,10 @@ def fit(trusted: DataFrame, *, text_col: str = "text", lang_col: str = "lang", q
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(1).slice(start, len(some)), pa.array(_surprise(some, shared.value).astype(np.float64))], names=["lang", "perplexity"])
 
-    limits = texts.mapInArrow(score, "lang string, perplexity double").cube("lang").agg(
-        F.grouping("lang").alias("all"), F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
+    # Rounded logarithms have few distinct values, so exact quantiles take little memory.
+    found = texts.mapInArrow(score, "lang string, perplexity double").withColumn("rounded", F.round(F.log("perplexity"), 4))
+    limits = found.cube("lang").agg(
+        F.grouping("lang").alias("all"), F.exp(F.percentile("rounded", F.lit(quantile))).alias("limit"))
     rows = limits.collect()  # one for each language
     return QualityModel(log_p, {r.lang: r.limit for r in rows if not r["all"]}, next((r.limit for r in rows if r["all"] and r.limit), float("inf")))
 

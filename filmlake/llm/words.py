@@ -51,7 +51,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Cut a string column into runs of rows of about ``limit`` bytes, each with its first row's number."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     start = 0
