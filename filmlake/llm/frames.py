@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmlake.session import scratch_path
 
 #: Texts are handed to Python in batches of at most this many bytes.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -23,11 +23,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small however long the texts are."""
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Keep Arrow batches to ``most`` bytes, however long the texts are, unless they are set smaller."""
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(spark.conf.get(key).rstrip("bB")) > BATCH_BYTES or int(spark.conf.get(key).rstrip("bB")) <= 0:
-        spark.conf.set(key, str(BATCH_BYTES))
+    now = int(spark.conf.get(key).rstrip("bB"))
+    if now > most or now <= 0:
+        spark.conf.set(key, str(most))
 
 
 #: A table of short rows is sent to the texts if it has at most this many; 500,000 take about 50 MB.

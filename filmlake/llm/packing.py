@@ -20,8 +20,10 @@ from filmlake.llm.words import slices
 END_OF_TEXT = 1
 #: A task packs about this many pieces; it leaves at most a sequence or two short.
 PIECES_PER_TASK = 100_000
-#: Words remembered by a worker, with their ids; they take about 60 MB.
-CACHED_WORDS = 400_000
+#: Words remembered by a worker, with their ids; they take about 40 MB.
+CACHED_WORDS = 250_000
+#: New words that are encoded at once.
+ENCODED = 20_000
 
 
 class WordTokenizer(dict):
@@ -56,9 +58,9 @@ class WordTokenizer(dict):
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self) -> None:
+    def _learn(self, new: list[bytes]) -> None:
         """Encode the words met for the first time; those of letters alone in one go, as each ends with one closing token."""
-        words = [w.decode() for w in self.new]
+        words = [w.decode() for w in new]
         plain = [i for i, w in enumerate(words) if w.isalpha()]
         other = [i for i, w in enumerate(words) if not w.isalpha()]
         # A last full stop or comma after a letter is a token of its own.
@@ -78,7 +80,6 @@ class WordTokenizer(dict):
             out[i] = np.array(x, np.uint32)
         self.ids.frombytes(np.concatenate(out).astype(np.uint32).tobytes())
         self.ends.frombytes((self.ends[-1] + np.cumsum([len(x) for x in out])).astype(np.int64).tobytes())
-        self.new = []
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, each closed by the end-of-text id, and where each text ends."""
@@ -90,8 +91,9 @@ class WordTokenizer(dict):
             numbers.extend(map(self.__getitem__, words))
             numbers.append(0)
             counts.append(len(words) + 1)
-        if self.new:
-            self._learn()
+        for start in range(0, len(self.new), ENCODED):
+            self._learn(self.new[start : start + ENCODED])
+        self.new = []
         ends, numbers = np.frombuffer(self.ends, np.int64), np.frombuffer(numbers, np.int64)
         sizes = (ends[1:] - ends[:-1])[numbers]
         stops = np.cumsum(sizes)

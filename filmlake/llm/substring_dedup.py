@@ -26,6 +26,9 @@ ANCHOR = 5
 #: It is dealt out in blocks, so that many tasks can merge it.
 SKETCH_BITS, BLOCK_BITS = 27, 16
 
+#: Windows are settled within a batch where they can be, so batches are larger here.
+BATCH_BYTES = 16 << 20
+
 _BLOCKS = pa.schema([("block", pa.int32()), ("cells", pa.binary())])
 _WINDOWS = pa.schema([
     ("h", pa.int64()), ("c", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("at", pa.int32()),
@@ -146,7 +149,7 @@ def repeated_windows(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     word positions as an array and as binary lists of 32-bit numbers.
     """
     spark = docs.sparkSession
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     texts = docs.where(F.col(id_col).isNotNull())
     counted = texts.select(F.col(text_col).cast("string")).mapInArrow(lambda b: _count(b, width), "block int, cells binary")
     merged = counted.repartition("block").mapInArrow(_merge, "block int, cells binary")
