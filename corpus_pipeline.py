@@ -9,19 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.llm import quality
 from filmlake.llm.decontamination import drop_contaminated
 from filmlake.llm.frames import stored
 from filmlake.llm.line_dedup import drop_repeated_lines
 from filmlake.llm.minhash_dedup import drop_near_duplicates
 from filmlake.llm.packing import packed_sequences
-from filmlake.llm.quality import fit, scored
-from filmlake.llm.queries import trusted_documents
+from filmlake.llm.queries import marked_trusted
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a language model of the trusted ones finds too surprising for their language."""
-    model = fit(trusted_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return scored(docs, model).where("accepted").select(docs.columns)
+    marked = marked_trusted(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality.drop_poor_text(marked, F.col("_trusted")).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

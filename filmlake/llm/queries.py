@@ -92,13 +92,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packed_sequences(_table(spark, folder, "documents"), capacity=4096)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a label calls good."""
-    return joined(docs, labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+def marked_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``_trusted``: whether a label calls the document good."""
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id", F.lit(True).alias("_trusted")).distinct()
+    return joined(docs.drop("_trusted"), good, "doc_id", "left")
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How surprising each document is to a model of the trusted ones: doc_id, lang, perplexity, threshold, accepted."""
-    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
-    model = quality.fit(trusted_documents(docs, _table(spark, folder, "labels")))
-    return quality.scored(docs, model).drop("text")
+    docs = marked_trusted(_table(spark, folder, "documents").select("doc_id", "lang", "text"), _table(spark, folder, "labels"))
+    return quality.judged(docs, F.col("_trusted")).drop("text_key", "trusted")

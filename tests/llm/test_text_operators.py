@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -274,7 +275,39 @@ def test_local_search_empties_bins():
 def test_kneser_ney_gives_probabilities():
     counts = np.random.default_rng(2).poisson(0.7, (5, 5, 5))
     counts[2] = 0
-    assert np.allclose(np.exp(quality.kneser_ney(counts)).sum(axis=-1), 1)
+    assert np.allclose(quality.kneser_ney(counts).sum(axis=-1), 1)
+
+
+def _plain_kneser_ney(counts: dict[tuple, int], wanted: tuple, classes: int) -> float:
+    """The smoothed probability of the last class of one sequence, order by order."""
+    levels = [counts]
+    while len(next(iter(levels[-1]))) > 1:
+        levels.append(Counter(s[1:] for s in levels[-1]))
+    p = 1 / classes
+    for level in reversed(levels):
+        own = wanted[-len(next(iter(level))):]
+        steps = quality.discounts(*(sum(n == k for n in level.values()) for k in (1, 2, 3, 4)))
+        after = [n for s, n in level.items() if s[:-1] == own[:-1]]
+        if after:
+            n = level.get(own, 0)
+            p = (n - (steps[min(n, 3) - 1] if n else 0) + sum(steps[min(k, 3) - 1] for k in after) * p) / sum(after)
+    return p
+
+
+def test_joined_counts_give_kneser_ney_probabilities(spark):
+    def split(code):
+        return tuple(code // quality.CLASSES**k % quality.CLASSES for k in reversed(range(quality.ORDER)))
+
+    def found(texts):
+        return [int(s) for _, values, real in quality.sequences(quality.encoded(texts)) for s in values[real]]
+
+    counts = Counter(found([_passage(i, 12).encode() for i in range(12)] + [b"", b"a"]))
+    wanted = sorted(set(found([_passage(50, 6).encode(), _passage(3, 4).encode(), "Été 12\0!".encode()])))
+    got = quality.probabilities(
+        spark.createDataFrame([(s,) for s in wanted], "sequence long"), spark.createDataFrame(list(counts.items()), "sequence long, n long")).collect()
+    assert sorted(r.sequence for r in got) == wanted
+    known = {split(s): n for s, n in counts.items()}
+    assert all(math.isclose(r.p, _plain_kneser_ney(known, split(r.sequence), quality.CLASSES), rel_tol=1e-9) for r in got)
 
 
 def _data(name: str) -> str:
@@ -284,13 +317,21 @@ def _data(name: str) -> str:
 def test_quality_separates_held_out_texts(spark, docs, nothing):
     labels = spark.read.parquet(_data("labels"))
     texts = spark.read.parquet(_data("documents")).join(labels, "doc_id")
-    model = quality.fit(texts.where("quality = 1 and doc_id % 2 = 0"))
-    kept = quality.scored(texts.where("doc_id % 2 = 1"), model).groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()
+    judged = quality.judged(texts, F.expr("quality = 1 and doc_id % 2 = 0"))
+    kept = judged.where("doc_id % 2 = 1").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()
     share = {r.quality: r.share for r in kept}
     assert share[1] > 0.98 and share[0] < 0.25
-    assert quality.scored(docs, model).where("text is null or text = ''").where("accepted").count() == 3
-    assert quality.scored(nothing, model).count() == 0
-    assert quality.scored(docs, quality.fit(nothing)).where("not accepted").count() == 0
+
+
+def test_quality_of_awkward_rows(spark, docs, nothing):
+    judged = quality.judged(docs, F.col("doc_id") < 30)
+    assert judged.count() == docs.count()
+    assert judged.where("perplexity is null").where("accepted").count() == 3
+    assert quality.judged(nothing, F.lit(True)).count() == 0
+    assert quality.judged(docs.where("text is null or text = ''"), F.lit(True)).where("accepted").count() == 3
+    assert quality.judged(docs, F.lit(None).cast("boolean")).where("not accepted").count() == 0
+    left = quality.drop_poor_text(docs, F.col("doc_id") < 30)
+    assert left.columns == docs.columns and left.count() == judged.where("accepted").count()
 
 
 def test_toxicity_on_held_out_texts(spark, docs, nothing):
