@@ -19,7 +19,7 @@ def stored(df: DataFrame) -> DataFrame:
     executor costs a re-read and never a recomputation of what came before.
     """
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

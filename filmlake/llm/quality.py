@@ -35,11 +35,13 @@ _GAP = bytes([EDGE]) * (ORDER - 1)
 BLOCK_BYTES, STEP = 32 << 20, 1 << 20
 #: One trusted text in so many, by hash, sets thresholds and is not learned from.
 HELD_OUT = 5
+#: An answer is one number: the sequence, then its surprise in steps of 1 / UNIT in the last SURPRISE_BITS bits.
+UNIT, SURPRISE_BITS = 10_000, 20
 
 _BLOCKS = pa.schema([
     ("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("text_key", pa.list_(pa.int64())), ("lang", pa.list_(pa.string())),
     ("trusted", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())), ("codes", pa.binary()),
-    ("sequences", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
+    ("sequences", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())),
 ])
 _SCORES = pa.schema([
     ("doc_id", pa.int64()), ("text_key", pa.int64()), ("lang", pa.string()), ("trusted", pa.bool_()), ("perplexity", pa.float64()),
@@ -112,7 +114,7 @@ def _block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         values, counts = _summed(np.append(values, new >> 1), np.append(counts, n * (new & 1)))
     return batch(
         _BLOCKS, [int.from_bytes(os.urandom(8), "little", signed=True)], *(pa.ListArray.from_arrays([0, len(own)], c) for c in (doc_id, text_key, lang, trusted)),
-        [lengths], [zstandard.compress(codes, 3)], [values], [counts])
+        [lengths], [zstandard.compress(codes, 9)], [values.astype(np.int32)], [counts.astype(np.int32)])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,19 +186,17 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         for i in range(len(rows)):
             doc_id, text_key, lang, trusted, lengths = (rows.column(k)[i].values for k in range(5))
-            answers = rows.column(6)[i].values
-            known, log_p = answers.field(0).to_numpy(), np.log(answers.field(1).to_numpy())
-            order = np.argsort(known)
-            known, log_p = known[order], log_p[order]
+            answers = np.sort(rows.column(6)[i].values.to_numpy())
+            known, surprise = answers >> SURPRISE_BITS, (answers & (1 << SURPRISE_BITS) - 1) / UNIT
             lengths = lengths.to_numpy()
             bounds = np.concatenate([[0], np.cumsum(lengths + ORDER - 1)])
             total = np.zeros(len(lengths))
             for start, found, real in sequences(zstandard.decompress(rows.column(5)[i].as_py())):
                 values = np.zeros(len(found) + 1)
-                values[1:][real] = log_p[np.searchsorted(known, found[real])]
+                values[1:][real] = surprise[np.searchsorted(known, found[real])]
                 sums = np.cumsum(values)
                 total += np.diff(sums[(bounds - start).clip(0, len(found))])
-            perplexity = pa.array(np.exp(-total / (lengths + 1)), mask=lengths == 0)
+            perplexity = pa.array(np.exp(total / (lengths + 1)), mask=lengths == 0)
             yield batch(_SCORES, doc_id, text_key, lang, trusted, perplexity)
 
 
@@ -220,12 +220,13 @@ def judged(
         F.col(text_col).cast("string").alias("text"))
     blocks = stored(rows.mapInArrow(
         _packed, "block long, doc_id array<long>, text_key array<long>, lang array<string>, trusted array<boolean>, lengths array<long>, "
-        "codes binary, sequences array<long>, counts array<long>"))
+        "codes binary, sequences array<int>, counts array<int>"))
     counts = stored(blocks.select(F.inline(F.arrays_zip("sequences", "counts"))).where("counts > 0").groupBy(
         F.col("sequences").alias("sequence")).agg(F.sum("counts").alias("n")))
     asked = blocks.select("block", F.explode("sequences").alias("sequence"))
     known = stored(probabilities(asked.select("sequence").distinct(), counts))
-    answers = asked.join(known, "sequence").groupBy("block").agg(F.collect_list(F.struct("sequence", F.col("p").cast("float"))).alias("answers"))
+    answer = F.col("sequence").cast("long") * (1 << SURPRISE_BITS) + F.round(-F.log("p") * UNIT).cast("long")
+    answers = asked.join(known.select("sequence", answer.alias("answer")), "sequence").groupBy("block").agg(F.collect_list("answer").alias("answers"))
     scores = stored(blocks.drop("sequences", "counts").join(answers, "block").select(
         "doc_id", "text_key", "lang", "trusted", "lengths", "codes", "answers").mapInArrow(
         _score, "doc_id long, text_key long, lang string, trusted boolean, perplexity double").unionByName(_unscored(blocks)))
