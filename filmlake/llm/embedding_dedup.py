@@ -110,7 +110,7 @@ def _compare(rows: pa.Table, cosine: float) -> pa.Table:
     one counts it on its own visit; a pair found from one side counts for both.
     """
     stored_here = rows["stored"].to_numpy()
-    keys, weights, cells = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["cell"].to_numpy()
+    keys, weights = rows["id"].to_numpy(), rows["copies"].to_numpy()
     vectors = rows["unit"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
     visits = rows["visits"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
     s, q = np.flatnonzero(stored_here), np.flatnonzero(~stored_here)
@@ -124,7 +124,7 @@ def _compare(rows: pa.Table, cosine: float) -> pa.Table:
             continue
         mutual = np.zeros(len(a), bool)
         for column in visits.T:
-            mutual |= column[s][b] == cells[part][a]
+            mutual |= column[s][b] == visits[part][a, 0]
         own = np.bincount(a, weights[s][b], len(part))
         other = np.bincount(b[~mutual], weights[part][a[~mutual]], len(s))
         for ids, values in ((keys[part], own), (keys[s], other)):

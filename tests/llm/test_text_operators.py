@@ -210,6 +210,14 @@ def test_embedding_links(spark):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_link_found_from_one_side_counts_for_both():
+    # Vector 1 lives in cell 5 and visits cell 7, where vector 2 lives, which does not visit cell 5.
+    rows = pa.table({
+        "id": [1, 2], "copies": [1, 1], "cell": [7, 7], "stored": [False, True], "unit": [[1.0, 0.0], [1.0, 0.0]], "visits": [[5, 7], [7, 8]]})
+    found = embedding_dedup._compare(rows, 0.9).to_pylist()
+    assert {r["id"]: r["links"] for r in found if r["links"] is not None} == {1: 1, 2: 1}
+
+
 def test_cells_are_visited_nearest_first():
     rng = np.random.default_rng(1)
     index = embedding_dedup.MultiIndex(rng.normal(size=(9, 4)), rng.normal(size=(9, 4)), 5)
