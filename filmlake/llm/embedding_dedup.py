@@ -1,16 +1,15 @@
-"""Near-duplicate embeddings by an inverted multi-index.
+"""Near-duplicate embeddings by random hyperplanes.
 
-Vectors are cut into halves and each half has its own codebook, so k codewords each
-make a grid of k times k cells.  A vector is stored in its own cell and visits the
-cells nearest to it, in order of the summed distances of the two halves.  How many it
-visits is set on a sample such that they hold the target share of its neighbours.
-Cosines in double precision decide.
+Each table cuts the space with its own hyperplanes, and vectors on the same side of all
+of them share a bucket.  Two vectors at an angle are on the same side of a random
+hyperplane with a chance that depends on the angle alone, so the number of tables that
+finds a pair at the threshold with the target chance is known for any data and any
+number of vectors; closer pairs are found more surely.  Cosines in double precision decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +20,12 @@ from pyspark.sql import functions as F
 from filmlake.llm.components import components, spanning_links
 from filmlake.llm.frames import bound_batches, stored
 
-#: Vectors drawn to fit the codebooks and to set the number of visits; all vectors are indexed.
-SAMPLE = 8_000
-#: Average number of vectors in a cell, and the most of them that a task compares at once.
-CELL, BLOCK = 64, 2_048
+#: The chance that a pair exactly at the threshold is found.
 TARGET_RECALL = 0.999
-MOST_VISITS = 64
-
-
-class MultiIndex(NamedTuple):
-    """Codebooks of the two halves, and the number of cells to visit."""
-
-    first: np.ndarray
-    second: np.ndarray
-    visits: int
+#: The most vectors of a bucket that a task compares with as many others, and how many of them at once.
+BLOCK, PART = 4_096, 1_024
+#: Sending a vector to a task takes about as long as comparing it with so many others.
+SENDING = 1_000
 
 
 def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,94 +39,61 @@ def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return full[good], scaled / np.linalg.norm(scaled, axis=1)[:, None]
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
+def tables_needed(planes: int, cosine: float) -> int:
+    """How many tables of so many hyperplanes find a pair of this cosine with the target chance."""
+    together = (1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi) ** planes
+    return 1 if together >= TARGET_RECALL else int(np.ceil(np.log(1 - TARGET_RECALL) / np.log1p(-together)))
 
-def _squared(x: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return (codes**2).sum(axis=1) - 2 * x @ codes.T + (x**2).sum(axis=1)[:, None]
 
+def planes_for(total: int, cosine: float) -> int:
+    """The number of hyperplanes in a table that makes the least work for ``total`` vectors; none puts all in one bucket."""
+    if cosine <= -1:
+        return 0
+    sizes = [total / 2**planes for planes in range(31)]
+    return int(np.argmin([tables_needed(planes, cosine) * (np.ceil(n / BLOCK) * SENDING + n) for planes, n in enumerate(sizes)]))
 
-def _codebook(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    codes = x[rng.choice(len(x), k, replace=False)]
-    for _ in range(10):
-        nearest = _squared(x, codes).argmin(axis=1)
-        sums = np.zeros_like(codes)
-        np.add.at(sums, nearest, x)
-        counts = np.bincount(nearest, minlength=k)
-        codes = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], codes)
-    return codes
 
-
-def nearest_cells(x: np.ndarray, index: MultiIndex, visits: int) -> np.ndarray:
-    """For each vector the ``visits`` cells with the smallest summed distance, nearest first.
-
-    The n-th nearest cell has places i and j in the two sorted codebooks with i * j <= n,
-    so only those combinations are looked at.
-    """
-    half, k = x.shape[1] // 2, len(index.first)
-    visits = min(visits, k * k)
-    a, b = _squared(x[:, :half], index.first), _squared(x[:, half:], index.second)
-    by_a, by_b = a.argsort(axis=1), b.argsort(axis=1)
-    pairs = np.array([(i, j) for i in range(min(k, visits)) for j in range(min(k, visits // (i + 1)))])
-    i, j = by_a[:, pairs[:, 0]], by_b[:, pairs[:, 1]]
-    total = np.take_along_axis(a, i, 1) + np.take_along_axis(b, j, 1)
-    order = total.argsort(axis=1, kind="stable")[:, :visits]
-    return np.take_along_axis(i * k + j, order, 1)
-
-
-def fit_index(sample: np.ndarray, total: int, cosine: float) -> MultiIndex:
-    """Fit codebooks for ``total`` vectors, and find how many visits reach the target recall on the sample's own links."""
-    rng = np.random.default_rng(7)
-    k = int(np.clip(np.sqrt(total / CELL), 1, max(1, len(sample) // 4)))
-    half = sample.shape[1] // 2
-    index = MultiIndex(_codebook(sample[:, :half], k, rng), _codebook(sample[:, half:], k, rng), 1)
-    cells = nearest_cells(sample, index, MOST_VISITS)
-    ranks = []
-    for start in range(0, len(sample), 1000):
-        q, s = np.nonzero(sample[start : start + 1000] @ sample.T >= cosine)
-        q, s = q[q + start != s] + start, s[q + start != s]
-        # Pairs near the threshold are the hardest to find; all links count alike.
-        hit = cells[q] == cells[s, :1]
-        ranks.append(np.where(hit.any(axis=1), hit.argmax(axis=1), MOST_VISITS))
-    ranks = np.sort(np.concatenate(ranks))
-    visits = 16 if len(ranks) < 100 else int(ranks[int(np.ceil(TARGET_RECALL * len(ranks))) - 1]) + 1
-    return index._replace(visits=int(np.clip(visits, 8, MOST_VISITS)))
+def buckets(unit: np.ndarray, planes: int, tables: int) -> np.ndarray:
+    """The bucket of each vector in each table."""
+    normals = np.random.default_rng(7).normal(size=(unit.shape[1], tables * planes))
+    sides = (unit @ normals > 0).reshape(len(unit), tables, planes)
+    return (sides @ (1 << np.arange(planes, dtype=np.int64))).astype(np.int32)
 
 
 def _compare(rows: pa.Table, cosine: float) -> pa.Table:
-    """Compare the visitors of a block of a cell with the vectors stored there.
+    """Compare two blocks of a bucket, or one with itself.
 
-    A pair found from both sides counts here for the visitor alone, since the other
-    one counts it on its own visit; a pair found from one side counts for both.
+    A pair counts in the first table in which it shares a bucket, for both vectors.
     """
-    stored_here = rows["stored"].to_numpy()
-    keys, weights = rows["id"].to_numpy(), rows["copies"].to_numpy()
+    table, low, high = (rows[name][0].as_py() for name in ("table", "low", "high"))
+    keys, weights, block = (rows[name].to_numpy() for name in ("id", "copies", "block"))
     vectors = rows["unit"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    visits = rows["visits"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    s, q = np.flatnonzero(stored_here), np.flatnonzero(~stored_here)
-    counts: dict[int, int] = {}
+    places = rows["buckets"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    s, q = np.flatnonzero(block == high), np.flatnonzero(block == low)
+    totals = np.zeros(rows.num_rows, np.int64)
     links: list[tuple[int, int]] = []
-    for part in np.array_split(q, len(q) // BLOCK + 1):
+    for part in np.array_split(q, len(q) // PART + 1):
         linked = vectors[part] @ vectors[s].T >= cosine
-        linked &= keys[part][:, None] != keys[s]
+        linked &= part[:, None] != s
         a, b = np.nonzero(linked)
+        for earlier in range(table):
+            if not len(a):
+                break
+            new = places[part[a], earlier] != places[s[b], earlier]
+            a, b = a[new], b[new]
         if not len(a):
             continue
-        mutual = np.zeros(len(a), bool)
-        for column in visits.T:
-            mutual |= column[s][b] == visits[part][a, 0]
-        own = np.bincount(a, weights[s][b], len(part))
-        other = np.bincount(b[~mutual], weights[part][a[~mutual]], len(s))
-        for ids, values in ((keys[part], own), (keys[s], other)):
-            for i in np.flatnonzero(values):
-                counts[int(ids[i])] = counts.get(int(ids[i]), 0) + int(values[i])
+        totals[part] += np.bincount(a, weights[s[b]], len(part)).astype(np.int64)
+        if low != high:
+            totals[s] += np.bincount(b, weights[part[a]], len(s)).astype(np.int64)
+        linked[:] = False
+        linked[a, b] = True
         links += spanning_links(linked, keys[part], keys[s])
-    ids = list(counts) + [int(a) for a, _ in links]
+    some = np.flatnonzero(totals)
     return pa.table({
-        "id": pa.array(ids, pa.int64()),
-        "links": pa.array(list(counts.values()) + [None] * len(links), pa.int64()),
-        "to": pa.array([None] * len(counts) + [int(b) for _, b in links], pa.int64()),
+        "id": pa.array([*keys[some].tolist(), *(int(a) for a, _ in links)], pa.int64()),
+        "links": pa.array(totals[some].tolist() + [None] * len(links), pa.int64()),
+        "to": pa.array([None] * len(some) + [int(b) for _, b in links], pa.int64()),
     })
 
 
@@ -172,33 +130,28 @@ def near_duplicates(
     classes = stored(named_rows.where("name is not null and vec_id is not null").groupBy("name").agg(
         F.count_distinct("vec_id").alias("copies"), F.min("vec_id").alias("first_id"), F.first("unit").alias("unit"),
     ).withColumn("id", F.monotonically_increasing_id()))
-    sample = classes.orderBy(F.xxhash64("name")).limit(SAMPLE).select("unit").toArrow()["unit"].combine_chunks()
-    if not len(sample):
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    index = fit_index(sample.flatten().to_numpy().reshape(len(sample), width), classes.count(), cosine)
-    shared = spark.sparkContext.broadcast(index)
+    total = classes.count()
+    planes = planes_for(total, cosine)
+    tables = tables_needed(planes, cosine)
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                unit = b.column(1).flatten().to_numpy().reshape(b.num_rows, width)
-                yield pa.RecordBatch.from_arrays([b.column(0), _lists(nearest_cells(unit, shared.value, shared.value.visits))], names=["id", "visits"])
-
-    visits = stored(classes.select("id", "unit").mapInArrow(visit, "id long, visits array<long>"))
-    places = visits.select("id", F.explode("visits").alias("cell"), F.lit(False).alias("stored")).union(
-        visits.select("id", F.col("visits")[0].alias("cell"), F.lit(True).alias("stored")))
-    # Vectors stored in a large cell are dealt out to blocks, its visitors to parts, and each part meets each block.
-    sizes = places.groupBy("cell").agg(
-        F.ceil(F.count_if("stored") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count("*") / (4 * BLOCK)).cast("int").alias("parts"))
-
-    def dealt(number: str, own: str):
-        return F.when(F.col("stored") == (own == "block"), F.array(F.pmod(F.xxhash64("id"), F.col(number)).cast("int"))).otherwise(
-            F.sequence(F.lit(0), F.col(number) - 1))
-
-    placed = places.join(sizes.where("blocks > 0"), "cell").select("id", "cell", "stored", "parts", F.explode(dealt("blocks", "block")).alias("block"))
-    placed = placed.select("id", "cell", "stored", "block", F.explode(dealt("parts", "part")).alias("part"))
-    full = placed.join(classes.select("id", "copies", "unit"), "id").join(visits, "id")
-    found = stored(full.groupBy("cell", "block", "part").applyInArrow(lambda t: _compare(t, cosine), "id long, links long, to long"))
+                own = buckets(b.column(1).flatten().to_numpy().reshape(b.num_rows, width), planes, tables)
+                ends = np.arange(b.num_rows + 1, dtype=np.int32) * tables
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0), b.column(1), b.column(2), pa.ListArray.from_arrays(ends, own.ravel())], names=["id", "unit", "copies", "buckets"])
+
+    placed = stored(classes.select("id", "unit", "copies").mapInArrow(place, "id long, unit array<double>, copies long, buckets array<int>"))
+    # A large bucket is dealt out to blocks, and each block meets itself and each other one.
+    sizes = placed.select(F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").count().where("count > 1")
+    sizes = sizes.select("table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    dealt = placed.select("id", F.posexplode("buckets").alias("table", "bucket")).join(sizes, ["table", "bucket"]).withColumn(
+        "block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "id", "table", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    found = stored(dealt.join(placed, "id").groupBy("table", "bucket", "low", "high").applyInArrow(
+        lambda t: _compare(t, cosine), "id long, links long, to long"))
 
     counts = found.where("links is not null").groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.where("to is not null").select(F.col("id").alias("a"), F.col("to").alias("b")))

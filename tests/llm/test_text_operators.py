@@ -210,20 +210,39 @@ def test_embedding_links(spark):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
-def test_a_link_found_from_one_side_counts_for_both():
-    # Vector 1 lives in cell 5 and visits cell 7, where vector 2 lives, which does not visit cell 5.
-    rows = pa.table({
-        "id": [1, 2], "copies": [1, 1], "cell": [7, 7], "stored": [False, True], "unit": [[1.0, 0.0], [1.0, 0.0]], "visits": [[5, 7], [7, 8]]})
-    found = embedding_dedup._compare(rows, 0.9).to_pylist()
-    assert {r["id"]: r["links"] for r in found if r["links"] is not None} == {1: 1, 2: 1}
+def test_a_link_counts_once_for_both_vectors():
+    rows = {"id": [1, 2], "copies": [1, 3], "unit": [[1.0, 0.0], [1.0, 0.0]], "table": [1, 1], "low": [0, 0], "high": [1, 1], "block": [0, 1]}
+    for places, want in (([[5, 7], [6, 7]], {1: 3, 2: 1}), ([[5, 7], [5, 7]], {})):
+        found = embedding_dedup._compare(pa.table(rows | {"buckets": places}), 0.9).to_pylist()
+        assert {r["id"]: r["links"] for r in found if r["links"] is not None} == want
 
 
-def test_cells_are_visited_nearest_first():
+def test_rare_pairs_at_the_threshold_share_a_bucket():
     rng = np.random.default_rng(1)
-    index = embedding_dedup.MultiIndex(rng.normal(size=(9, 4)), rng.normal(size=(9, 4)), 5)
-    x = rng.normal(size=(20, 8))
-    full = ((x[:, None, :4] - index.first) ** 2).sum(2)[:, :, None] + ((x[:, None, 4:] - index.second) ** 2).sum(2)[:, None, :]
-    assert (embedding_dedup.nearest_cells(x, index, 12) == full.reshape(20, -1).argsort(axis=1)[:, :12]).all()
+    x, y = rng.normal(size=(2, 20_000, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = 0.9 * x + np.sqrt(1 - 0.9**2) * y / np.linalg.norm(y, axis=1)[:, None]
+    for total in (10**5, 10**6, 10**8):
+        planes = embedding_dedup.planes_for(total, 0.9)
+        tables = embedding_dedup.tables_needed(planes, 0.9)
+        assert planes > 5
+        together = embedding_dedup.buckets(x, planes, tables) == embedding_dedup.buckets(y, planes, tables)
+        assert together.any(axis=1).mean() > 0.997
+
+
+def test_few_links_among_many_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SENDING", 10)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(6_000, 24))
+    x[:60] = x[60:120] + rng.normal(scale=0.46, size=(60, 24))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert 20 < want.sum() < 200 and embedding_dedup.planes_for(len(x), 0.9) > 3
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(table).collect()}
+    assert [got[i] for i in range(len(x))] == want.tolist()
 
 
 def test_url_rules(spark):
