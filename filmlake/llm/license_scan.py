@@ -1,22 +1,33 @@
 """Find licence notices by comparing normalised text with templates.
 
-Every line, and each text as a whole, is compared with the templates by the Dice
-coefficient of their word pairs.  Two texts can only be similar if their numbers of
-pairs are, so most lines are ruled out by their number of words alone.
+Every line, each text as a whole, and every window of a template's number of words is
+compared with the templates by the Dice coefficient of their word pairs, so a notice may
+be wrapped over lines or stand within a longer one.  Two texts can only be similar if
+they share most pairs, which rules out most lines by their number of words alone, and
+most texts because they hold none of a few pairs of each template.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.frames import row_key
 
-#: Short notices by which texts state their licence.
+_GPL = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+    "by the Free Software Foundation; either version {} of the License, or (at your option) any later version")
+#: Notices by which texts state their licence; the licences' own texts are in the folder ``licenses``.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+        "in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
+        "either express or implied. See the License for the specific language governing permissions and limitations under the License.",
     ],
     "MIT": [
         "Released under the MIT License",
@@ -27,9 +38,13 @@ TEMPLATES = {
         "Released under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", _GPL.format(2)],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", _GPL.format(3)],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
@@ -45,9 +60,46 @@ def _normal(text: Column) -> Column:
 
 def _pairs(normal: Column) -> Column:
     """All pairs of neighbouring words; a single word makes none."""
-    words = F.split(normal, " ")
-    return F.zip_with(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    # A one-element array binds the words, so that no text is split twice.
+    return F.transform(F.array(F.split(normal, " ")), lambda words: F.zip_with(
+        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))[0]
+
+
+def license_texts() -> dict[str, list[str]]:
+    """The full texts of licences, by name."""
+    return {f.name.removesuffix(".txt"): [f.read_text("utf-8")] for f in files("filmlake.llm").joinpath("licenses").iterdir()}
+
+
+def _windows(texts: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """The most similar windows of ``texts(doc_id, text_key, lines)``: ``doc_id, text_key, line, license, dice``.
+
+    Of overlapping windows for one template the best counts, and the first among equals.
+    """
+    # A window shares at least t/(2-t) of a template's pairs, so it holds one of any larger rest; long words are rare.
+    known = templates.withColumn("need", F.ceil(F.size("template") * (threshold / (2 - threshold)) - 1e-9).cast("int"))
+    rare: set[str] = set()
+    for r in known.select("template", "need").collect():
+        rare |= set(sorted(r.template, key=lambda pair: (-len(pair), pair))[: len(r.template) - max(r.need, 1) + 1])
+    whole = lambda lines: F.array_join(F.filter(lines, lambda x: x != ""), " ")
+    paired = F.transform(F.array("lines"), lambda lines: F.struct(lines.alias("lines"), _pairs(whole(lines)).alias("pairs")))
+    some = F.filter(paired, lambda x: F.exists(x["pairs"], lambda pair: pair.isin(list(rare))))
+    texts = texts.select("doc_id", "text_key", F.inline(some))
+    likely = (F.size("pairs") >= F.col("need")) & (F.size(F.array_intersect("pairs", "template")) >= F.col("need"))
+    # A window that would pass the end of the text is no better than the last full one.
+    last = F.greatest(F.size("pairs") - F.col("length"), F.lit(0))
+    distinct = lambda i: F.array_distinct(F.slice("pairs", i + 1, F.col("length")))
+    dice = lambda w: 2 * F.size(F.array_intersect(w, "template")) / (F.size(w) + F.size("template"))
+    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("start"), F.transform(F.array(distinct(i)), dice)[0].alias("dice")))
+    words = lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, " ")))
+    line_of = F.flatten(F.transform("lines", lambda x, i: F.array_repeat(i, words(x))))
+    all_of_it = (F.size("lines") > 1) & (F.size("pairs") <= F.col("length"))
+    similar = F.transform(F.filter(windows, lambda x: x["dice"] >= threshold), lambda x: F.struct(
+        x["start"].alias("start"), x["dice"].alias("dice"), F.when(all_of_it, -1).otherwise(F.get(line_of, x["start"])).alias("line")))
+    found = texts.join(F.broadcast(known), likely).select("doc_id", "text_key", "license", "number", "length", F.inline(similar)).distinct()
+    found = found.withColumn("place", F.expr("start * 1000000L div length"))  # in millionths of a window
+    near = Window.partitionBy("doc_id", "text_key", "number").orderBy("place").rangeBetween(-1_000_000, 1_000_000)
+    best = F.min(F.struct(-F.col("dice"), F.col("start"))).over(near)
+    return found.withColumn("best", best).where("best.start = start").select("doc_id", "text_key", "line", "license", "dice")
 
 
 def license_notices(
@@ -56,15 +108,19 @@ def license_notices(
 ) -> DataFrame:
     """Licence notices in texts: ``doc_id, text_key, line, license, dice``.
 
-    ``line`` is the line's number from 0, or -1 where the text as a whole is the notice.
+    ``line`` is the number from 0 of the line where the notice starts, or -1 where the text as a whole is the notice.
+    Without ``templates`` the notices and the full texts of common licences are looked for.
     Each gets the best template of at least ``threshold``, the first by name among
     equals.  A pair counts as shared once.  Templates are a short list given in code.  Null and empty texts, and lines
     of one word, have no notice.  Repeated rows give one row for each line.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(
-        [(name, text) for name, texts in (templates or TEMPLATES).items() for text in texts], "license string, notice string"
-    ).select("license", F.array_distinct(_pairs(_normal(F.col("notice")))).alias("template")).where("size(template) > 0")
+    notices = [(name, text, True) for name, texts in (templates or TEMPLATES).items() for text in texts]
+    notices += [] if templates else [(name, text, False) for name, texts in license_texts().items() for text in texts]
+    pairs = _pairs(_normal(F.col("notice")))
+    wanted = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "number int, license string, notice string, short boolean").select(
+        "number", "license", "short", F.size(pairs).alias("length"), F.array_distinct(pairs).alias("template")).where("length > 0")
+    known = wanted.where("short").select("license", "template")
     # A template admits texts from its own size times t/(2-t) to its own size times (2-t)/t.
     size, ratio = F.size("template"), threshold / (2 - threshold)
     admitted = F.sequence(F.ceil(size * ratio - 1e-9).cast("int"), F.floor(size / ratio + 1e-9).cast("int"))
@@ -85,6 +141,8 @@ def license_notices(
         "doc_id", "text_key", "found.line", _pairs(F.col("found.normal")).alias("pairs"))
     dice = 2 * F.size(F.array_intersect("pairs", "template")) / (F.size("pairs") + F.size("template"))
     compared = some.withColumn("n", F.size("pairs")).join(F.broadcast(known), "n").withColumn("dice", dice).where(F.col("dice") >= threshold)
+    texts = docs.select(*row_key(id_col, text_col), normal.alias("lines"))
+    compared = compared.select("doc_id", "text_key", "line", "license", "dice").union(_windows(texts, wanted.drop("short"), threshold))
     best = F.min(F.struct((-F.col("dice")).alias("rank"), F.col("license"))).alias("best")
     return compared.groupBy("doc_id", "text_key", "line").agg(best).select(
         "doc_id", "text_key", "line", "best.license", (-F.col("best.rank")).alias("dice"))

@@ -268,6 +268,24 @@ def test_license_notices(spark, docs, nothing):
     assert license_scan.license_notices(docs).count() == license_scan.license_notices(nothing).count() == 0
 
 
+def test_license_notices_within_other_text(spark):
+    full = license_scan.license_texts()
+    gpl = license_scan.TEMPLATES["GPL-3.0"][1].split()
+    texts = [
+        "Copyright (c) 2020 Foo Inc. All rights reserved.",
+        "Tool\n\nThis is a small tool.\n" + full["MIT"][0] + "\nint main() {}\n" * 20,
+        "/*\n * " + "\n * ".join(" ".join(gpl[i : i + 9]) for i in range(0, len(gpl), 9)) + "\n */\n" + "x = y + z\n" * 50,
+        "A sentence of six plain words released under the MIT License and then some more of them",
+        full["Apache-2.0"][0],
+        "a word of no note\n" * 40,
+    ]
+    got = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.line): (r.license, r.dice) for r in got}
+    assert found[0, 0][0] == "Proprietary" and found[1, 3] == ("MIT", 1.0) and found[2, 1] == ("GPL-3.0", 1.0)
+    assert found[3, 0] == ("MIT", 1.0) and found[4, -1] == ("Apache-2.0", 1.0)
+    assert {r.license for r in got if r.doc_id == 1} == {"MIT"} and not any(r.doc_id == 5 for r in got)
+
+
 def test_packing_is_exact_and_tight(docs, nothing, rows):
     from tokenizers import Tokenizer
 
