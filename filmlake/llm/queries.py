@@ -42,13 +42,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document: doc_id, held_out, score, predicted.
 
     A fifth of the documents is held out by a checksum of the id; the scorer learns from
-    a bounded random sample of the labelled others.
+    a bounded random sample of each label among the others.
     """
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
     known = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.LABELLED)
-    model = toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    sample = toxicity.labelled_sample(known)
+    model = toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), weight_col="weight")
     return toxicity.scored(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

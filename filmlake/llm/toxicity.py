@@ -21,7 +21,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -150,26 +150,54 @@ def with_features(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
     return docs.mapInArrow(add, schema)
 
 
-def fit(labelled: DataFrame, *, text_col: str = "text", label_col: str = "label") -> ToxicityModel:
+def labelled_sample(known: DataFrame, most: int = LABELLED) -> DataFrame:
+    """At most so many rows of ``known(doc_id, label)``, with the ``weight`` that gives each label its true share.
+
+    The rarer label gets up to half of the places, however rare it is.
+    """
+    counts = {r.label: r["count"] for r in known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect()}
+    toxic, other = counts.get(1, 0), counts.get(0, 0)
+    taken = min(toxic, max(most // 2, most - other))
+
+    def drawn(label: int, n: int, total: int) -> DataFrame:
+        some = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+        return some.withColumn("weight", F.lit(total / max(n, 1)))
+
+    return drawn(1, taken, toxic).union(drawn(0, min(other, most - taken), other))
+
+
+def fit(labelled: DataFrame, *, text_col: str = "text", label_col: str = "label", weight_col: str | None = None) -> ToxicityModel:
     """Learn from ``labelled`` texts; 1 marks a toxic one.
 
-    Rows with a null text or label are left out, and equal texts count once.  If one
-    of the two labels is missing from a share, every text scores the share of toxic ones.
+    Rows with a null text or label are left out, and equal texts count once.  With
+    fewer than three texts of a label, every text scores the share of toxic ones.
     """
     bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
-        F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
+        F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"),
+        (F.col(weight_col) if weight_col else F.lit(1)).cast("double").alias("weight"))
     rows = stored(rows.dropDuplicates(["text"]).withColumn("share", F.pmod(F.xxhash64("text"), F.lit(10))))
-    present = {(r.part, r.label): r["count"] for r in rows.groupBy(F.when(F.col("share") < 4, 0).when(F.col("share") < 8, 1).otherwise(2).alias("part"), "label").count().collect()}
+
+    def weights(rows: DataFrame) -> dict[tuple[int, int], float]:
+        part = F.when(F.col("share") < 4, 0).when(F.col("share") < 8, 1).otherwise(2).alias("part")
+        return {(r.part, r.label): r.weight for r in rows.groupBy(part, "label").agg(F.sum("weight").alias("weight")).collect()}
+
+    present = weights(rows)
+    if len(present) < 6:
+        # A rare label left a share empty, so the texts of each label are dealt out in turn.
+        turns = F.array(*(F.lit(x) for x in (0, 4, 8, 1, 5, 9, 2, 6, 3, 7)))
+        order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
+        rows = stored(rows.withColumn("share", F.get(turns, (F.row_number().over(order) - 1) % 10)))
+        present = weights(rows)
     total = sum(present.values())
     prior = sum(n for (_, label), n in present.items() if label) / total if total else 0.0
     lexicon = learn_lexicon(rows.where("share < 4"))
     if len(present) < 6:
         return ToxicityModel(lexicon, None, None, prior)
-    table = stored(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(rows.where("share >= 4"), lexicon)).select("share", "label", "features"))
-    trees = GBTClassifier(labelCol="label", maxIter=25, maxDepth=4, stepSize=0.2, seed=11).fit(table.where("share < 8"))
-    raw = trees.transform(table.where("share >= 8")).select(F.col("label").cast("double"), vector_to_array("probability")[1].alias("raw"))
-    return ToxicityModel(lexicon, trees, IsotonicRegression(labelCol="label", featuresCol="raw", predictionCol="calibrated").fit(raw), prior)
+    table = stored(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(rows.where("share >= 4"), lexicon)).select("share", "label", "weight", "features"))
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=25, maxDepth=4, stepSize=0.2, seed=11).fit(table.where("share < 8"))
+    raw = trees.transform(table.where("share >= 8")).select(F.col("label").cast("double"), "weight", vector_to_array("probability")[1].alias("raw"))
+    return ToxicityModel(lexicon, trees, IsotonicRegression(labelCol="label", weightCol="weight", featuresCol="raw", predictionCol="calibrated").fit(raw), prior)
 
 
 def scored(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:

@@ -391,6 +391,16 @@ def test_toxicity_on_held_out_texts(spark, docs, nothing):
     assert toxicity.scored(docs, toxicity.fit(texts.limit(0))).where("score = 0").count() == docs.count()
 
 
+def test_rare_toxic_texts_are_learnt_from(spark):
+    known = spark.range(5_000).select(F.col("id").alias("doc_id"), (F.col("id") % 1_000 == 7).cast("int").alias("label"))
+    sample = toxicity.labelled_sample(known, 100)
+    assert {r.label: (r.n, round(r.w)) for r in sample.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()} == {
+        1: (5, 5), 0: (95, 4_995)}
+    # Made-up texts.
+    texts = sample.withColumn("text", F.concat(F.when(F.col("label") == 1, "you stupid idiot ").otherwise("a calm day "), F.col("doc_id").cast("string")))
+    assert toxicity.fit(texts, weight_col="weight").trees is not None
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
