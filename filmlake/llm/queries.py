@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm import (
-    decontamination, embedding_dedup, license_scan, line_dedup, minhash_dedup, packing, quality, substring_dedup, toxicity, url_filter,
+    collocations, decontamination, embedding_dedup, license_scan, line_dedup, minhash_dedup, packing, quality, substring_dedup, toxicity, url_filter,
 )
 from filmlake.llm.frames import joined
 
@@ -102,3 +102,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How surprising each document is to a model of the trusted ones: doc_id, lang, perplexity, threshold, accepted."""
     docs = marked_trusted(_table(spark, folder, "documents").select("doc_id", "lang", "text"), _table(spark, folder, "labels"))
     return quality.judged(docs, F.col("_trusted")).drop("text_key", "trusted")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language whose words belong together most: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(_table(spark, folder, "documents"), longest=4, least=30, inside=80, top=2000)
