@@ -17,23 +17,27 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.frames import batch, bound_batches, stored
+from filmlake.llm.words import mix, runs, word_hashes
 
 #: One word in so many ends a chunk.
 CHUNK_WORDS = 16
 #: Frequent phrases are marked in 2^27 bits, 16 MB.  With very many of them more phrases are
 #: counted in vain, which costs time and changes no result.
 FILTER_BITS = 27
-#: A task counts at most so many different phrases or chunks before it hands them on.
-HELD = 400_000
+#: A task holds at most so many different chunks, and so many bytes of chunks, before it hands their counts on.
+HELD, COUNTED_BYTES = 400_000, 16 << 20
 
 #: A-Z to a-z, the marks and line breaks that end a piece to a line feed, and the tab to a space.
 _PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)).lower()
-_CHUNKS = pa.schema([("lang", pa.string()), ("chunk", pa.binary()), ("own", pa.int32()), ("times", pa.int64())])
-_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("f", pa.int64())])
+_CHUNKS = pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("own", pa.int32()), ("times", pa.int64())])
+_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
+_MARKS = pa.schema([("word", pa.int64()), ("bits", pa.int64())])
+_SHIFT = np.uint64(64 - FILTER_BITS)
 
 
 def _parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
@@ -54,52 +58,76 @@ def _parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.Recor
             yield batch(_CHUNKS, *zip(*found), list(found.values()))
 
 
-def _mark(lang: str, phrase: bytes) -> int:
-    return crc32(phrase, crc32(lang.encode())) & ((1 << FILTER_BITS) - 1)
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches put together to tables of at most ``COUNTED_BYTES`` or one batch more."""
+    held, size = [], 0
+    for rows in batches:
+        held.append(rows)
+        size += rows.nbytes
+        if size >= COUNTED_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _lang_hashes(langs: pa.Array) -> np.ndarray:
+    coded = langs.dictionary_encode()
+    names = [xxhash.xxh3_64_intdigest(x.encode()) for x in coded.dictionary.to_pylist()]
+    return np.array(names, np.uint64)[coded.indices.to_numpy()]
 
 
 def _count(batches: Iterator[pa.RecordBatch], size: int, frequent) -> Iterator[pa.RecordBatch]:
     """Frequencies of the phrases of ``size`` words whose two parts of one word less may be frequent."""
-    found: dict[str, Counter] = {}
-    known: dict[str, dict[bytes, int]] = {}
+    for rows in _gathered(batches):
+        langs, chunks = rows.column(0).chunk(0), rows.column(1).chunk(0)
+        own, times = rows.column(2).to_numpy(), rows.column(3).to_numpy()
+        words = word_hashes(chunks)
+        row = np.repeat(np.arange(len(own)), np.diff(words.first))
+        place = np.arange(len(row)) - words.first[row]
+        at = np.flatnonzero((place < own[row]) & (place + size <= np.diff(words.first)[row]))
+        lang = _lang_hashes(langs)[row[at]]
+        if frequent is not None:
+            part = runs(words.hashes, size - 1)
+            for shift in (0, 1):
+                mark = mix(part[at + shift] ^ lang) >> _SHIFT
+                likely = (frequent.value[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                at, lang = at[likely], lang[likely]
+        if not len(at):
+            continue
+        keys = runs(words.hashes, size)[at] ^ lang
+        order = np.argsort(keys, kind="stable")
+        new = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        counts = np.add.reduceat(times[row[at[order]]], new)
+        first = np.sort(order[new])  # in the order of the text, and counts likewise
+        counts = counts[np.argsort(order[new])]
+        yield batch(_PHRASES, langs.take(pa.array(row[at[first]])), _texts(chunks, at[first], size), counts)
+
+
+def _texts(chunks: pa.Array, at: np.ndarray, size: int) -> pa.Array:
+    """The text of the ``size`` words from each word number on; a chunk has single spaces between its words."""
+    offsets = np.frombuffer(chunks.buffers()[1], np.int32)[chunks.offset : chunks.offset + len(chunks) + 1]
+    data = np.frombuffer(chunks.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    gaps = np.flatnonzero(data == 32)
+    starts = np.sort(np.concatenate([gaps + 1, offsets[:-1] - offsets[0]]))
+    ends = np.sort(np.concatenate([gaps, offsets[1:] - offsets[0]]))
+    start, length = starts[at], ends[at + size - 1] - starts[at]
+    to = np.concatenate([[0], np.cumsum(length)])
+    picked = data[np.arange(to[-1]) + np.repeat(start - to[:-1], length)]
+    return pa.StringArray.from_buffers(len(at), pa.py_buffer(to.astype(np.int32)), pa.py_buffer(picked))
+
+
+def _mark(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The bit of each phrase of ``lang, phrase``, as the number of its 64-bit word and that word."""
     for rows in batches:
-        for lang, chunk, own, times in zip(*(c.to_pylist() for c in rows.columns)):
-            words = chunk.split(b" ")
-            counts, seen = found.setdefault(lang, Counter()), known.setdefault(lang, {})
-            if size == 1:
-                for w in words[:own]:
-                    counts[w] += times
-                continue
-            last = None
-            for i in range(min(own + 1, len(words) - size + 2)):
-                part = words[i] if size == 2 else b" ".join(words[i : i + size - 1])
-                likely = seen.get(part)
-                if likely is None:
-                    at = _mark(lang, part)
-                    likely = seen[part] = frequent.value[at >> 3] >> (at & 7) & 1
-                if likely and last:
-                    counts[b" ".join(words[i - 1 : i + size - 1])] += times
-                last = likely
-        if sum(map(len, found.values())) >= HELD:
-            yield from _handed(found)
-        if sum(map(len, known.values())) >= HELD:
-            known.clear()
-    yield from _handed(found)
-
-
-def _handed(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-    for lang, counts in found.items():
-        phrases = sorted(counts)  # neighbours look alike, which makes the shuffle smaller
-        if phrases:
-            yield batch(_PHRASES, [lang] * len(phrases), phrases, [counts[p] for p in phrases])
-    found.clear()
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
+        mark = mix(runs(word_hashes(rows.column(1)).hashes, size)[::size] ^ _lang_hashes(rows.column(0))) >> _SHIFT
+        yield batch(_MARKS, (mark >> np.uint64(6)).astype(np.int64), (np.uint64(1) << (mark & np.uint64(63))).view(np.int64))
+
+
+def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
     """The marks of all ``phrases``, put together by Spark in 64-bit words of which there are 2^21 at most."""
-    at = F.crc32(F.concat(F.col("lang").cast("binary"), F.col("phrase"))).bitwiseAND((1 << FILTER_BITS) - 1)
-    marks = phrases.select(at.alias("at")).selectExpr("at div 64 as word", "shiftleft(1L, cast(at % 64 as int)) as bit")
-    table = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    marks = phrases.select("lang", "phrase").mapInArrow(lambda b: _mark(b, size), "word long, bits long")
+    table = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(1 << (FILTER_BITS - 6), "<i8")
     words[table.column("word").to_numpy()] = table.column("bits").to_numpy()
     return words.view(np.uint8)
@@ -115,17 +143,17 @@ def phrase_counts(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
     bound_batches(spark)
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     chunks = docs.select(lang.alias("lang"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        lambda b: _parse(b, longest - 1), "lang string, chunk binary, own int, times long")
+        lambda b: _parse(b, longest - 1), "lang string, chunk string, own int, times long")
     dictionary = stored(chunks.groupBy("lang", "chunk", "own").agg(F.sum("times").alias("times")))
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
     levels: list[DataFrame] = []
     for size in range(1, longest + 1):
-        frequent = spark.sparkContext.broadcast(_bitmap(levels[-1])) if levels else None
-        counted = dictionary.mapInArrow(lambda b, size=size, frequent=frequent: _count(b, size, frequent), "lang string, phrase binary, f long")
+        frequent = spark.sparkContext.broadcast(_bitmap(levels[-1], size - 1)) if levels else None
+        counted = dictionary.mapInArrow(lambda b, size=size, frequent=frequent: _count(b, size, frequent), "lang string, phrase string, f long")
         levels.append(stored(counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)))
     every = None
     for size, level in enumerate(levels, 1):
-        level = level.select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(size).alias("size"), "f")
+        level = level.select("lang", "phrase", F.lit(size).alias("size"), "f")
         every = level if every is None else every.unionByName(level)
     return every, totals
 

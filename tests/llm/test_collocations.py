@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from filmlake.llm import collocations as C
@@ -59,10 +60,10 @@ def test_phrases_match_a_count_by_hand(spark, rows, longest, top):
     assert sorted(tuple(r) for r in got) == _by_hand(rows, longest, 5, 80, top)
 
 
-def test_small_memory_and_empty_tables(spark, rows, monkeypatch):
-    """Handing counts on early, or a filter that is full, changes nothing."""
+def test_full_filter_and_empty_tables(spark, rows, monkeypatch):
+    """A filter that is full changes nothing."""
     some = [(t, lang) for t, lang in rows[:60]]
     docs = spark.createDataFrame([(i, t, lang, "x", "x", "x", "x") for i, (t, lang) in enumerate(some)], SCHEMA)
-    monkeypatch.setattr(C, "_bitmap", lambda phrases: b"\xff" * (1 << (C.FILTER_BITS - 3)))
+    monkeypatch.setattr(C, "_bitmap", lambda phrases, size: np.full(1 << (C.FILTER_BITS - 3), 255, np.uint8))
     assert sorted(tuple(r) for r in C.collocations(docs, least=3).collect()) == _by_hand(some, 4, 3, 80, 2000)
     assert C.collocations(docs.limit(0), least=3).count() == 0
