@@ -57,10 +57,10 @@ def parse_pages(listing_pages: DataFrame) -> DataFrame:
 
 def judge(parsed_pages: DataFrame) -> DataFrame:
     """One row per (list_id, page) from parsed page rows: the counting fetch and its verdict."""
-    chosen = first_fetch(parsed_pages, ["list_id", "page"], ["fetch_id", "status_code", "results"])
+    chosen = first_fetch(parsed_pages, ["list_id", "page"], ["fetch_id", "fetched_at", "status_code", "results"])
     good = (F.col("status_code") == 200) & F.col("results").isNotNull()
     return chosen.select(
-        "list_id", "page", "fetch_id", "status_code",
+        "list_id", "page", "fetch_id", "fetched_at", "status_code",
         good.alias("good"),
         F.when(good, F.col("results")).alias("results"),
     )
@@ -69,8 +69,8 @@ def judge(parsed_pages: DataFrame) -> DataFrame:
 def judged_pages(listing_pages: DataFrame) -> DataFrame:
     """One row per landed (list_id, page) with the counting fetch and its verdict.
 
-    Columns: list_id, page, fetch_id, status_code, good, results (array<variant>,
-    null unless good).
+    Columns: list_id, page, fetch_id, fetched_at, status_code, good, results
+    (array<variant>, null unless good).
     """
     return judge(parse_pages(listing_pages))
 
@@ -128,6 +128,13 @@ def kept_from_parsed(parsed_pages: DataFrame) -> DataFrame:
     return pages.join(kept, ["list_id", "page"], "left_semi").drop("good")
 
 
+def recovered_pages(listing_pages: DataFrame) -> DataFrame:
+    """Good pages behind their list's stop page, which :func:`kept_pages` leaves out."""
+    pages = judged_pages(listing_pages)
+    behind = kept_page_keys(pages, stop_pages(pages)).where("page > stop_page").select("list_id", "page")
+    return pages.where("good").join(behind, ["list_id", "page"], "left_semi").drop("good")
+
+
 def _record_fields(e: str) -> list[str]:
     """SQL expressions for the typed fields of listing record ``e`` (a VARIANT)."""
     return [
@@ -143,13 +150,16 @@ def _record_fields(e: str) -> list[str]:
     ]
 
 
-def slots_from_pages(pages: DataFrame) -> DataFrame:
-    """Explode kept pages into one typed row per record; records without an integer id are left out."""
+def slots_from_pages(pages: DataFrame, *page_columns: str) -> DataFrame:
+    """Explode kept pages into one typed row per record; records without an integer id are left out.
+
+    ``page_columns`` are columns of the page to keep with each record.
+    """
     exploded = pages.select(
-        "list_id", "page", F.posexplode("results").alias("pos0", "record"))
+        "list_id", "page", *page_columns, F.posexplode("results").alias("pos0", "record"))
     typed = exploded.selectExpr(
-        "list_id", "page", "CAST(pos0 + 1 AS INT) AS position", *_record_fields("record"))
-    return typed.where(F.col("id").isNotNull()).select(*LISTING_COLUMNS)
+        "list_id", "page", *page_columns, "CAST(pos0 + 1 AS INT) AS position", *_record_fields("record"))
+    return typed.where(F.col("id").isNotNull()).select(*LISTING_COLUMNS, *page_columns)
 
 
 def listing_slots(listing_pages: DataFrame) -> DataFrame:

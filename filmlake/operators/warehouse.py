@@ -229,6 +229,31 @@ def check_constraints(star: Star) -> DataFrame:
     return out.select("table_name", "rule", F.col("violations").cast("bigint"))
 
 
+def check_additions(star: Star, dates: DataFrame, films: DataFrame) -> DataFrame:
+    """Key violations that new ``dates`` and ``films`` would bring into ``star``, per table and rule.
+
+    New rows are grouped among themselves and looked up in the old keys; old rows are
+    neither grouped nor checked again.
+    """
+    parts = []
+    for table, old, new in (("dim_date", star.dim_date, dates), ("fact_movies", star.fact, films)):
+        key = PRIMARY_KEYS[table]
+        known = new.join(old.select(key), key, "left_semi")
+        repeated = new.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        parts += [
+            (table, "pk_null", new.where(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("n"))),
+            (table, "pk_duplicate", known.select(F.lit(1).cast("bigint").alias("n")).unionByName(repeated.select("n")).agg(F.sum("n").alias("n"))),
+        ]
+    dated = films.where(F.col("date_id").isNotNull())
+    unknown = dated.join(date_keys(star.dim_date.unionByName(dates), "date_id"), "date_id", "left_anti")
+    parts.append(("fact_movies", "fk_date_id", unknown.agg(F.count(F.lit(1)).alias("n"))))
+    out = None
+    for table, rule, count in parts:
+        row = count.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def profile_coverage(fact: DataFrame) -> DataFrame:
     """Films with a director, with budget and revenue both above 0, and with runtime."""
     counts = fact.agg(

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake.operators import crawl, enrich, warehouse
+from filmlake.operators import crawl, enrich, lookups, repair, warehouse
 from filmlake.operators.crawl import SLOT_KEY
 from filmlake.operators.enrich import ENRICHED_COLUMNS
 from filmlake.plans import extracts, reports
@@ -149,47 +149,68 @@ class ConstraintViolation(RuntimeError):
 KEY_RULES = ("pk_null", "pk_duplicate", "fk_date_id")
 
 
+MANIFEST = "number bigint, load string, tables map<string,array<string>>"
+
+
 @dataclass
 class WarehouseStore:
-    """Typed star tables below ``root``, replaced as a whole.
+    """Typed star tables below ``root``, replaced as a whole or added to.
 
-    Each load writes its tables into a new folder and then adds a pointer with the
-    next number to ``current``, which is never rewritten.  Readers take the highest,
-    so they never see a half-written star, and a load that fails at any point leaves
-    the previous one in place.
+    Every load writes its rows into a new folder and then adds a manifest with the next
+    number to ``current``, which is never rewritten.  A manifest names all folders that
+    make up each table.  Readers take the highest, so they see all of a load or nothing,
+    and one that fails at any point leaves the previous star in place.
     """
 
     spark: SparkSession
     root: str
 
-    def _pointer(self) -> str:
-        return _path(self.root, "current")
+    def _manifests(self) -> DataFrame | None:
+        return read_if_present(self.spark, _path(self.root, "current"))
+
+    def _manifest(self):
+        """The last manifest, or None before the first load."""
+        manifests = self._manifests()
+        return None if manifests is None else manifests.orderBy(F.desc("number")).first()
 
     def current_load(self) -> str | None:
-        """The load that the last pointer names, or None before the first load."""
-        pointers = read_if_present(self.spark, self._pointer())
-        return None if pointers is None else pointers.agg(F.max_by("load", "number")).first()[0]
+        """The name of the last load, or None before the first."""
+        last = self._manifest()
+        return last and last.load
 
-    def table(self, name: str, load: str | None = None) -> DataFrame:
-        load = load or self.current_load()
-        if load is None:
+    def table(self, name: str) -> DataFrame:
+        last = self._manifest()
+        if last is None:
             raise FileNotFoundError(f"no warehouse load below {self.root}")
-        return self.spark.read.parquet(_path(self.root, "loads", load, name))
+        return self.spark.read.parquet(*[_path(self.root, "loads", part, name) for part in last.tables[name]])
 
     def star(self) -> warehouse.Star:
         return warehouse.Star(self.table("dim_genre"), self.table("dim_date"), self.table("fact_movies"))
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Append ``rows`` to table ``name`` of the current load, matching columns by name.
+    def _write(self, load: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write each table below the folder of ``load`` and return its row count, observed on the way."""
+        counts = {}
+        for name, frame in tables.items():
+            seen = Observation(f"rows_{name}_{load[:8]}")
+            frame.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(_path(self.root, "loads", load, name))
+            counts[name] = int(seen.get["n"])
+        return counts
+
+    def _switch(self, load: str, tables: dict[str, list[str]]) -> None:
+        last = self._manifest()
+        rows = [((last.number if last else 0) + 1, load, tables)]
+        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(_path(self.root, "current"))
+
+    def add(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Add rows to several tables in one step and return how many; columns are matched by name.
 
-        Returns the number of rows appended (observed during the write).
+        If there are none at all, the star stays as it is.
         """
-        load = self.current_load()
-        columns = self.table(name, load).columns
-        seen = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-        rows.select(*columns).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
-            _path(self.root, "loads", load, name))
-        return int(seen.get["n"])
+        last, load = self._manifest(), uuid.uuid4().hex
+        counts = self._write(load, {name: rows.select(*self.table(name).columns) for name, rows in tables.items()})
+        if any(counts.values()):
+            self._switch(load, {name: parts + [load] * bool(counts.get(name)) for name, parts in last.tables.items()})
+        return counts
 
     def publish(self, star: warehouse.Star) -> DataFrame:
         """Check constraints, write the three tables and switch to them.
@@ -198,23 +219,18 @@ class WarehouseStore:
         written; length violations are only reported.  Returns the row count
         of each written table.
         """
-        checks = warehouse.check_constraints(star).where(
-            F.col("rule").isin(*KEY_RULES) & (F.col("violations") > 0)).collect()
-        if checks:
-            detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in checks)
-            raise ConstraintViolation(f"star not replaced: {detail}")
+        refuse_violations(warehouse.check_constraints(star).where(F.col("rule").isin(*KEY_RULES)), "star not replaced")
         load = uuid.uuid4().hex
-        counts = []
-        for name, frame in star.tables().items():
-            seen = Observation(f"rows_{name}_{load[:8]}")
-            frame.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-                _path(self.root, "loads", load, name))
-            counts.append((name, int(seen.get["n"])))
-        pointers = read_if_present(self.spark, self._pointer())
-        number = 0 if pointers is None else (pointers.agg(F.max("number")).first()[0] or 0)
-        self.spark.createDataFrame([(number + 1, load)], "number bigint, load string").coalesce(1).write.mode(
-            "append").parquet(self._pointer())
-        return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+        counts = self._write(load, star.tables())
+        self._switch(load, {name: [load] for name in counts})
+        return self.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def refuse_violations(checks: DataFrame, refusal: str) -> None:
+    """Raise :class:`ConstraintViolation` if any of the checks counted something."""
+    broken = checks.where("violations > 0").collect()
+    if broken:
+        raise ConstraintViolation(f"{refusal}: " + ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken))
 
 
 def build_warehouse(landing: Landing, store: WarehouseStore) -> DataFrame:
@@ -331,49 +347,67 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-# Incremental merge.
+# Additions to an existing star.
 
-def merge_new_listings(store: WarehouseStore, landing: Landing, after_list: int) -> DataFrame:
-    """Upsert films of lists above ``after_list`` into the current star by appending.
-
-    Film ids absent from fact_movies are inserted from their first slot among
-    the new lists; existing rows stay.  New valid dates are appended to dim_date
-    with ids continuing after the current maximum, in order of first slot.  Only
-    the new rows are written (appended to the current tables by column name), so
-    the cost follows the new lists, not the catalogue.  The new rows are checked
-    against the star's keys first; a clash aborts before anything is written.
-    Merging the same lists again finds nothing absent and appends nothing.
-    Returns the merged fact.
+def add_listed_films(store: WarehouseStore, slots: DataFrame, landing: Landing) -> DataFrame:
+    """Add the films of ``slots`` that the star lacks, and the release dates it lacks, in one step.
+
+    A film is built from its first slot among ``slots`` with that slot's lookups.  New
+    dates take the ids after the current maximum, in order of first slot.  Existing rows
+    stay, so the cost follows the additions, and adding the same slots again changes
+    nothing.  Only the additions are checked.  Returns the added fact rows.
     """
     old = store.star()
-    new_landing = landing.with_tables(**{
-        name: landing.table(name).where(F.col("list_id") > after_list)
-        for name in ("listing_pages", "detail_fetches", "credit_fetches")
-    })
-    records = enrich.enriched_records(new_landing)
-    fresh_dates = warehouse.build_dim_date(records).join(
-        old.dim_date.select("full_date"), "full_date", "left_anti")
+    fresh_dates = warehouse.build_dim_date(slots).join(old.dim_date.select("full_date"), "full_date", "left_anti")
     top = old.dim_date.agg(F.max("date_id")).first()[0] or 0
-    # New dates keep their first-slot order; ids continue after the current maximum.
     # The window covers only new dates, at most one row per calendar day.
-    appended_dates = reliable_checkpoint(fresh_dates.withColumn(
+    dates = reliable_checkpoint(fresh_dates.withColumn(
         "date_id", (F.row_number().over(Window.orderBy("date_id")) + F.lit(top)).cast("int")
     ).select(*warehouse.DIM_DATE_COLUMNS))
-    dim_date = old.dim_date.unionByName(appended_dates)
-    new_rows = warehouse.fact_rows(warehouse.first_listing(records)).join(
-        old.fact.select("movie_id"), "movie_id", "left_anti")
-    inserted = reliable_checkpoint(warehouse.attach_date_id(new_rows, dim_date))
-    merged = warehouse.Star(old.dim_genre, dim_date, old.fact.unionByName(inserted))
-    broken = warehouse.check_constraints(merged).where(
-        F.col("rule").isin(*KEY_RULES) & (F.col("violations") > 0)).collect()
-    if broken:
-        detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in broken)
-        raise ConstraintViolation(f"merge not applied: {detail}")
-    store.append("dim_date", appended_dates)
-    store.append("fact_movies", inserted)
+    absent = warehouse.first_listing(slots).join(old.fact.select(F.col("movie_id").alias("id")), "id", "left_anti")
+    enriched = enrich.enrich(absent, lookups.parse_detail_fetches(landing.detail_fetches),
+                             lookups.parse_credit_fetches(landing.credit_fetches))
+    films = reliable_checkpoint(warehouse.attach_date_id(warehouse.fact_rows(enriched), old.dim_date.unionByName(dates)))
+    refuse_violations(warehouse.check_additions(old, dates, films), "nothing added")
+    store.add({"dim_date": dates, "fact_movies": films})
+    return films
+
+
+def merge_new_listings(store: WarehouseStore, landing: Landing, after_list: int) -> DataFrame:
+    """Add the films of lists above ``after_list`` to the current star and return the merged fact.
+
+    Film ids absent from fact_movies are inserted from their first slot among the new
+    lists; existing rows stay.
+    """
+    newer = landing.with_tables(**{
+        name: landing.table(name).where(F.col("list_id") > after_list)
+        for name in ("listing_pages", "detail_fetches", "credit_fetches")
+    })
+    add_listed_films(store, crawl.listing_slots(newer.listing_pages), newer)
     return store.star().fact
 
 
+def recover_quarantined_pages(store: WarehouseStore, landing: Landing) -> DataFrame:
+    """Add the films that only good pages behind a list's failed page show; returns the added fact rows.
+
+    The failed page itself and other bad pages stay out.
+    """
+    return add_listed_films(store, crawl.slots_from_pages(crawl.recovered_pages(landing.listing_pages)), landing)
+
+
+def repair_missing_lookups(landing: Landing, out: str) -> DataFrame:
+    """Fill films whose own lookups failed from a good lookup of the same film in another slot.
+
+    Writes the whole repaired fact to ``out/fact_movies`` and returns the films that
+    changed, from ``out/repairs``.  See :func:`filmlake.operators.repair.repaired_films`.
+    """
+    dim_date = warehouse.build_dim_date(crawl.listing_slots(landing.listing_pages))
+    films = reliable_checkpoint(repair.repaired_films(landing))
+    files.write_parquet(warehouse.attach_date_id(warehouse.fact_rows(films), dim_date), _path(out, "fact_movies"))
+    files.write_parquet(repair.repairs(films), _path(out, "repairs"))
+    return landing.spark.read.parquet(_path(out, "repairs"))
+
+
 def lower_median_list(listing_runs: DataFrame) -> int:
     """The lower median of the crawl lists' ids (one number, from an exact percentile)."""
     value = listing_runs.agg(

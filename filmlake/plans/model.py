@@ -248,6 +248,35 @@ def feature_ablation(fact: DataFrame, **fit_args) -> DataFrame:
     return out
 
 
+def backtest_unreleased_ratings(fact: DataFrame, first_tested_year: int = 2024, **fit_args) -> DataFrame:
+    """How well films are rated before anyone has voted: mae and bias per variant and release year.
+
+    Films released before ``first_tested_year`` train the forest; later ones with votes
+    are scored.  ``unreleased`` sees no votes on them (a vote_count of 0),
+    ``without_vote_count`` is fitted without that feature, and ``training_mean`` gives
+    each the mean rating of the training films.  Bias is the mean of prediction minus
+    rating.  There are no rows if there is nothing to train on or nothing to test.
+    """
+    older = F.col("release_year") < first_tested_year
+    rows = reliable_checkpoint(training_set(fact).where(
+        F.col("release_year").isNotNull() & (older | (F.col("vote_count") > 0))).withColumn("is_test", ~older))
+    mean = rows.where(older).agg(F.avg(LABEL)).first()[0]
+    tested = rows.where("is_test")
+    predicted = tested.where(F.lit(False)).withColumn("prediction", F.lit(0.0)).withColumn("variant", F.lit(""))
+    if mean is not None and not tested.isEmpty():
+        full = RatingModel.fit(fact, rows=rows, **fit_args)
+        blind = RatingModel.fit(fact, rows=rows, numeric=[c for c in NUMERIC if c != "vote_count"], **fit_args)
+        for variant, scored in (
+            ("unreleased", full.predict(tested.withColumn("vote_count", F.lit(0)))),
+            ("without_vote_count", blind.predict(tested)),
+            ("training_mean", tested.withColumn("prediction", F.lit(mean))),
+        ):
+            predicted = predicted.unionByName(scored.select(*tested.columns, "prediction", F.lit(variant).alias("variant")))
+    error = F.col("prediction") - F.col(LABEL)
+    return predicted.groupBy("variant", "release_year").agg(
+        F.count(F.lit(1)).alias("films"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"))
+
+
 def train_rating_model(fact: DataFrame, candidates: DataFrame, out: str) -> DataFrame:
     """Whole model job: fit once, save the model, write every side output, return the metrics row."""
     spark = fact.sparkSession

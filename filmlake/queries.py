@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.operators import crawl, enrich, lookups, quality, warehouse
+from filmlake.operators import crawl, credits, enrich, history, lookups, payloads, quality, warehouse
 from filmlake.plans import dashboard, extracts, insights, jobs, model, reports
 from filmlake.session import scratch_path
 from filmlake.sources import jdbc
@@ -59,6 +59,19 @@ def film_listing_history(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.film_listing_history(listing_slots(spark, folder))
 
 
+def film_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.film_version_history(_landing(spark, folder).listing_pages)
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landing(spark, folder)
+    return payloads.payload_field_profile(landing.listing_pages, landing.detail_fetches, landing.credit_fetches)
+
+
+def film_credits(spark: SparkSession, folder: str) -> DataFrame:
+    return credits.film_credits(listing_slots(spark, folder), _landing(spark, folder).credit_fetches)
+
+
 # Star schema.
 
 def build_dim_genre(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,6 +346,22 @@ def merge_new_listings(spark: SparkSession, folder: str, after_list: int | None
     return jobs.merge_new_listings(store, landing, after_list)
 
 
+def recover_quarantined_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star, then add the films that only pages behind a failed one show; returns those."""
+    landing = _landing(spark, folder)
+    store = jobs.WarehouseStore(spark, _output_folder(spark, "recovery"))
+    jobs.build_warehouse(landing, store)
+    return jobs.recover_quarantined_pages(store, landing)
+
+
+def repair_missing_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.repair_missing_lookups(_landing(spark, folder), _output_folder(spark, "repair"))
+
+
+def backtest_unreleased_ratings(spark: SparkSession, folder: str, first_tested_year: int = 2024) -> DataFrame:
+    return model.backtest_unreleased_ratings(_star(spark, folder).fact, first_tested_year)
+
+
 def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     return model.train_rating_model(_star(spark, folder).fact, landing.candidate_films,
