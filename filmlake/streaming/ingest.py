@@ -1,59 +1,57 @@
 """Keep fact_movies and dim_date current while pages and lookups keep landing.
 
-Input is one stream of landed rows of all three fetch tables, tagged by
-``kind`` ('listing_pages', 'detail_fetches', 'credit_fetches'), read in landing
-order.  Each micro-batch is handled by ``foreachBatch`` in three idempotent
-steps, so a batch replayed after a stop changes nothing:
-
-1. Bronze: the batch's rows are parsed once (page results as VARIANT, lookups
-   as typed fields) and written to a folder named by the batch id (overwritten
-   on replay).  Later batches never parse JSON again, however often a large
-   list is touched.  Repeated landings of a fetch are kept here and collapse
-   later, where each page or slot takes its earliest fetch.
-2. Silver: enriched slots are recomputed from bronze only for the lists the
-   batch touched and replace those lists' partitions.  A page counts only when
-   every lower page of its list is known and good, so late pages are waited for
-   in bronze, never dropped; a slot's lookups may land before or after its page.
-   Each touched list also writes a marker row, so a list that lost all its slots
-   is rewritten too.
-3. Gold: dim_date and fact_movies are rebuilt from silver and published as a
-   whole through the warehouse store, with its constraint check.
-
-Progress lives in the stream's checkpoint folder; after all rows are read the
-fact equals a batch build over the whole tables.
+Input is one stream of landed rows of all three fetch tables, tagged by ``kind``, in any
+order.  What has landed is kept in buckets of lists, parsed once: the fetch that counts
+for each page and slot.  What the lists say about films is kept in cells, one for each
+bucket of lists and of films.  A micro-batch
+
+1. adds its rows to the buckets of their lists and lists those buckets' slots anew.  A page
+   counts only when every lower page of its list is known and good, so late pages are
+   waited for; a slot's lookups may land before or after its page;
+2. writes each film's first slot in those lists to their cells;
+3. decides anew on the films of those film buckets in which a cell changed.
+
+It never reads a bucket that it doesn't touch.  Progress lies in the stream's checkpoint
+and in the manifests of the tables, so a batch that is repeated after a stop counts once.
+After all rows are read the fact equals a batch build over the whole tables.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from filmlake.functions import columns as C
 from filmlake.operators import crawl, enrich, lookups, warehouse
-from filmlake.operators.enrich import ENRICHED_COLUMNS
-from filmlake.plans.jobs import WarehouseStore
+from filmlake.operators.crawl import SLOT_KEY
+from filmlake.streaming.state import BucketStore
 
 FEED_SCHEMA = ("kind string, fetch_id bigint, list_id bigint, page int, position int, movie_id bigint, "
                "status_code int, fetched_at timestamp, landed_at timestamp, body string")
-KINDS = ("listing_pages", "detail_fetches", "credit_fetches")
-PAGE_COLUMNS = ["fetch_id", "list_id", "page", "status_code", "fetched_at", "landed_at", "body"]
-LOOKUP_COLUMNS = ["fetch_id", "list_id", "page", "position", "movie_id", "status_code",
-                  "fetched_at", "landed_at", "body"]
-# How each kind of landed row is parsed on arrival.
-PARSERS = {
-    "listing_pages": crawl.parse_pages,
-    "detail_fetches": lookups.parse_detail_rows,
-    "credit_fetches": lookups.parse_credit_rows,
+# How each kind of landed row is parsed on arrival, and what is kept of the fetch that counts.
+KINDS = {
+    "listing_pages": (crawl.parse_pages, ["list_id", "page"],
+                      "list_id bigint, page int, fetch_id bigint, fetched_at timestamp, status_code int, results array<variant>"),
+    "detail_fetches": (lookups.parse_detail_rows, SLOT_KEY,
+                       "list_id bigint, page int, position int, movie_id bigint, fetch_id bigint, fetched_at timestamp, ok boolean, "
+                       "runtime int, budget bigint, revenue bigint, status string, tagline string"),
+    "credit_fetches": (lookups.parse_credit_rows, SLOT_KEY,
+                       "list_id bigint, page int, position int, movie_id bigint, fetch_id bigint, fetched_at timestamp, ok boolean, "
+                       "director string, crew_count int"),
 }
+RECORD = ("list_id bigint, page int, position int, id bigint, title string, original_language string, overview string, "
+          "popularity double, vote_average double, vote_count int, release_date string, genre_ids array<int>, "
+          "runtime int, budget bigint, revenue bigint, status string, tagline string, director string")
+DATED = "list_id bigint, page int, position int, release_date string"
 
 
 def tag_feed(pages: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
     """One feed of all three fetch tables (streaming or not), tagged by kind."""
-    parts = [pages.withColumn("kind", F.lit("listing_pages")),
-             details.withColumn("kind", F.lit("detail_fetches")),
-             credits.withColumn("kind", F.lit("credit_fetches"))]
-    feed = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
-        parts[2], allowMissingColumns=True)
+    parts = [rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(KINDS, (pages, details, credits))]
+    feed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return feed.select(*[F.col(c.split()[0]) for c in FEED_SCHEMA.split(", ")])
 
 
@@ -66,77 +64,96 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataF
 
 
 class ListingIngest:
-    """The foreachBatch handler and the tables it maintains below ``out``."""
+    """The foreachBatch handler and the tables it maintains below ``out``.
+
+    ``buckets`` is the number of buckets of lists and of films.  It is fixed for the life
+    of ``out``; a bucket should fit the memory of a few tasks.
+    """
 
-    def __init__(self, spark: SparkSession, genre_list: DataFrame, out: str):
+    def __init__(self, spark: SparkSession, out: str, buckets: int = 8):
         self.spark = spark
-        self.genre_list = genre_list
         self.out = out.rstrip("/")
-        self.store = WarehouseStore(spark, f"{self.out}/warehouse")
-
-    def bronze(self, kind: str) -> DataFrame:
-        """Parsed rows of ``kind`` landed so far (every batch writes each kind, maybe empty)."""
-        return self.spark.read.parquet(f"{self.out}/bronze/{kind}").drop("batch")
+        self.buckets = buckets
+        self.store = BucketStore(spark, f"{self.out}/state")
 
-    def silver(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/silver").where(F.col("position").isNotNull())
+    def _bucket(self, column: str):
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for kind in KINDS:
-            cols = PAGE_COLUMNS if kind == "listing_pages" else LOOKUP_COLUMNS
-            rows = batch.where(F.col("kind") == kind).select(*cols)
-            PARSERS[kind](rows).write.mode("overwrite").parquet(
-                f"{self.out}/bronze/{kind}/batch={batch_id}")
-        touched = batch.select("list_id").distinct()
-        self._refresh_silver(touched)
-        self._publish()
-        batch.unpersist()
-
-    def _refresh_silver(self, touched: DataFrame) -> None:
-        def only(kind: str) -> DataFrame:
-            return self.bronze(kind).join(touched, "list_id", "left_semi")
-
-        records = enrich.enriched_from_parsed(
-            only("listing_pages"), only("detail_fetches"), only("credit_fetches"))
-        markers = touched.select("list_id")
-        rows = records.unionByName(markers, allowMissingColumns=True).select(*ENRICHED_COLUMNS)
-        (rows.repartition("list_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("list_id").parquet(f"{self.out}/silver"))
-
-    def _publish(self) -> None:
-        records = self.silver().select(*ENRICHED_COLUMNS)
-        dim_date = warehouse.build_dim_date(records)
-        star = warehouse.Star(warehouse.build_dim_genre(self.genre_list), dim_date,
-                              warehouse.build_fact_movies(records, dim_date)).persisted()
-        # Persisted, not checkpointed: every batch starts again from the silver
-        # table, so the lineage stays short and no checkpoint files pile up.
-        try:
-            self.store.publish(star)
-        finally:
-            star.unpersist()
+        if batch_id <= self.store.batch:
+            return  # it counted before the stream stopped
+        touched = {r.b for r in batch.select(self._bucket("list_id").alias("b")).distinct().collect()}  # a few numbers
+        if touched:
+            for kind in KINDS:
+                self.store.replace(kind, self.counting(kind, batch.where(F.col("kind") == kind), touched), touched)
+            films = self._list_films(touched)
+            self._decide(films)
+        self.store.commit(batch_id)
+
+    def counting(self, kind: str, landed: DataFrame, lists: set[int]) -> DataFrame:
+        """The fetch that counts for each page or slot of the lists in ``lists``, with newly landed rows."""
+        parse, key, schema = KINDS[kind]
+        rows = self.store.read(kind, schema, lists).unionByName(parse(landed))
+        columns = [c for c in rows.columns if c not in key]
+        return crawl.first_fetch(rows, key, columns).select(*rows.columns, self._bucket("list_id").alias("bucket"))
+
+    def _list_films(self, lists: set[int]) -> set[int]:
+        """List the slots of these buckets anew; returns the film buckets in which that changed something."""
+        records = enrich.enriched_from_parsed(*(self.store.read(kind, schema, lists) for kind, (_, _, schema) in KINDS.items()))
+        by_list = records.withColumn("lists", self._bucket("list_id"))
+        date = C.parse_release_date(F.col("release_date"))
+        dates = by_list.where(date.isNotNull()).groupBy(F.col("lists").alias("bucket"), date.alias("date")).agg(
+            F.min_by(F.struct(*[c.split()[0] for c in DATED.split(", ")]), F.struct(*SLOT_KEY)).alias("first"))
+        self.store.replace("dates", dates.select("first.*", "bucket"), lists)
+
+        cells = {b * self.buckets + f for b in lists for f in range(self.buckets)}
+        before = self._checksums(cells)
+        firsts = by_list.groupBy("id", "lists").agg(F.min(F.struct(*SLOT_KEY)).alias("slot")).select("slot.*")
+        cell = F.col("lists") * self.buckets + self._bucket("id")
+        self.store.replace("listed", by_list.join(firsts, SLOT_KEY, "left_semi").withColumn("bucket", cell).drop("lists"), cells)
+        after = self._checksums(cells)
+        return {c % self.buckets for c in cells if before.get(c) != after.get(c)}
+
+    def _checksums(self, cells: set[int]) -> dict[int, tuple]:
+        """The number of rows and a sum of row hashes for each cell: at most one row for each."""
+        rows = self.store.read("listed", RECORD, cells)
+        cell = self._bucket("list_id") * self.buckets + self._bucket("id")
+        sums = rows.groupBy(cell.alias("cell")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("sum"))
+        return {r.cell: (r.n, r["sum"]) for r in sums.collect()}
+
+    def _decide(self, films: set[int]) -> None:
+        """Choose the first listing of each film in the film buckets ``films`` from their cells."""
+        if films:
+            cells = {b * self.buckets + f for b in range(self.buckets) for f in films}
+            listed = warehouse.first_listing(self.store.read("listed", RECORD, cells))
+            self.store.replace("films", listed.withColumn("bucket", self._bucket("id")), films)
+
+    def dim_date(self) -> DataFrame:
+        """The date dimension over all lists, from one row for each date and bucket of lists."""
+        return warehouse.build_dim_date(self.store.read("dates", DATED))
 
     def fact(self) -> DataFrame:
-        return self.store.table("fact_movies")
+        """fact_movies as of the last batch.
 
+        An early slot that lands late renumbers the dates, so their ids are looked up here.
+        """
+        return warehouse.attach_date_id(warehouse.fact_rows(self.store.read("films", RECORD)), self.dim_date())
 
-def start_listing_ingest(feed: DataFrame, genre_list: DataFrame, out: str,
-                         available_now: bool = True) -> tuple[StreamingQuery, ListingIngest]:
+
+def start_listing_ingest(feed: DataFrame, out: str, available_now: bool = True, buckets: int = 8) -> tuple[StreamingQuery, ListingIngest]:
     """Start the maintenance stream over ``feed``; progress is kept in ``out/checkpoint``."""
-    spark = feed.sparkSession
-    handler = ListingIngest(spark, genre_list, out)
+    handler = ListingIngest(feed.sparkSession, out, buckets)
     writer = feed.writeStream.foreachBatch(handler.handle).option(
         "checkpointLocation", f"{handler.out}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), handler
 
 
-def run_listing_ingest(feed: DataFrame, genre_list: DataFrame, out: str) -> DataFrame:
+def run_listing_ingest(feed: DataFrame, out: str, buckets: int = 8) -> DataFrame:
     """Process everything landed so far (resuming from saved progress) and return the fact."""
-    query, handler = start_listing_ingest(feed, genre_list, out, available_now=True)
+    query, handler = start_listing_ingest(feed, out, available_now=True, buckets=buckets)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return handler.fact()
-
