@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm import (
-    collocations, decontamination, embedding_dedup, license_scan, line_dedup, minhash_dedup, packing, quality, substring_dedup, toxicity, url_filter,
+    collocations, decontamination, embedding_dedup, lexical_search, license_scan, line_dedup, minhash_dedup, packing, quality, substring_dedup, toxicity, url_filter,
 )
 from filmlake.llm.frames import joined
 
@@ -107,3 +107,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases per language whose words belong together most: lang, rank, phrase, a, l, r, n, score."""
     return collocations.collocations(_table(spark, folder, "documents"), longest=4, least=30, inside=80, top=2000)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the terms of each benchmark item: item_id, rank, doc_id, score."""
+    return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
