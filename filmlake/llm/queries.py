@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm import (
-    collocations, decontamination, embedding_dedup, lexical_search, license_scan, line_dedup, minhash_dedup, packing, quality, substring_dedup, toxicity, url_filter,
+    collocations, decontamination, embedding_dedup, lexical_search, license_scan, line_dedup, minhash_dedup, packing, quality, substring_dedup, suffix_dedup,
+    toxicity, url_filter,
 )
 from filmlake.llm.frames import joined
 
@@ -112,3 +113,12 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that best match the terms of each benchmark item: item_id, rank, doc_id, score."""
     return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
+
+
+def byte_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that start earlier in the corpus.
+
+    Returns doc_id, n_bytes, n_removed, n_spans and the SHA-256 of the bytes left.
+    """
+    left = suffix_dedup.remove_repeated(_table(spark, folder, "documents"), width=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
