@@ -8,11 +8,13 @@ sorting.  The steps are:
 1. Text that occurs once is left out.  The inner string with the smallest hash in each
    window is its anchor; equal windows have equal anchors, so a window whose anchor occurs
    only once cannot repeat.
-2. The remaining cover suffixes are ranked by the hash of their inner string, dealt into
-   buckets by it and sorted, one bucket at a time.  Equal ranks settle the long middle of a
-   tie at once; the few bytes before and after it tell which windows around it are equal.
-
-A task holds a batch of sorted suffixes and the windows seen under the current rank.
+2. The remaining cover suffixes are ranked by the hash of their inner string.  Those that
+   agree in the bytes around it too are copies of the earliest, and one whose rank no other
+   has is done with.
+3. What is left are the suffixes near the ends of copied text.  They are dealt into buckets
+   by rank and sorted, one bucket at a time.  Equal ranks settle the long middle of a tie at
+   once; the few bytes before and after it tell which windows around it are equal.  A task
+   holds a batch of sorted suffixes and the windows seen under the current rank.
 """
 
 from __future__ import annotations
@@ -36,9 +38,10 @@ BATCH_BYTES = 16 << 20
 _SIDE = PERIOD - 1
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
 _ANCHORS = pa.schema([("h", pa.int64()), ("again", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("span", pa.int64())])
-_SUFFIXES = pa.schema([
-    ("rank", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("at", pa.int32()), ("upto", pa.int32()), ("around", pa.binary()),
+_RANKS = pa.schema([
+    ("rank", pa.int64()), ("around", pa.int64()), ("settled", pa.bool_()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("at", pa.int32()), ("after", pa.int32()),
 ])
+_SUFFIXES = pa.schema([("rank", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("at", pa.int32()), ("around", pa.binary())])
 _SPANS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("span", pa.int64())])
 _U = np.uint64
 _BLOCK, _WIDEST = 1 << 15, 1 << 12
@@ -125,7 +128,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         head = np.flatnonzero(~joined)
         last = np.append(head[1:], len(h)) - 1
         h = np.where(known, mix(np.arange(len(h)).astype(_U) ^ h), h)
-        yield batch(_ANCHORS, h[head].view(np.int64), again[head], ids[row[head]], keys[row[head]], _packed(begin[head], end[last]))
+        yield batch(_ANCHORS, h[head].view(np.int64), again[head], ids[row[head]], keys[row[head]], _packed(begin[head], end[last] + 1))
 
 
 def _context(data: np.ndarray, first: np.ndarray, row: np.ndarray, s: np.ndarray, middle: int) -> np.ndarray:
@@ -138,11 +141,10 @@ def _context(data: np.ndarray, first: np.ndarray, row: np.ndarray, s: np.ndarray
     return np.concatenate([before[:, None], after[:, None], left, right], axis=1).astype(np.uint8)
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The cover suffixes near windows that may repeat.
+def _ranks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The cover suffixes near windows that may repeat: their rank and a hash of the bytes around.
 
-    Those that are equal within a batch, bytes around them included, are represented by the
-    earliest.  The others' windows are settled: they come out as spans to remove.
+    Of those that agree in both within a batch, all but the earliest are settled.
     """
     middle = width - _SIDE
     for rows in batches:
@@ -154,32 +156,41 @@ def _suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             low, high = _unpacked(spans.flatten().to_numpy())
             edges = np.zeros(len(data) + 1, np.int32)
             np.add.at(edges, first[owner] + low, 1)
-            np.add.at(edges, np.minimum(first[owner] + high + PERIOD, first[owner + 1]), -1)
+            np.add.at(edges, np.minimum(first[owner] + high + _SIDE, first[owner + 1]), -1)
             s = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
             row = np.searchsorted(first, s, "right") - 1
             fit = _ON_COVER[(s - first[row]) % PERIOD] & (s + middle <= first[row + 1])
             s, row = s[fit], row[fit]
             if len(s):
-                found.append((byte_runs(data, middle)[s], row + start, s - first[row], _context(data, first, row, s, middle)))
+                around = _context(data, first, row, s, middle)
+                hashes = byte_runs(around.ravel(), around.shape[1])[:: around.shape[1]]
+                found.append((byte_runs(data, middle)[s], hashes, row + start, s - first[row], around[:, 1]))
         if not found:
             continue
-        rank, row, at, around = (np.concatenate(x) for x in zip(*found))
-        full = mix(rank ^ mix(byte_runs(around.ravel(), around.shape[1])[:: around.shape[1]]))
-        order = np.lexsort((at, keys[row], ids[row], full))
-        head = np.append(True, full[order][1:] != full[order][:-1])
+        rank, around, row, at, after = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((at, keys[row], ids[row], around, rank))
+        head = np.append(True, (rank[order][1:] != rank[order][:-1]) | (around[order][1:] != around[order][:-1]))
         lead = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
         settled = np.empty(len(order), bool)
         settled[order] = (ids[row[order]] != ids[row[lead]]) | (keys[row[order]] != keys[row[lead]]) | (at[order] != at[lead])
-        before, after = around[:, 0].astype(np.int32), around[:, 1].astype(np.int32)
-        keep = ~settled
-        fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(around.shape[1]), int(keep.sum()), [None, pa.py_buffer(np.ascontiguousarray(around[keep]))])
-        yield batch(_SUFFIXES, rank[keep].view(np.int64), ids[row[keep]], keys[row[keep]], at[keep].astype(np.int32),
-                    pa.nulls(int(keep.sum()), pa.int32()), fixed.cast(pa.binary()))
-        settled &= before + after >= _SIDE
-        if settled.any():
-            spread = mix(np.flatnonzero(settled).astype(_U) ^ rank[settled]).view(np.int64)
-            yield batch(_SUFFIXES, spread, ids[row[settled]], keys[row[settled]], (at - before)[settled].astype(np.int32),
-                        (at + middle + after)[settled].astype(np.int32), pa.nulls(int(settled.sum()), pa.binary()))
+        rank = np.where(settled, mix(np.arange(len(rank)).astype(_U) ^ rank), rank)  # these need no company
+        yield batch(_RANKS, rank.view(np.int64), around.view(np.int64), settled, ids[row], keys[row], at.astype(np.int32), after.astype(np.int32))
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The suffixes at given places, with their rank and the bytes around."""
+    middle = width - _SIDE
+    for rows in batches:
+        for start, texts in slices(rows.column(2)):
+            data, first = _bytes(texts)
+            places = rows.column(3).slice(start, len(texts))
+            row = np.repeat(np.arange(len(texts)), pc.list_value_length(places).to_numpy())
+            at = places.flatten().to_numpy()
+            around = _context(data, first, row, first[row] + at, middle)
+            fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(around.shape[1]), len(at), [None, pa.py_buffer(around)])
+            owner = pa.array(row + start)
+            yield batch(_SUFFIXES, byte_runs(data, middle)[first[row] + at].view(np.int64), rows.column(0).take(owner), rows.column(1).take(owner),
+                        at, fixed.cast(pa.binary()))
 
 
 def _ties(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -190,10 +201,6 @@ def _ties(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
     """
     last, seen = None, np.empty(0, _U)
     for rows in batches:
-        done = rows.filter(pc.is_valid(rows.column(4)))
-        if done.num_rows:
-            yield batch(_SPANS, done.column(1), done.column(2), _packed(done.column(3).to_numpy(), done.column(4).to_numpy()))
-        rows = rows.filter(pc.is_null(rows.column(4)))
         if not rows.num_rows:
             continue
         rank, ids, keys, at = (rows.column(i).to_numpy() for i in range(4))
@@ -203,7 +210,7 @@ def _ties(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         # The last rank may go on in the next batch, so its windows are remembered.
         tied |= rank == rank[-1]
         pick = np.flatnonzero(tied)
-        around = np.frombuffer(b"".join(rows.column(5).take(pa.array(pick)).to_pylist()), np.uint8).reshape(len(pick), 2 + 2 * _SIDE)
+        around = np.frombuffer(b"".join(rows.column(4).take(pa.array(pick)).to_pylist()), np.uint8).reshape(len(pick), 2 + 2 * _SIDE)
         before, after = around[:, 0].astype(np.int64), around[:, 1].astype(np.int64)
         rights = [mix(rank[pick].view(_U))]
         for b in range(_SIDE):
@@ -271,14 +278,30 @@ def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     anchors = texts.mapInArrow(lambda b: _anchors(b, width), "h long, again boolean, doc_id long, text_key long, span long")
     same = Window.partitionBy("h")
     likely = anchors.withColumn("n", F.count("*").over(same)).where("again or n > 1")
-    grouped = likely.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans"))
-    near = stored(grouped)
-    suffixes = texts.join(near, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans").mapInArrow(
-        lambda b: _suffixes(b, width), "rank long, doc_id long, text_key long, at int, upto int, around binary")
+    near = stored(_gathered(likely))
+
+    ranks = texts.join(near, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans").mapInArrow(
+        lambda b: _ranks(b, width), "rank long, around long, settled boolean, doc_id long, text_key long, at int, after int")
+    by_rank, alike = Window.partitionBy("rank"), Window.partitionBy("rank", "around").orderBy("doc_id", "text_key", "at")
+    # Rows of the same place, from a text that is in the table twice, share the first rank.
+    judged = ranks.withColumn("copy", F.col("settled") | (F.rank().over(alike) > 1)).withColumn(
+        "tied", F.min("around").over(by_rank) != F.max("around").over(by_rank)).where("copy or tied")
+    whole = f"copy and least(at, {_SIDE}) + after >= {_SIDE}"
+    span = f"shiftleft(cast(at - least(at, {_SIDE}) as bigint), 32) + at + {width - _SIDE} + after"
+    found = stored(judged.groupBy("doc_id", "text_key").agg(
+        F.expr(f"collect_list(case when {whole} then {span} end)").alias("spans"), F.expr("collect_set(case when not copy then at end)").alias("places")))
+    suffixes = texts.join(found.where("size(places) > 0").drop("spans"), ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places").mapInArrow(
+        lambda b: _suffixes(b, width), "rank long, doc_id long, text_key long, at int, around binary")
     buckets = suffixes.repartition("rank").sortWithinPartitions("rank", "doc_id", "text_key", "at")
-    spans = buckets.mapInArrow(lambda b: _ties(b, width), "doc_id long, text_key long, span long").unionByName(copies)
-    return stored(spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")).mapInArrow(
-        _merge, "doc_id long, text_key long, spans array<long>"))
+    ties = buckets.mapInArrow(lambda b: _ties(b, width), "doc_id long, text_key long, span long")
+    settled = found.select("doc_id", "text_key", F.explode("spans").alias("span"))
+    return stored(_gathered(ties.unionByName(settled).unionByName(copies)))
+
+
+def _gathered(spans: DataFrame) -> DataFrame:
+    """The spans of each text in one row, joined where they meet."""
+    return spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")).mapInArrow(
+        _merge, "doc_id long, text_key long, spans array<long>")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
