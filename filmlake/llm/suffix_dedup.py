@@ -32,8 +32,8 @@ from filmlake.llm.words import mix, slices
 
 #: Every difference modulo 31 is the difference of two of these.
 COVER, PERIOD = (1, 5, 11, 24, 25, 27), 31
-#: Larger batches settle more repeats before the shuffle.
-BATCH_BYTES = 16 << 20
+#: Larger batches settle more repeats before the shuffle.  Slices bound what is held for each suffix meanwhile.
+BATCH_BYTES, SLICE_BYTES = 8 << 20, 1 << 19
 
 _SIDE = PERIOD - 1
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
@@ -149,7 +149,7 @@ def _ranks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     middle = width - _SIDE
     for rows in batches:
         ids, keys, found = rows.column(0).to_numpy(), rows.column(1).to_numpy(), []
-        for start, texts in slices(rows.column(2)):
+        for start, texts in slices(rows.column(2), SLICE_BYTES):
             data, first = _bytes(texts)
             spans = rows.column(3).slice(start, len(texts))
             owner = np.repeat(np.arange(len(texts)), pc.list_value_length(spans).to_numpy())
@@ -163,8 +163,10 @@ def _ranks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
             s, row = s[fit], row[fit]
             if len(s):
                 around = _context(data, first, row, s, middle)
-                hashes = byte_runs(around.ravel(), around.shape[1])[:: around.shape[1]]
-                found.append((byte_runs(data, middle)[s], hashes, row + start, s - first[row], around[:, 1]))
+                hashes = np.zeros(len(s), _U)
+                for j, column in enumerate(around.T):
+                    hashes += _CODES[column] * _POWERS[j]
+                found.append((byte_runs(data, middle)[s], mix(hashes), row + start, s - first[row], around[:, 1]))
         if not found:
             continue
         rank, around, row, at, after = (np.concatenate(x) for x in zip(*found))
@@ -181,7 +183,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
     """The suffixes at given places, with their rank and the bytes around."""
     middle = width - _SIDE
     for rows in batches:
-        for start, texts in slices(rows.column(2)):
+        for start, texts in slices(rows.column(2), SLICE_BYTES):
             data, first = _bytes(texts)
             places = rows.column(3).slice(start, len(texts))
             row = np.repeat(np.arange(len(texts)), pc.list_value_length(places).to_numpy())
