@@ -26,14 +26,9 @@ ENRICHED_COLUMNS = LISTING_COLUMNS + LOOKUP_FIELDS
 
 def enrich(slots: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
     """Left-join parsed lookups to slots; a missing or failed lookup leaves nulls."""
-    return enrich_keep(slots, details, credits).select(*ENRICHED_COLUMNS)
-
-
-def enrich_keep(slots: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
-    """As :func:`enrich`, keeping any extra columns of ``slots``."""
     d = details.where("ok").select(*SLOT_KEY, *DETAIL_FIELDS)
     c = credits.where("ok").select(*SLOT_KEY, "director")
-    return slots.join(d, SLOT_KEY, "left").join(c, SLOT_KEY, "left")
+    return slots.join(d, SLOT_KEY, "left").join(c, SLOT_KEY, "left").select(*ENRICHED_COLUMNS)
 
 
 def enriched_records(landing: Landing) -> DataFrame:
@@ -75,13 +70,11 @@ def enrich_capped(landing: Landing, cap: int = 400) -> DataFrame:
     w_page = Window.partitionBy("list_id", "page").orderBy("position")
     ranked = slots.withColumn("_in_page", F.row_number().over(w_page)).join(
         offsets, ["list_id", "page"]).withColumn("_rank", F.col("offset") + F.col("_in_page"))
-    joined = enrich_keep(
-        ranked.drop("offset", "_in_page"),
-        parse_detail_fetches(landing.detail_fetches),
-        parse_credit_fetches(landing.credit_fetches),
-    )
-    within = F.col("_rank") <= F.lit(cap)
-    return joined.select(
-        *LISTING_COLUMNS,
-        *[F.when(within, F.col(f)).alias(f) for f in LOOKUP_FIELDS],
-    )
+    # The last slot within the cap of each list that has more; only lookups up to it are read.
+    place = F.struct("page", "position")
+    last = ranked.where(F.col("_rank") == cap).select("list_id", place.alias("_last"))
+
+    def within(fetches: DataFrame) -> DataFrame:
+        return fetches.join(last, "list_id", "left").where(F.lit(cap > 0) & (F.col("_last").isNull() | (place <= F.col("_last")))).drop("_last")
+
+    return enrich(ranked, parse_detail_fetches(within(landing.detail_fetches)), parse_credit_fetches(within(landing.credit_fetches)))

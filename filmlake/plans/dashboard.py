@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.warehouse import Star, genre_membership
+from filmlake.functions.columns import genre_tokens
+from filmlake.operators.warehouse import Star
 from filmlake.plans.summary import AVG_POPULARITY, AVG_RATING, film_count, summarise
 
 DEFAULT_SLICERS = {
@@ -25,8 +26,8 @@ SLICE_COLUMNS = ["movie_id", "title", "decade", "budget_category", "rating_categ
 def dashboard_slice(star: Star, slicers: dict[str, list[str]] | None = None) -> DataFrame:
     """Films whose value is allowed on every chosen dimension; any allowed genre keeps a film once.
 
-    Genre is a left-semi join against the film-genre bridge, so a film with
-    several matching genres is not repeated.  Nulls never match.
+    The ids of the chosen genres, a few at most, go to the films, so a film with several
+    of them is neither repeated nor looked up again.  Nulls never match.
     """
     slicers = DEFAULT_SLICERS if slicers is None else slicers
     films = star.fact_with_decade()
@@ -37,9 +38,8 @@ def dashboard_slice(star: Star, slicers: dict[str, list[str]] | None = None) ->
             raise ValueError(f"unknown slicer dimension: {dim}")
         films = films.where(F.col(dim).isin(list(values)))
     if "genre" in slicers:
-        chosen = genre_membership(star.fact, star.dim_genre, ["movie_id"]).where(
-            F.col("genre_name").isin(list(slicers["genre"])))
-        films = films.join(chosen, "movie_id", "left_semi")
+        chosen = star.dim_genre.where(F.col("genre_name").isin(list(slicers["genre"]))).agg(F.collect_set("genre_id").alias("chosen"))
+        films = films.join(F.broadcast(chosen), F.arrays_overlap(genre_tokens(F.col("genre_ids")), F.col("chosen")))
     return films.select(*SLICE_COLUMNS)
 
 

@@ -243,16 +243,17 @@ def build_warehouse(landing: Landing, store: WarehouseStore) -> DataFrame:
 def export_bi_extracts(star: warehouse.Star, out: str) -> DataFrame:
     """Write the six extract files (CSV with header, in each query's order) and count their rows.
 
-    Each extract is counted by an observation on its own write; the small
-    aggregated extracts are written as a single ordered part, the flat ones
-    (movies, budget_revenue) as many ordered parts.
+    Each extract is counted by an observation on its own write.  The flat ones (movies,
+    budget_revenue) are written as many ordered parts.  The others have a row per genre,
+    year, bucket or top director, so they go through the driver into a single part, which
+    keeps their order.
     """
     spark = star.fact.sparkSession
     counts = []
     for file_name, query in extracts.EXTRACT_FILES.items():
         frame = query(star)
         if file_name not in ("movies.csv", "budget_revenue.csv"):
-            frame = frame.coalesce(1)
+            frame = spark.createDataFrame(frame.collect(), frame.schema).coalesce(1)
         seen = Observation(f"rows_{file_name}_{uuid.uuid4().hex[:8]}")
         files.write_csv(frame.observe(seen, F.count(F.lit(1)).alias("n")), _path(out, file_name))
         counts.append((file_name, int(seen.get["n"])))

@@ -45,16 +45,10 @@ def training_set(fact: DataFrame) -> DataFrame:
     return fact.where(usable).select(*MODEL_COLUMNS)
 
 
-def train_test_split(rows: DataFrame, test_fraction: str = "0.2", seed: int = 42,
-                     prefix_chars: int = 3) -> DataFrame:
-    """movie_id, is_test and split_rank (1-based position in ascending digest order).
-
-    Rows with a null release_year are left out.  ``test_fraction`` is a decimal
-    string so ceil(fraction * n) is computed exactly.
-    """
-    keyed = rows.where(F.col("release_year").isNotNull()).select(
-        "movie_id",
-        F.md5(F.concat(F.lit(f"{seed}:"), F.col("movie_id").cast("string"))).alias("digest"),
+def _split(rows: DataFrame, test_fraction: str = "0.2", seed: int = 42, prefix_chars: int = 3) -> DataFrame:
+    """``rows`` with a release_year, each with ``is_test`` and ``split_rank``; all columns stay."""
+    keyed = rows.where(F.col("release_year").isNotNull()).withColumn(
+        "digest", F.md5(F.concat(F.lit(f"{seed}:"), F.col("movie_id").cast("string")))
     ).withColumn("bucket", F.substring("digest", 1, prefix_chars))
     sizes = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,12 +64,24 @@ def train_test_split(rows: DataFrame, test_fraction: str = "0.2", seed: int = 42
             Window.partitionBy("bucket").orderBy("digest", "movie_id"))).cast("bigint"),
     )
     test_size = F.ceil(F.col("n").cast("decimal(20,0)") * F.lit(Decimal(test_fraction)))
-    return ranked.select("movie_id", (F.col("split_rank") <= test_size).alias("is_test"), "split_rank")
+    return ranked.select(*rows.columns, (F.col("split_rank") <= test_size).alias("is_test"), "split_rank")
+
+
+def train_test_split(rows: DataFrame, **split_args) -> DataFrame:
+    """movie_id, is_test and split_rank (1-based position in ascending digest order).
+
+    Rows with a null release_year are left out.  ``test_fraction`` is a decimal
+    string so ceil(fraction * n) is computed exactly.
+    """
+    return _split(rows.select("movie_id", "release_year"), **split_args).drop("release_year")
 
 
 def model_rows(fact: DataFrame, **split_args) -> DataFrame:
-    """Training-set rows joined to their split assignment."""
-    return training_set(fact).join(train_test_split(training_set(fact), **split_args), "movie_id")
+    """Training-set rows with their split assignment.
+
+    The rows are computed once and kept, as the split first counts and then ranks them.
+    """
+    return reliable_checkpoint(_split(reliable_checkpoint(training_set(fact)), **split_args))
 
 
 def _filled(df: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ class RatingModel:
     def fit(cls, fact: DataFrame, numeric: list[str] | None = None, num_trees: int = 100,
             max_depth: int = 8, seed: int = 42, rows: DataFrame | None = None) -> "RatingModel":
         numeric = list(numeric or NUMERIC)
-        rows = rows if rows is not None else reliable_checkpoint(model_rows(fact))
+        rows = rows if rows is not None else model_rows(fact)
         train = _filled(rows.where(~F.col("is_test")))
         features = feature_pipeline(numeric).fit(train)
         forest = RandomForestRegressor(
@@ -167,8 +173,8 @@ class RatingModel:
 
 def metrics(predictions: DataFrame, rows: DataFrame) -> DataFrame:
     """train_rows, test_rows, mae and r2 (unrounded) of test predictions, in one aggregate."""
-    scored = rows.select("movie_id", "is_test").join(
-        predictions.select("movie_id", "actual_rating", "predicted_rating"), "movie_id", "left")
+    trained = rows.where(~F.col("is_test")).select("is_test")
+    scored = predictions.select("actual_rating", "predicted_rating", F.lit(True).alias("is_test")).unionByName(trained, allowMissingColumns=True)
     err = F.col("actual_rating") - F.col("predicted_rating")
     return scored.agg(
         F.count_if(~F.col("is_test")).alias("train_rows"),
@@ -237,7 +243,7 @@ def candidate_score_bands(model: RatingModel, candidates: DataFrame) -> DataFram
 
 def feature_ablation(fact: DataFrame, **fit_args) -> DataFrame:
     """mae and r2 with all features and without vote_count, on one shared split."""
-    rows = reliable_checkpoint(model_rows(fact))
+    rows = model_rows(fact)
     out = None
     for variant, numeric in (("with_vote_count", NUMERIC),
                              ("without_vote_count", [c for c in NUMERIC if c != "vote_count"])):

@@ -217,19 +217,21 @@ def budget_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return insights.budget_rating_correlation(_star(spark, folder).fact)
 
 
-# Rating model.  Queries over the same training rows share one fitted model within an
-# application.  The rows are told apart by a checksum, so changed tables give a new model.
+# Rating model.  Queries over the same files share one fitted model within an application,
+# the last one that was fitted.
 
 _MODELS: dict[tuple, "model.RatingModel"] = {}
 
 
 def _fitted(spark: SparkSession, folder: str) -> "model.RatingModel":
-    fact = _star(spark, folder).fact
-    rows = model.training_set(fact)
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    key = (spark.sparkContext.applicationId, folder, *rows.agg(F.count(F.lit(1)), checksum).first())
+    landing = _landing(spark, folder)
+    files = [landing.table(name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             for name in ("listing_pages", "detail_fetches", "credit_fetches")]
+    checksum = F.sum(F.xxhash64("*").cast("decimal(38,0)"))
+    key = (spark.sparkContext.applicationId, *(f.distinct().agg(checksum).first()[0] for f in files))
     if key not in _MODELS:
-        _MODELS[key] = model.RatingModel.fit(fact)
+        _MODELS.clear()
+        _MODELS[key] = model.RatingModel.fit(_star(spark, folder).fact)
     return _MODELS[key]
 
 
