@@ -99,12 +99,19 @@ def _summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """One row for some texts: their classes, and each sequence in them with its count in the texts to learn from."""
+    """One row for some texts: their classes, and each sequence in them with its count in the texts to learn from.
+
+    Takes the texts out of ``parts`` and lets go of each copy once the next one is made.
+    """
     rows = pa.Table.from_batches(parts).combine_chunks()
+    parts.clear()
     doc_id, text_key, lang, trusted, texts = (pa.concat_arrays(c.chunks) for c in rows.columns)
     own = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+    del rows, texts
     lengths = np.array([len(t) for t in own], np.int64)
     codes = encoded(own)
+    del own
+    pa.default_memory_pool().release_unused()
     learned = trusted.to_numpy(zero_copy_only=False) & (text_key.to_numpy() % HELD_OUT != 0)
     marked = np.repeat(learned, lengths + ORDER - 1)
     values, counts = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -113,7 +120,7 @@ def _block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         new, n = np.unique(twice, return_counts=True)
         values, counts = _summed(np.append(values, new >> 1), np.append(counts, n * (new & 1)))
     return batch(
-        _BLOCKS, [int.from_bytes(os.urandom(8), "little", signed=True)], *(pa.ListArray.from_arrays([0, len(own)], c) for c in (doc_id, text_key, lang, trusted)),
+        _BLOCKS, [int.from_bytes(os.urandom(8), "little", signed=True)], *(pa.ListArray.from_arrays([0, len(lengths)], c) for c in (doc_id, text_key, lang, trusted)),
         [lengths], [zstandard.compress(codes, 9)], [values.astype(np.int32)], [counts.astype(np.int32)])
 
 
