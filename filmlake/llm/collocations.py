@@ -190,4 +190,4 @@ def collocations(
         F.expr(f"longer is null or cast(longer as decimal(19, 0)) * 100 < cast(a as decimal(19, 0)) * {int(inside)}"))
     order = Window.partitionBy("lang").orderBy(F.desc("worst.score"), F.desc("a"), "phrase")
     ranked = own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "worst.l", "worst.r", "n", "worst.score")
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "worst.l", "worst.r", "n", "worst.score")
