@@ -127,6 +127,7 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
             out[full, 9 + j] = np.add.reduceat(kind[data], first) / size[full]
         inside = np.zeros(len(data), np.int64)
         inside[1:-1] = _INSIDE_WORD[data[1:-1]] & _LETTER[data[:-2]] & _LETTER[data[2:]]
+        inside[first] = inside[first + size[full] - 1] = 0  # the next byte on one side is another text's
         out[full, 13] = np.add.reduceat(inside, first) / size[full]
     return out
 
