@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -18,10 +19,10 @@ from filmlake.llm.frames import batch, bound_batches, stored
 from filmlake.llm.words import slices
 
 END_OF_TEXT = 1
-#: A task packs about this many pieces; it leaves at most a sequence or two short.
-PIECES_PER_TASK = 100_000
-#: Words remembered by a worker, with their ids; they take about 40 MB.
-CACHED_WORDS = 250_000
+#: A task packs about this many pieces, and tokens for so many sequences; it leaves at most a sequence or two short.
+PIECES_PER_TASK, SEQUENCES_PER_TASK = 100_000, 20_000
+#: Words remembered by a worker, and their ids; they take about 40 MB.
+CACHED_WORDS, CACHED_IDS = 250_000, 2_000_000
 #: New words that are encoded at once.
 ENCODED = 20_000
 
@@ -30,15 +31,16 @@ class WordTokenizer(dict):
     """Token ids of texts, remembering each word.
 
     It suits tokenizers that lower-case and drop white space, so that a text's ids are
-    those of its words in a row.  As a dict it numbers the words; ``ids`` and ``ends``
-    hold their tokens.
+    those of its words in a row.  A text that names one of the tokenizer's special tokens
+    is encoded as a whole.  As a dict it numbers the words; ``ids`` and ``ends`` hold
+    their tokens.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -83,11 +85,13 @@ class WordTokenizer(dict):
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, each closed by the end-of-text id, and where each text ends."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS or len(self.ids) > CACHED_IDS:
             self.reset()
         numbers, counts = array("q"), []
         for text in texts:
-            words = (text or "").encode().lower().split()
+            text = text or ""
+            whole = any(token in text for token in self.special)
+            words = [text.encode()] if whole else text.encode().lower().split()
             numbers.extend(map(self.__getitem__, words))
             numbers.append(0)
             counts.append(len(words) + 1)
@@ -128,98 +132,142 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, capacity: int, with_ids:
 
 
 class _Bins:
-    """Bins of a fixed capacity, filled by best fit and improved by swaps."""
+    """Bins of a fixed capacity, filled by best fit and improved by moves and swaps.
+
+    ``held[b]`` has the items of bin b by length.  Bins with room that may receive items are
+    open: they are listed by their gap, and for every length ``room`` tells the widest gap
+    of an open bin that holds an item so long.
+    """
 
     def __init__(self, lengths: np.ndarray, capacity: int) -> None:
-        self.lengths, self.capacity = lengths, capacity
-        self.bin = np.empty(len(lengths), np.int64)
-        gaps: list[int] = []
-        by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
-        open_gaps = 0  # bit g is set if a bin has exactly g free
+        self.capacity = capacity
+        self.gaps: list[int] = []
+        self.held: list[dict[int, list[int]]] = []
+        self.by_gap: list[set[int]] = [set() for _ in range(capacity + 1)]
+        self.open_gaps = 0  # bit g is set if an open bin has exactly g free
         for i in np.argsort(-lengths, kind="stable").tolist():
             length = int(lengths[i])
-            fitting = open_gaps >> length
-            if fitting:
-                gap = length + (fitting & -fitting).bit_length() - 1
-                b = by_gap[gap].pop()
-                if not by_gap[gap]:
-                    open_gaps ^= 1 << gap
+            b = self._tightest(length)
+            if b is None:
+                b = len(self.gaps)
+                self.gaps.append(capacity)
+                self.held.append({})
             else:
-                b, gap = len(gaps), capacity
-                gaps.append(0)
-            gaps[b] = left = gap - length
-            if left:
-                by_gap[left].append(b)
-                open_gaps |= 1 << left
-            self.bin[i] = b
-        self.gaps = np.array(gaps, np.int64)
-
-    def _shift(self, items: list[int], back: list[int], source: int, target: int) -> None:
-        moved = int(self.lengths[items].sum() - self.lengths[back].sum())
-        self.bin[items], self.bin[back] = target, source
-        self.gaps[source] += moved
-        self.gaps[target] -= moved
+                self._close(b)
+            self.held[b].setdefault(length, []).append(i)
+            self.gaps[b] -= length
+            self._open(b)
+
+    def _tightest(self, length: int) -> int | None:
+        """An open bin with the least gap that takes an item of this length."""
+        fitting = self.open_gaps >> length
+        return next(iter(self.by_gap[length + (fitting & -fitting).bit_length() - 1])) if fitting else None
+
+    def _open(self, b: int) -> None:
+        if gap := self.gaps[b]:
+            self.by_gap[gap].add(b)
+            self.open_gaps |= 1 << gap
+
+    def _close(self, b: int) -> None:
+        gap = self.gaps[b]
+        self.by_gap[gap].discard(b)
+        if not self.by_gap[gap]:
+            self.open_gaps &= ~(1 << gap)
+
+    def _note(self, lengths: Iterable[int]) -> None:
+        """Bring ``room`` up to date for some lengths, dropping what no longer holds from their heaps."""
+        for length in lengths:
+            heap = self.holders[length]
+            while heap and not (heap[0][1] in self.by_gap[-heap[0][0]] and length in self.held[heap[0][1]]):
+                heappop(heap)
+            self.room[length] = -heap[0][0] if heap else 0
+
+    def _offer(self, b: int) -> None:
+        """Open a bin to the search."""
+        self._open(b)
+        if self.gaps[b]:
+            for length in self.held[b]:
+                heappush(self.holders[length], (-self.gaps[b], b))
+            self._note(self.held[b])
+
+    def _shift(self, given: list[int], back: list[int], source: int, target: int) -> None:
+        self._close(target)
+        for lengths, a, b in ((given, source, target), (back, target, source)):
+            for length in lengths:
+                items = self.held[a][length]
+                self.held[b].setdefault(length, []).append(items.pop())
+                if not items:
+                    del self.held[a][length]
+                self.gaps[a] += length
+                self.gaps[b] -= length
+        self._offer(target)
+        self._note({*self.held[target], *back})
 
     def _step(self, source: int) -> bool:
-        """Make the move or swap out of ``source`` that shifts the most into a fuller bin."""
-        own = np.flatnonzero(self.bin == source)
-        target = np.flatnonzero((self.gaps > 0) & (self.gaps <= self.gaps[source]))
-        target = target[target != source]
-        if not len(target):
-            return False
-        widest = target[np.argmax(self.gaps[target])]
-        fits = own[self.lengths[own] <= self.gaps[widest]]
-        if len(fits):
-            best = fits[np.argmax(self.lengths[fits])]
-            able = target[self.gaps[target] >= self.lengths[best]]
-            self._shift([best], [], source, able[np.argmin(self.gaps[able])])
+        """Make the move or swap out of ``source`` that shifts the most into an open bin."""
+        own = sorted(self.held[source])
+        widest = self.open_gaps.bit_length() - 1
+        if fits := [length for length in own if length <= widest]:
+            self._shift([fits[-1]], [], source, self._tightest(fits[-1]))
             return True
-        allowed = np.zeros(len(self.gaps), bool)
-        allowed[target] = True
-        others = np.flatnonzero(allowed[self.bin])
-        sizes, room = self.lengths[others], self.gaps[self.bin[others]]
-        best, choice = 0, None
-        pairs = [[a, b] for k, a in enumerate(own[:40]) for b in own[k + 1 : 40]]
-        for given in [[a] for a in own] + pairs:
-            gain = self.lengths[given].sum() - sizes
-            gain[gain > room] = 0
-            k = int(np.argmax(gain))
-            if gain[k] > best:
-                best, choice = gain[k], (given, others[k])
-        if choice is None:
+        # For each total that may be given, the shortest item whose bin then has room for it.
+        held = np.flatnonzero(self.room)[::-1]
+        shortest = np.full(self.capacity + 1, self.capacity + 1)
+        shortest[np.minimum(held + self.room[held], self.capacity)] = held
+        shortest = np.minimum.accumulate(shortest[::-1])[::-1]
+        sizes = np.array(own)
+        one, two = np.triu_indices(len(own))
+        able = (one != two) | np.array([len(self.held[source][length]) > 1 for length in own])[one]
+        one, two = one[able], two[able]
+        given = np.concatenate([sizes, sizes[one] + sizes[two]])
+        gain = given - shortest[given]
+        k = int(np.argmax(gain))
+        if gain[k] <= 0:
             return False
-        self._shift(choice[0], [choice[1]], source, self.bin[choice[1]])
+        back = int(shortest[given[k]])
+        pair = k - len(own)
+        self._shift([own[k]] if pair < 0 else [own[one[pair]], own[two[pair]]], [back], source, self.holders[back][0][1])
         return True
 
     def improve(self) -> None:
         """Empty bins one after another, the emptiest first.
 
-        Every step moves a document, or swaps one or two for one, so that a bin at least
-        as full gets fuller: the sum of squared fills grows, so the search ends.  It also
-        ends when the free room in all bins is less than one bin.
+        Every step moves an item, or swaps one or two for one, so that a bin at least as
+        full gets fuller: the sum of squared fills grows, so the search ends.  It ends
+        when no underfull bin has such a step, or when the free room in all of them is
+        less than one bin.
         """
-        while self.gaps[self.gaps < self.capacity].sum() >= self.capacity:
-            for source in np.argsort(-np.where(self.gaps < self.capacity, self.gaps, -1), kind="stable")[:20]:
-                while self.gaps[source] < self.capacity and self._step(source):
-                    pass
-                if self.gaps[source] == self.capacity:
-                    break
-            else:
-                return
+        self.holders: list[list[tuple[int, int]]] = [[] for _ in range(self.capacity + 1)]
+        self.room = np.zeros(self.capacity + 1, np.int64)
+        spare = sum(self.gaps)
+        waiting = [b for b, gap in enumerate(self.gaps) if gap] if spare >= self.capacity else []
+        moved = True
+        while moved and spare >= self.capacity:
+            for b in waiting:
+                self._offer(b)
+            waiting, moved = [], False
+            while self.open_gaps and spare >= self.capacity:
+                source = next(iter(self.by_gap[self.open_gaps.bit_length() - 1]))
+                self._close(source)
+                self._note(self.held[source])
+                while self.held[source] and self._step(source):
+                    moved = True
+                if self.held[source]:
+                    waiting.append(source)
+                else:
+                    spare -= self.capacity
 
 
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Assign items to as few bins as can be found; give each item's bin and its offset there."""
     bins = _Bins(lengths, capacity)
     bins.improve()
-    order = np.argsort(bins.bin, kind="stable")
-    ends = np.cumsum(lengths[order])
-    before = ends - lengths[order]
-    new = np.ones(len(order), bool)
-    new[1:] = bins.bin[order][1:] != bins.bin[order][:-1]
-    offsets = np.empty(len(order), np.int64)
-    offsets[order] = before - before[new][np.cumsum(new) - 1]
-    return bins.bin, offsets
+    place, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    for b, held in enumerate(bins.held):
+        items = list(chain.from_iterable(held.values()))
+        place[items] = b
+        offsets[items] = np.cumsum(lengths[items]) - lengths[items]
+    return place, offsets
 
 
 def packed_sequences(
@@ -251,5 +299,6 @@ def packed_sequences(
             table = table.append_column("sequence_id", pa.array(bins + (TaskContext.get().partitionId() << 32)))
             yield from table.append_column("offset", pa.array(offsets)).to_batches(10_000)
 
-    tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
+    n, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
+    tasks = max(-(-n // PIECES_PER_TASK), -(-(tokens or 0) // (SEQUENCES_PER_TASK * capacity)), 1)
     return pieces.repartition(tasks).mapInArrow(assign, f"{_PIECE_FIELDS}{ids}, sequence_id long, offset long")
