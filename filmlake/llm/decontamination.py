@@ -6,6 +6,9 @@ occur in any item, which leaves its containment of every item as it was.  What i
 left is then searched by MinHash within partitions by size: knowing both sizes, the
 similarity that a contained item must reach is known, and so is the number of hash
 functions that find it.  Exact containment of the shingles decides.
+
+An item shorter than a shingle is found by its whole word sequence.  In scripts that put
+no spaces between words every character counts as a word.
 """
 
 from __future__ import annotations
@@ -16,12 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.frames import batch, bound_batches, row_key
 from filmlake.llm.minhash_dedup import signatures
-from filmlake.llm.words import PLAIN, Words, distinct, mix, shingles, slices, word_hashes
+from filmlake.llm.words import PLAIN, Words, distinct, mix, runs, shingles, slices, word_hashes
 
 SHINGLE = 5
 #: Items are searched in blocks of at most this many words, which bounds what is broadcast.
@@ -35,6 +39,7 @@ _MATCHES = pa.schema([
     ("doc_id", pa.int64()), ("text_key", pa.int64()), ("item_id", pa.int64()), ("n_shared", pa.int32()), ("containment", pa.float64()),
 ])
 _PRESENT_BITS = 24
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 class Index(NamedTuple):
@@ -47,6 +52,15 @@ class Index(NamedTuple):
     holders: Words  # for each shingle of the vocabulary, the items that hold it
     keys: np.ndarray
     items: np.ndarray
+    short: dict[int, Words]  # by number of words, the sorted hashes of shorter items and where each one's ids start
+    short_ids: dict[int, np.ndarray]
+
+
+def _words(texts: pa.Array) -> Words:
+    """The words of each text, without case and ASCII punctuation."""
+    if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return word_hashes(texts, PLAIN)
 
 
 def _coordinates(doc_size: np.ndarray | int, item_size: np.ndarray | int, threshold: float):
@@ -59,15 +73,23 @@ def _key(coordinate: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mix((coordinate.astype(np.uint64) << np.uint64(32)) | value.astype(np.uint64))
 
 
-def build_index(item_ids: list[int], texts: list[str]) -> Index | None:
-    """Index a block of items; those of fewer than five words have no shingle and are left out."""
-    words = word_hashes(pa.array(texts, pa.string()), PLAIN)
-    long = np.diff(words.first) >= SHINGLE
-    if not long.any():
+def build_index(item_ids: list[int], texts: list[str], least_words: int = 1) -> Index | None:
+    """Index a block of items; those without words, or with fewer than ``least_words``, are left out."""
+    words = _words(pa.array(texts, pa.string()))
+    counts, ids = np.diff(words.first), np.array(item_ids, np.int64)
+    long = (counts >= SHINGLE) & (counts >= least_words)
+    short, short_ids = {}, {}
+    for width in range(max(least_words, 1), SHINGLE):
+        if len(some := np.flatnonzero(counts == width)):
+            hashes = runs(words.hashes, width)[words.first[some]]
+            order = np.argsort(hashes, kind="stable")
+            known, first = np.unique(hashes[order], return_index=True)
+            short[width], short_ids[width] = Words(known, np.append(first, len(some))), ids[some[order]]
+    if not long.any() and not short:
         return None
     sets = distinct(shingles(words, SHINGLE))
     sets = Words(
-        np.concatenate([sets.hashes[sets.first[i] : sets.first[i + 1]] for i in np.flatnonzero(long)]),
+        np.concatenate([np.empty(0, np.uint64), *(sets.hashes[sets.first[i] : sets.first[i + 1]] for i in np.flatnonzero(long))]),
         np.concatenate([[0], np.cumsum(np.diff(sets.first)[long])]),
     )
     n = len(sets.first) - 1
@@ -76,10 +98,11 @@ def build_index(item_ids: list[int], texts: list[str]) -> Index | None:
     vocabulary, first = np.unique(sets.hashes[order], return_index=True)
     present = np.zeros(1 << _PRESENT_BITS, bool)
     present[vocabulary >> np.uint64(64 - _PRESENT_BITS)] = True
-    keys = _key(np.arange(MAX_COORDINATES)[:, None], signatures(sets, MAX_COORDINATES)).ravel()
+    signature = signatures(sets, MAX_COORDINATES) if n else np.empty((MAX_COORDINATES, 0), np.uint32)
+    keys = _key(np.arange(MAX_COORDINATES)[:, None], signature).ravel()
     by_key = np.argsort(keys)
-    return Index(np.array(item_ids, np.int64)[long], sets, vocabulary, present,
-                 Words(owner[order], np.append(first, len(order))), keys[by_key], np.tile(np.arange(n), MAX_COORDINATES)[by_key])
+    return Index(ids[long], sets, vocabulary, present,
+                 Words(owner[order], np.append(first, len(order))), keys[by_key], np.tile(np.arange(n), MAX_COORDINATES)[by_key], short, short_ids)
 
 
 def _candidates(index: Index, found: np.ndarray, threshold: float) -> np.ndarray:
@@ -102,10 +125,27 @@ def _candidates(index: Index, found: np.ndarray, threshold: float) -> np.ndarray
     return np.unique(np.concatenate(hits)) if hits else np.empty(0, np.int64)
 
 
+def _short_items(words: Words, index: Index) -> Iterator[tuple[int, int]]:
+    """Give (row, item) for every short item whose words stand in a row."""
+    for width, (known, first) in index.short.items():
+        hashes = runs(words.hashes, width)
+        at = np.searchsorted(known, hashes).clip(0, len(known) - 1)
+        places = np.flatnonzero(known[at] == hashes)
+        row = np.searchsorted(words.first, places, "right") - 1
+        inside = places + width <= words.first[row + 1]
+        for r, k in np.unique(np.stack([row[inside], at[places[inside]]]), axis=1).T:
+            for item in index.short_ids[width][first[k] : first[k + 1]]:
+                yield int(r), int(item)
+
+
 def search(texts: pa.Array, index: Index, threshold: float) -> Iterator[tuple[int, int, int, float]]:
     """Give (row, item, shared shingles, containment) for every item contained in a text."""
     for start, some in slices(texts):
-        words = word_hashes(some, PLAIN)
+        words = _words(some)
+        for r, item in _short_items(words, index):
+            yield start + r, item, 1, 1.0
+        if not len(index.vocabulary):
+            continue
         all_of = shingles(words, SHINGLE)
         maybe = np.flatnonzero(index.present[all_of.hashes >> np.uint64(64 - _PRESENT_BITS)])
         at = np.searchsorted(index.vocabulary, all_of.hashes[maybe]).clip(0, len(index.vocabulary) - 1)
@@ -121,39 +161,41 @@ def search(texts: pa.Array, index: Index, threshold: float) -> Iterator[tuple[in
                     yield start + int(r), int(index.item_ids[i]), shared, shared / len(item)
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Index]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least_words: int) -> Iterator[Index]:
     """Read the items in blocks, so that neither the driver nor a broadcast holds all of a large benchmark."""
     ids, texts, size = [], [], 0
     rows = benchmark.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     for item_id, text in rows.toLocalIterator():
-        if size and size + len(text.split()) > BLOCK_WORDS:
-            if index := build_index(ids, texts):
+        most = len(text.split()) + (0 if text.isascii() else len(text))
+        if size and size + most > BLOCK_WORDS:
+            if index := build_index(ids, texts, least_words):
                 yield index
             ids, texts, size = [], [], 0
         ids.append(-1 if item_id is None else item_id)
         texts.append(text)
-        size += len(text.split())
-    if ids and (index := build_index(ids, texts)):
+        size += most
+    if ids and (index := build_index(ids, texts, least_words)):
         yield index
 
 
 def contained_items(
     docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-    item_id_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.8,
+    item_id_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.8, least_words: int = 1,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds ``threshold`` or more of the five-word shingles.
 
     Returns ``doc_id, text_key, item_id, n_shared, containment``.  Case and ASCII
-    punctuation don't count.  A null or short text contains nothing; an item that is
-    null or has fewer than five words is never found.  Items without an id come out
-    as -1.  Repeated rows give repeated pairs.
+    punctuation don't count.  An item of fewer than five words is contained where all its
+    words stand in a row, and counts as one shingle; ``least_words`` leaves out items with
+    fewer words.  A null text contains nothing, and an item without words is never found.
+    Items without an id come out as -1.  Repeated rows give repeated pairs.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     rows = docs.select(*row_key(id_col, text_col), F.col(text_col).cast("string").alias("text"))
     fields = "doc_id long, text_key long, item_id long, n_shared int, containment double"
     found = spark.createDataFrame([], fields)
-    for index in _blocks(benchmark, item_id_col, item_text_col):
+    for index in _blocks(benchmark, item_id_col, item_text_col, least_words):
         shared = spark.sparkContext.broadcast(index)
 
         def pairs(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -168,13 +210,17 @@ def contained_items(
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
-    item_id_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.8,
+    item_id_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.8, least_words: int = SHINGLE,
 ) -> DataFrame:
-    """``docs`` without those that contain a benchmark item, as ``contained_items`` finds them; all columns stay."""
+    """``docs`` without those that contain a benchmark item, as ``contained_items`` finds them; all columns stay.
+
+    Shorter items than ``least_words`` are no reason to drop a document: an answer such as
+    a name or a number stands in many texts that have nothing to do with the benchmark.
+    """
     spark = docs.sparkSession
     bound_batches(spark)
     text_at = docs.columns.index(text_col)
-    for index in _blocks(benchmark, item_id_col, item_text_col):
+    for index in _blocks(benchmark, item_id_col, item_text_col, least_words):
         shared = spark.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -163,18 +163,29 @@ def test_boilerplate_lines_go(spark, docs, nothing, rows, partitions):
 
 
 def test_benchmark_items_are_found(spark, docs, nothing, rows):
-    items = [(1, _passage(2, 20)), (2, _passage(77, 25)), (3, "too short"), (4, None), (5, _passage(1, 60).upper() + "!"), (5, ""), (None, _passage(2, 20))]
+    items = [(1, _passage(2, 20)), (2, _passage(77, 25)), (3, "too short"), (4, None), (5, _passage(1, 60).upper() + "!"), (5, ""), (None, _passage(2, 20)), (6, "Two!"), (7, "two"), (8, "end 3"), (9, "日本語の文章です"), (10, "文章")]
+    rows = [*rows, (60, "これは日本語の文章です。"), (61, "日本語"), (62, "one"), (63, "two one")]
+    docs = docs.unionByName(spark.createDataFrame(rows[-4:], "doc_id long, text string"), allowMissingColumns=True)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = Counter((r.doc_id, r.item_id) for r in decontamination.contained_items(docs, benchmark).collect())
 
-    def grams(text):
-        plain = "".join(c if ord(c) > 127 or c.isalnum() else " " for c in text or "").lower().split()
-        return {tuple(plain[k : k + 5]) for k in range(len(plain) - 4)}
+    def words_of(text):
+        plain = "".join(f" {c} " if "\u3041" <= c <= "\u9fff" else c if ord(c) > 127 or c.isalnum() else " " for c in text or "")
+        return plain.lower().split()
 
-    held = [[-1 if n is None else n for n, b in items if grams(b) and len(grams(t) & grams(b)) >= 0.8 * len(grams(b))] for _, t in rows]
+    def sequences(found, width):
+        return {tuple(found[k : k + width]) for k in range(len(found) - width + 1)}
+
+    def holds(text, item, least=1):
+        width = min(5, len(item))
+        wanted = sequences(item, width) if len(item) >= least else set()
+        return bool(wanted) and len(sequences(text, width) & wanted) >= 0.8 * len(wanted)
+
+    held = [[-1 if n is None else n for n, b in items if holds(words_of(t), words_of(b))] for _, t in rows]
     assert got == Counter((i, n) for (i, _), found in zip(rows, held) for n in found) and got
     clean = decontamination.drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and clean.count() == held.count([])
+    assert clean.columns == docs.columns and clean.count() == sum(not any(holds(words_of(t), words_of(b), 5) for _, b in items) for _, t in rows)
+    assert {9, 10, 6, 8} <= {n for found in held for n in found}
     assert decontamination.contained_items(nothing, benchmark).count() == 0
     assert decontamination.contained_items(docs, benchmark.limit(0)).count() == 0
 
@@ -291,6 +302,9 @@ def test_packing_is_exact_and_tight(docs, nothing, rows):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
+    marked = [(70, "Two texts<|endoftext|>in one, <|ENDOFTEXT|>"), (71, "<|endoftext|>"), (72, "<|endoftext|>")]
+    rows = rows + marked
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(marked, "doc_id long, text string"), allowMissingColumns=True)
     want = Counter()
     for i, text in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
@@ -308,6 +322,14 @@ def test_packing_is_exact_and_tight(docs, nothing, rows):
     assert packing.packed_sequences(nothing, path).count() == 0
 
 
+def test_local_search_ends_where_no_step_is_left():
+    """Triples that fill a bin exactly, which best fit alone packs into a tenth more bins."""
+    a, b = np.random.default_rng(1).integers(-300, 300, (2, 1000))
+    lengths = 1365 + np.concatenate([a, b, 1 - a - b])
+    bins, _ = packing.pack(lengths, 4096)
+    assert np.bincount(bins, lengths).max() <= 4096 and len(np.unique(bins)) < 1040
+
+
 def test_local_search_empties_bins():
     lengths = np.random.default_rng(1).integers(500, 1500, 3000)
     before = packing._Bins(lengths, 4096)
@@ -391,6 +413,15 @@ def test_toxicity_on_held_out_texts(spark, docs, nothing):
     assert toxicity.scored(docs, toxicity.fit(texts.limit(0))).where("score = 0").count() == docs.count()
 
 
+def test_features_of_a_text_do_not_depend_on_its_neighbours():
+    # Made-up texts.
+    texts = ["abc", "1x", "", "x1", "a1b", None, "c", "!"]
+    lexicon = toxicity.Lexicon({}, {})
+    alone = [toxicity.features(pa.array([t], pa.string()), lexicon)[0] for t in texts]
+    assert np.array_equal(toxicity.features(pa.array(texts), lexicon), alone)
+    assert alone[4][-1] > 0 and alone[1][-1] == alone[3][-1] == 0
+
+
 def test_rare_toxic_texts_are_learnt_from(spark):
     known = spark.range(5_000).select(F.col("id").alias("doc_id"), (F.col("id") % 1_000 == 7).cast("int").alias("label"))
     sample = toxicity.labelled_sample(known, 100)
