@@ -85,17 +85,48 @@ def _windows(texts: DataFrame, templates: DataFrame, threshold: float) -> DataFr
     some = F.filter(paired, lambda x: F.exists(x["pairs"], lambda pair: pair.isin(list(rare))))
     texts = texts.select("doc_id", "text_key", F.inline(some))
     likely = (F.size("pairs") >= F.col("need")) & (F.size(F.array_intersect("pairs", "template")) >= F.col("need"))
+    length = F.col("length")
     # A window that would pass the end of the text is no better than the last full one.
-    last = F.greatest(F.size("pairs") - F.col("length"), F.lit(0))
-    distinct = lambda i: F.array_distinct(F.slice("pairs", i + 1, F.col("length")))
-    dice = lambda w: 2 * F.size(F.array_intersect(w, "template")) / (F.size(w) + F.size("template"))
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("start"), F.transform(F.array(distinct(i)), dice)[0].alias("dice")))
+    last = F.greatest(F.size("pairs") - length, F.lit(0))
     words = lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, " ")))
     line_of = F.flatten(F.transform("lines", lambda x, i: F.array_repeat(i, words(x))))
-    all_of_it = (F.size("lines") > 1) & (F.size("pairs") <= F.col("length"))
-    similar = F.transform(F.filter(windows, lambda x: x["dice"] >= threshold), lambda x: F.struct(
-        x["start"].alias("start"), x["dice"].alias("dice"), F.when(all_of_it, -1).otherwise(F.get(line_of, x["start"])).alias("line")))
-    found = texts.join(F.broadcast(known), likely).select("doc_id", "text_key", "license", "number", "length", F.inline(similar)).distinct()
+    numbered = lambda lines: F.sort_array(F.transform("pairs", lambda x, i: F.struct(
+        F.xxhash64(x).alias("pair"), i.alias("at"), (F.get(lines, i) - F.coalesce(F.get(lines, i - 1), F.lit(0))).alias("lines_on"))))
+    # Sorted by pair, each one stands behind the same pair's last place before it.
+    linked = lambda places: F.zip_with(places, F.concat(F.array(F.lit(None)), F.slice(places, 1, F.size(places) - 1)), lambda x, before: F.struct(
+        x["pair"].alias("pair"), x["at"].alias("at"), x["lines_on"].alias("lines_on"), F.when(x["pair"] == before["pair"], before["at"]).otherwise(-1).alias("before")))
+    places = F.transform(F.transform(F.array(line_of), numbered), linked)[0]
+    all_of_it = (F.size("lines") > 1) & (F.size("pairs") <= length)
+    # The arrays are left behind before places become rows.
+    some = texts.join(F.broadcast(known), likely).select(
+        "doc_id", "text_key", "number", "length", last.alias("last"), all_of_it.alias("all_of_it"), places.alias("places")).select(
+        "doc_id", "text_key", "number", "length", "last", "all_of_it", F.inline("places"))
+    shared = known.select("number", F.explode("template").alias("pair")).select("number", F.xxhash64("pair").alias("pair"), F.lit(1).alias("hit"))
+    some = some.join(F.broadcast(shared), ["number", "pair"], "left")
+
+    # Running sums over what changes from one window to the next give each window's pairs, whatever its length.
+    def change(start: Column, pairs=0, hits=0, line=0, copies=0) -> Column:
+        values = {"pairs": pairs, "hits": hits, "line": line, "copies": copies}
+        return F.struct(start.cast("int").alias("start"), *[(v if isinstance(v, Column) else F.lit(v)).cast("int").alias(k) for k, v in values.items()])
+
+    at, first = F.col("at"), F.col("at") == 0
+    changes = F.array(
+        change(F.greatest("before", at - length) + 1, pairs=1, hits=F.coalesce("hit", F.lit(0)), copies=first),
+        F.when(F.col("hit") == 1, change(at + 1, hits=-1)),
+        F.when(~F.col("all_of_it") & (F.col("lines_on") > 0), change(at, line=F.col("lines_on"))),
+        F.when(F.col("all_of_it") & first, change(at, line=-1)),
+        F.when(first, change(F.col("last") + 1)))
+    changes = F.filter(changes, lambda x: x["start"] <= F.col("last") + 1)
+    in_order = Window.partitionBy("doc_id", "text_key", "number").orderBy("start")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
+    # Repeated rows add to the same sums, so these are divided by the number of copies.
+    sums = [F.sum(name).over(so_far).alias(name) for name in ("pairs", "hits", "line", "copies")]
+    runs = some.select("doc_id", "text_key", "number", F.inline(changes)).select(
+        "doc_id", "text_key", "number", "start", F.lead("start").over(in_order).alias("next"), *sums).where("next > start")
+    runs = runs.join(F.broadcast(known.select("number", "license", "length", "need", F.size("template").alias("size"))), "number").where("hits >= need * copies")
+    found = runs.withColumn("start", F.explode(F.sequence("start", F.col("next") - 1))).select(
+        "doc_id", "text_key", "license", "number", "length", "start", (F.col("line") / F.col("copies")).cast("int").alias("line"),
+        (2 * F.col("hits") / F.col("copies") / (F.col("pairs") / F.col("copies") - F.col("start") + F.col("size"))).alias("dice")).where(F.col("dice") >= threshold)
     found = found.withColumn("place", F.expr("start * 1000000L div length"))  # in millionths of a window
     near = Window.partitionBy("doc_id", "text_key", "number").orderBy("place").rangeBetween(-1_000_000, 1_000_000)
     best = F.min(F.struct(-F.col("dice"), F.col("start"))).over(near)

@@ -297,6 +297,44 @@ def test_license_notices_within_other_text(spark):
     assert {r.license for r in got if r.doc_id == 1} == {"MIT"} and not any(r.doc_id == 5 for r in got)
 
 
+def _best_windows(text, template, threshold):
+    """The first word and the score of each window that no overlapping one beats."""
+    pairs = lambda words: list(zip(words, words[1:]))
+    found, wanted = pairs(text.split()), set(pairs(template.split()))
+    width = len(pairs(template.split()))
+    scores = {}
+    for i in range(max(len(found) - width, 0) + 1):
+        own = set(found[i : i + width])
+        if (dice := 2 * len(own & wanted) / (len(own) + len(wanted))) >= threshold:
+            scores[i] = dice
+    return {i: x for i, x in scores.items() if not any((-y, j) < (-x, i) for j, y in scores.items() if abs(i - j) <= width)}
+
+
+def test_license_windows_against_brute_force(spark):
+    """Few different words, so that pairs repeat within a window and windows tie."""
+    rng = random.Random(4)
+    some = lambda n: " ".join(rng.choices("abcd", k=n))
+    templates = {f"L{n}": [some(n)] for n in (4, 9, 25)}
+    texts = [f"{some(rng.randint(0, 30))} {rng.choice(list(templates.values()))[0]} {some(rng.randint(0, 40))}".strip() for _ in range(60)]
+    # One word to a line shows where a window starts.
+    lined = [(i, "\n".join(t.split())) for i, t in enumerate(texts)]
+    got = license_scan.license_notices(spark.createDataFrame(lined + lined[:9], "doc_id long, text string"), templates)
+    want = {}
+    for i, text in enumerate(texts):
+        for name, (template,) in templates.items():
+            for start, dice in _best_windows(text, template, 0.8).items():
+                line = -1 if len(text.split()) <= len(template.split()) else start
+                want[i, line] = min(want.get((i, line), (0, "")), (-dice, name))
+    found = {(r.doc_id, r.line): (-r.dice, r.license) for r in got.where("line >= 0").collect()}
+    assert found == {k: v for k, v in want.items() if k[1] >= 0} and len(found) > 60
+
+
+def test_a_long_text_with_a_full_license(spark):
+    text = _passage(8, 50_000) + "\n" + license_scan.license_texts()["GPL-3.0"][0] + "\n" + _passage(9, 50_000)
+    found = license_scan.license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [r.license for r in found if r.line == 1 or r.dice == 1.0][0] == "GPL-3.0"
+
+
 def test_packing_is_exact_and_tight(docs, nothing, rows):
     from tokenizers import Tokenizer
 
