@@ -1,15 +1,19 @@
-"""Near-duplicate embeddings by random hyperplanes.
+"""Near-duplicate embeddings by an inverted multi-index.
 
-Each table cuts the space with its own hyperplanes, and vectors on the same side of all
-of them share a bucket.  Two vectors at an angle are on the same side of a random
-hyperplane with a chance that depends on the angle alone, so the number of tables that
-finds a pair at the threshold with the target chance is known for any data and any
-number of vectors; closer pairs are found more surely.  Cosines in double precision decide.
+Vectors are cut into halves and each half has its own codebook, so k codewords each make
+a grid of k times k cells.  A vector is stored in its nearest cell and visits others by
+walking both sorted lists of codewords, until a cell is farther than its own by more than
+a margin: a vector between cells visits many, one in the middle of its cell few.
+
+The margin is set for a target recall.  It is measured on made-up neighbours exactly at
+the threshold, the hardest to find, and on all true neighbours of some vectors, found by
+comparing these with every vector.  Cosines in double precision decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +24,30 @@ from pyspark.sql import functions as F
 from filmlake.llm.components import components, spanning_links
 from filmlake.llm.frames import bound_batches, stored
 
-#: The chance that a pair exactly at the threshold is found.
+#: The share of links that a search finds, for links exactly at the threshold; closer ones are found more surely.
 TARGET_RECALL = 0.999
-#: The most vectors of a bucket that a task compares with as many others, and how many of them at once.
+#: Vectors drawn to fit the codebooks, and how many of them are compared with all vectors; every vector is indexed.
+SAMPLE, QUERIES = 8_000, 500
+#: Sizes of a codebook to choose from; the grid has at most 256 x 256 cells.
+CODEBOOKS = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
+#: The most stored vectors of a cell in a task, which meet up to four times as many visitors, and how many visitors are compared at once.
 BLOCK, PART = 4_096, 1_024
 #: Sending a vector to a task takes about as long as comparing it with so many others.
 SENDING = 1_000
+#: Measured margins are counted in steps of one in so many.
+STEPS = 1_000
+
+
+class MultiIndex(NamedTuple):
+    """Codebooks of the two halves, and how much farther than its own cell a vector looks."""
+
+    first: np.ndarray
+    second: np.ndarray
+    margin: float
+
+
+#: One cell that holds everything.
+WHOLE = MultiIndex(np.zeros((1, 0)), np.zeros((1, 0)), 0.0)
 
 
 def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,55 +61,136 @@ def unit_vectors(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return full[good], scaled / np.linalg.norm(scaled, axis=1)[:, None]
 
 
-def tables_needed(planes: int, cosine: float) -> int:
-    """How many tables of so many hyperplanes find a pair of this cosine with the target chance."""
-    together = (1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi) ** planes
-    return 1 if together >= TARGET_RECALL else int(np.ceil(np.log(1 - TARGET_RECALL) / np.log1p(-together)))
+def _codebook(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    codes = x[rng.choice(len(x), k, replace=False)]
+    for _ in range(10):
+        nearest = _squared(x, codes).argmin(axis=1)
+        members = np.bincount(nearest, minlength=k)[:, None]
+        sums = np.stack([np.bincount(nearest, column, k) for column in x.T], axis=1)
+        codes = np.where(members > 0, sums / np.maximum(members, 1), codes)
+    return codes
+
+
+def _squared(x: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return (codes**2).sum(axis=1) - 2 * x @ codes.T + (x**2).sum(axis=1)[:, None]
+
+
+def detours(unit: np.ndarray, index: MultiIndex) -> tuple[np.ndarray, np.ndarray]:
+    """For each half of each vector, how much farther every codeword is than the nearest one, in squared distance."""
+    if len(index.first) == 1:
+        return np.zeros((len(unit), 1)), np.zeros((len(unit), 1))
+    half = unit.shape[1] // 2
+    both = _squared(unit[:, :half], index.first), _squared(unit[:, half:], index.second)
+    return tuple(far - far.min(axis=1, keepdims=True) for far in both)
 
 
-def planes_for(total: int, cosine: float) -> int:
-    """The number of hyperplanes in a table that makes the least work for ``total`` vectors; none puts all in one bucket."""
-    if cosine <= -1:
-        return 0
-    sizes = [total / 2**planes for planes in range(31)]
-    return int(np.argmin([tables_needed(planes, cosine) * (np.ceil(n / BLOCK) * SENDING + n) for planes, n in enumerate(sizes)]))
+def visited_cells(unit: np.ndarray, index: MultiIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The number of cells each vector visits, and the cells of all vectors in turn, each vector's own cell first."""
+    first, second = detours(unit, index)
+    by_first, by_second = first.argsort(axis=1, kind="stable"), second.argsort(axis=1, kind="stable")
+    first, second = np.take_along_axis(first, by_first, 1), np.take_along_axis(second, by_second, 1)
+    owners, cells = [], []
+    for place in range(first.shape[1]):
+        left = index.margin - first[:, place]
+        rows = np.flatnonzero(left >= 0)
+        if not len(rows):
+            break
+        row, other = np.nonzero(second[rows] <= left[rows, None])
+        owners.append(rows[row])
+        cells.append(by_first[rows[row], place] * len(index.second) + by_second[rows[row], other])
+    owner, cell = np.concatenate(owners), np.concatenate(cells)
+    return np.bincount(owner, minlength=len(unit)), cell[owner.argsort(kind="stable")].astype(np.int32)
 
 
-def buckets(unit: np.ndarray, planes: int, tables: int) -> np.ndarray:
-    """The bucket of each vector in each table."""
-    normals = np.random.default_rng(7).normal(size=(unit.shape[1], tables * planes))
-    sides = (unit @ normals > 0).reshape(len(unit), tables, planes)
-    return (sides @ (1 << np.arange(planes, dtype=np.int64))).astype(np.int32)
+def margins_needed(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The margin at which one vector of each pair visits the other's cell, from the detours of both."""
+    row = np.arange(len(a[0]))
+    one = sum(far[row, near.argmin(axis=1)] for far, near in zip(a, b))
+    other = sum(far[row, near.argmin(axis=1)] for far, near in zip(b, a))
+    return np.minimum(one, other)
+
+
+def neighbours_at(unit: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """For each vector one of exactly this cosine with it, in a random direction."""
+    aside = rng.normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1)[:, None] * unit
+    return cosine * unit + np.sqrt(max(0.0, 1 - cosine**2)) * aside / np.maximum(np.linalg.norm(aside, axis=1), 1e-300)[:, None]
+
+
+def fit_index(sample: np.ndarray, total: int, cosine: float) -> MultiIndex:
+    """The index that makes the least work for ``total`` vectors, with the margin that made-up neighbours need."""
+    rng = np.random.default_rng(7)
+    best, least = WHOLE, np.ceil(total / BLOCK) * SENDING + total
+    if sample.shape[1] < 2:
+        return best
+    half = sample.shape[1] // 2
+    near = neighbours_at(sample, cosine, rng)
+    for k in CODEBOOKS:
+        if 8 * k > len(sample):
+            break
+        index = MultiIndex(_codebook(sample[:, :half], k, rng), _codebook(sample[:, half:], k, rng), 0.0)
+        needed = margins_needed(detours(sample, index), detours(near, index))
+        index = index._replace(margin=float(np.quantile(needed, TARGET_RECALL, method="higher")))
+        visits = visited_cells(sample[:QUERIES], index)[0].mean()
+        work = visits * (np.ceil(total / k**2 / BLOCK) * SENDING + total / k**2)
+        if work < least:
+            best, least = index, work
+        if visits * SENDING > least:
+            break  # larger grids need still more visits
+    return best
+
+
+def measured_margin(classes: DataFrame, queries: np.ndarray, index: MultiIndex, cosine: float) -> float:
+    """The margin that finds the target share of all links between ``queries`` and the vectors of ``classes``; 0 without links."""
+    shared = classes.sparkSession.sparkContext.broadcast((queries, index, detours(queries, index)))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, index, asked = shared.value
+        for b in batches:
+            unit = b.column(0).flatten().to_numpy().reshape(b.num_rows, queries.shape[1])
+            found = detours(unit, index)
+            for start in range(0, len(unit), PART):
+                row, query = np.nonzero(unit[start : start + PART] @ queries.T >= cosine)
+                for some in np.array_split(np.arange(len(row)), len(row) // 10_000 + 1):
+                    own, other = row[some] + start, query[some]
+                    margins = margins_needed(tuple(x[own] for x in found), tuple(x[other] for x in asked))
+                    steps, links = np.unique(np.ceil(margins * STEPS).astype(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(links)], names=["step", "links"])
+
+    counted = classes.select("unit").mapInArrow(needed, "step long, links long").groupBy("step").agg(F.sum("links").alias("links"))
+    rows = sorted(counted.collect())  # unit vectors differ by at most 4 in squared distance, which bounds the steps
+    if not rows:
+        return 0.0
+    reached = np.cumsum([r.links for r in rows])
+    return rows[int(np.searchsorted(reached, TARGET_RECALL * reached[-1]))].step / STEPS
 
 
 def _compare(rows: pa.Table, cosine: float) -> pa.Table:
-    """Compare two blocks of a bucket, or one with itself.
+    """Compare the visitors of a cell with the vectors stored there; a stored vector is also a visitor of its own cell.
 
-    A pair counts in the first table in which it shares a bucket, for both vectors.
+    A link counts for the visitor.  It counts for the stored vector too unless that one
+    visits the visitor's own cell, where it counts the link itself.
     """
-    table, low, high = (rows[name][0].as_py() for name in ("table", "low", "high"))
-    keys, weights, block = (rows[name].to_numpy() for name in ("id", "copies", "block"))
+    at_home, home = rows["stored"].to_numpy(), rows["home"].to_numpy()
+    keys, weights = rows["id"].to_numpy(), rows["copies"].to_numpy()
     vectors = rows["unit"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    places = rows["buckets"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    s, q = np.flatnonzero(block == high), np.flatnonzero(block == low)
+    s, q = np.flatnonzero(at_home), np.flatnonzero(~at_home)
+    lists = rows["cells"].combine_chunks().take(pa.array(s))
+    places, owners = lists.flatten().to_numpy(), np.repeat(np.arange(len(s)), lists.value_lengths().to_numpy())
     totals = np.zeros(rows.num_rows, np.int64)
     links: list[tuple[int, int]] = []
     for part in np.array_split(q, len(q) // PART + 1):
         linked = vectors[part] @ vectors[s].T >= cosine
-        linked &= part[:, None] != s
-        a, b = np.nonzero(linked)
-        for earlier in range(table):
-            if not len(a):
-                break
-            new = places[part[a], earlier] != places[s[b], earlier]
-            a, b = a[new], b[new]
-        if not len(a):
+        linked &= keys[part][:, None] != keys[s]
+        if not linked.any():
             continue
-        totals[part] += np.bincount(a, weights[s[b]], len(part)).astype(np.int64)
-        if low != high:
-            totals[s] += np.bincount(b, weights[part[a]], len(s)).astype(np.int64)
-        linked[:] = False
-        linked[a, b] = True
+        homes, which = np.unique(home[part], return_inverse=True)
+        place = np.searchsorted(homes, places).clip(max=len(homes) - 1)
+        known = homes[place] == places
+        returned = np.zeros((len(homes), len(s)), bool)
+        returned[place[known], owners[known]] = True
+        totals[part] += linked @ weights[s]
+        totals[s] += weights[part] @ (linked & ~returned[which])
         links += spanning_links(linked, keys[part], keys[s])
     some = np.flatnonzero(totals)
     return pa.table({
@@ -130,28 +233,32 @@ def near_duplicates(
     classes = stored(named_rows.where("name is not null and vec_id is not null").groupBy("name").agg(
         F.count_distinct("vec_id").alias("copies"), F.min("vec_id").alias("first_id"), F.first("unit").alias("unit"),
     ).withColumn("id", F.monotonically_increasing_id()))
-    total = classes.count()
-    planes = planes_for(total, cosine)
-    tables = tables_needed(planes, cosine)
+    sample = classes.orderBy(F.xxhash64("name")).limit(SAMPLE).select("unit").toArrow()["unit"].combine_chunks()
+    sample = sample.flatten().to_numpy().reshape(len(sample), width)
+    index = fit_index(sample, classes.count(), cosine)
+    if len(index.first) > 1:
+        index = index._replace(margin=max(index.margin, measured_margin(classes, sample[:QUERIES], index, cosine)))
+    shared = spark.sparkContext.broadcast(index)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                own = buckets(b.column(1).flatten().to_numpy().reshape(b.num_rows, width), planes, tables)
-                ends = np.arange(b.num_rows + 1, dtype=np.int32) * tables
+                visits, cells = visited_cells(b.column(1).flatten().to_numpy().reshape(b.num_rows, width), shared.value)
+                ends = np.concatenate([[0], np.cumsum(visits)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0), b.column(1), b.column(2), pa.ListArray.from_arrays(ends, own.ravel())], names=["id", "unit", "copies", "buckets"])
-
-    placed = stored(classes.select("id", "unit", "copies").mapInArrow(place, "id long, unit array<double>, copies long, buckets array<int>"))
-    # A large bucket is dealt out to blocks, and each block meets itself and each other one.
-    sizes = placed.select(F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").count().where("count > 1")
-    sizes = sizes.select("table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    dealt = placed.select("id", F.posexplode("buckets").alias("table", "bucket")).join(sizes, ["table", "bucket"]).withColumn(
-        "block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "table", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    found = stored(dealt.join(placed, "id").groupBy("table", "bucket", "low", "high").applyInArrow(
-        lambda t: _compare(t, cosine), "id long, links long, to long"))
+                    [b.column(0), b.column(1), b.column(2), pa.array(cells[ends[:-1]]), pa.ListArray.from_arrays(ends, cells)],
+                    names=["id", "unit", "copies", "home", "cells"])
+
+    placed = stored(classes.select("id", "unit", "copies").mapInArrow(place, "id long, unit array<double>, copies long, home int, cells array<int>"))
+    # The vectors stored in a large cell are dealt out to blocks, its visitors to parts, and each part meets each block.
+    sizes = placed.select("home", F.explode("cells").alias("cell")).groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK).cast("int").alias("blocks"), F.ceil(F.count("*") / (4 * BLOCK)).cast("int").alias("parts"))
+    roles = F.when(F.col("home") == F.col("cell"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    own, every = (lambda n: F.array(F.pmod(F.xxhash64("id"), n).cast("int"))), (lambda n: F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = placed.withColumn("cell", F.explode("cells")).join(F.broadcast(sizes.where("blocks > 0")), "cell").withColumn("stored", F.explode(roles))
+    dealt = dealt.withColumn("block", F.explode(F.when(F.col("stored"), own("blocks")).otherwise(every("blocks"))))
+    dealt = dealt.withColumn("part", F.explode(F.when(F.col("stored"), every("parts")).otherwise(own("parts"))))
+    found = stored(dealt.groupBy("cell", "block", "part").applyInArrow(lambda t: _compare(t, cosine), "id long, links long, to long"))
 
     counts = found.where("links is not null").groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.where("to is not null").select(F.col("id").alias("a"), F.col("to").alias("b")))

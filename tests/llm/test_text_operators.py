@@ -222,24 +222,39 @@ def test_embedding_links(spark):
 
 
 def test_a_link_counts_once_for_both_vectors():
-    rows = {"id": [1, 2], "copies": [1, 3], "unit": [[1.0, 0.0], [1.0, 0.0]], "table": [1, 1], "low": [0, 0], "high": [1, 1], "block": [0, 1]}
-    for places, want in (([[5, 7], [6, 7]], {1: 3, 2: 1}), ([[5, 7], [5, 7]], {})):
-        found = embedding_dedup._compare(pa.table(rows | {"buckets": places}), 0.9).to_pylist()
+    # Vector 1 visits the cell of vector 2; the second time vector 2 visits the first one's cell as well.
+    rows = {"id": [1, 2], "copies": [1, 3], "unit": [[1.0, 0.0], [1.0, 0.0]], "home": pa.array([5, 7], pa.int32()), "stored": [False, True]}
+    for cells, want in (([[5, 7], [7]], {1: 3, 2: 1}), ([[5, 7], [7, 5]], {1: 3})):
+        found = embedding_dedup._compare(pa.table(rows | {"cells": pa.array(cells, pa.list_(pa.int32()))}), 0.9).to_pylist()
         assert {r["id"]: r["links"] for r in found if r["links"] is not None} == want
 
 
-def test_rare_pairs_at_the_threshold_share_a_bucket():
+def test_rare_pairs_at_the_threshold_meet_in_a_cell():
     rng = np.random.default_rng(1)
-    x, y = rng.normal(size=(2, 20_000, 24))
+    x = rng.normal(size=(12_000, 24))
     x /= np.linalg.norm(x, axis=1)[:, None]
-    y -= (x * y).sum(axis=1)[:, None] * x
-    y = 0.9 * x + np.sqrt(1 - 0.9**2) * y / np.linalg.norm(y, axis=1)[:, None]
+    y = embedding_dedup.neighbours_at(x, 0.9, rng)
+    assert np.allclose((x * y).sum(axis=1), 0.9) and np.allclose(np.linalg.norm(y, axis=1), 1)
     for total in (10**5, 10**6, 10**8):
-        planes = embedding_dedup.planes_for(total, 0.9)
-        tables = embedding_dedup.tables_needed(planes, 0.9)
-        assert planes > 5
-        together = embedding_dedup.buckets(x, planes, tables) == embedding_dedup.buckets(y, planes, tables)
-        assert together.any(axis=1).mean() > 0.997
+        index = embedding_dedup.fit_index(x[:8_000], total, 0.9)
+        assert len(index.first) > 3
+        cells = []
+        for unit in (x[8_000:], y[8_000:]):
+            visits, visited = embedding_dedup.visited_cells(unit, index)
+            cells.append(np.split(visited, np.cumsum(visits)[:-1]))
+        met = [a[0] in b or b[0] in a for a, b in zip(*cells)]
+        assert np.mean(met) > 0.995
+
+
+def test_visits_go_to_the_nearest_cells():
+    rng = np.random.default_rng(4)
+    first, second, x = rng.normal(size=(5, 3)), rng.normal(size=(5, 3)), rng.normal(size=(40, 6))
+    visits, cells = embedding_dedup.visited_cells(x, embedding_dedup.MultiIndex(first, second, 2.0))
+    assert visits.min() < visits.max()
+    for v, visited in zip(x, np.split(cells, np.cumsum(visits)[:-1])):
+        far = {i * 5 + j: ((v[:3] - a) ** 2).sum() + ((v[3:] - b) ** 2).sum() for i, a in enumerate(first) for j, b in enumerate(second)}
+        assert visited[0] == min(far, key=far.get)
+        assert set(visited.tolist()) == {c for c, d in far.items() if d <= min(far.values()) + 2.0}
 
 
 def test_few_links_among_many_vectors(spark, monkeypatch):
@@ -250,12 +265,26 @@ def test_few_links_among_many_vectors(spark, monkeypatch):
     x[:60] = x[60:120] + rng.normal(scale=0.46, size=(60, 24))
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
-    assert 20 < want.sum() < 200 and embedding_dedup.planes_for(len(x), 0.9) > 3
+    assert 20 < want.sum() < 200 and len(embedding_dedup.fit_index(unit, len(x), 0.9).first) > 3
     table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
     got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(table).collect()}
     assert [got[i] for i in range(len(x))] == want.tolist()
 
 
+def test_true_links_widen_the_margin(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 8))
+    x[200:] = x[:200] + rng.normal(scale=0.1, size=(200, 8))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    index = embedding_dedup.MultiIndex(x[:20, :4], x[:20, 4:], 0.0)
+    table = spark.createDataFrame(pa.table({"unit": list(x)}))
+    margin = embedding_dedup.measured_margin(table, x[:100], index, 0.9)
+    a, b = np.nonzero(x @ x[:100].T >= 0.9)
+    needed = embedding_dedup.margins_needed(*(embedding_dedup.detours(x[side], index) for side in (a, b)))
+    assert 0 < margin < 4 and (needed <= margin).mean() >= 0.999
+    assert embedding_dedup.measured_margin(table, x[:0], index, 0.9) == 0
+
+
 def test_url_rules(spark):
     rule = url_filter.Rule
     rules = [rule("block", "net", "/"), rule("allow", "example.net", "/en/"), rule("block", "a.org", ""), rule("allow", "b.a.org", "/x")]
