@@ -56,6 +56,14 @@ def choose_details(rows: DataFrame) -> DataFrame:
     return first_fetch(rows, SLOT_KEY, ["movie_id", "ok"] + DETAIL_FIELDS).select(*DETAIL_COLUMNS)
 
 
+def parse_detail_genres(detail_fetches: DataFrame) -> DataFrame:
+    """One row per slot with a details lookup: movie_id, ok and the integer ids of its genre objects, in order."""
+    ids = f"filter(transform({J.array('doc', 'genres')}, g -> {J.integer('g', 'id', 'int')}), i -> i IS NOT NULL)"
+    rows = _with_document(detail_fetches).selectExpr(
+        *SLOT_KEY, "movie_id", "fetch_id", "fetched_at", "ok", f"CASE WHEN ok THEN {ids} END AS genre_ids")
+    return first_fetch(rows, SLOT_KEY, ["movie_id", "ok", "genre_ids"])
+
+
 def first_director(crew: str) -> str:
     """SQL: name of the first crew member whose job is exactly 'Director', else null."""
     directors = f"filter({crew}, m -> {J.text('m', 'job')} = 'Director')"

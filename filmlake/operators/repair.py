@@ -1,4 +1,4 @@
-"""Fill gaps that failed lookups left, from good lookups of the same film elsewhere."""
+"""Fill gaps in films: those that failed lookups left, and genres that only the details name."""
 
 from __future__ import annotations
 
@@ -47,3 +47,18 @@ def repairs(films: DataFrame) -> DataFrame:
     return films.where("details_filled or credits_filled").select(
         F.col("id").alias("movie_id"), "details_filled", "credits_filled", "runtime", "budget", "revenue", *texts,
         C.budget_category(F.col("budget")).alias("budget_category"))
+
+
+def filled_genres(fact: DataFrame, dim_genre: DataFrame, detail_genres: DataFrame) -> DataFrame:
+    """The films of ``fact`` without a known genre whose details name one: movie_id and the completed genre_ids text.
+
+    The film's first good lookup in crawl order with a known genre counts, wherever the
+    film was listed.  What the text held before stays in front.
+    """
+    genres = [r.genre_id for r in dim_genre.select("genre_id").distinct().collect()]  # a fixed list of a few dozen
+    known = F.array(*[F.lit(g) for g in genres if g is not None]).cast("array<int>")
+    named = F.array_distinct(F.filter("genre_ids", lambda g: F.array_contains(known, g)))
+    first = detail_genres.where("ok").select("movie_id", F.struct(*SLOT_KEY).alias("slot"), named.alias("named")).where("size(named) > 0").groupBy(
+        "movie_id").agg(F.min_by("named", "slot").alias("named"))
+    gaps = fact.where(~F.arrays_overlap(C.genre_tokens(F.col("genre_ids")), known)).select("movie_id", "genre_ids")
+    return gaps.join(first, "movie_id").select("movie_id", F.concat_ws(",", "genre_ids", C.genre_text(F.col("named"))).alias("genre_ids"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from filmlake.operators import crawl, enrich, lookups, repair, warehouse
 from filmlake.operators.crawl import SLOT_KEY
 from filmlake.operators.enrich import ENRICHED_COLUMNS
+from filmlake.operators.medians import middle_values
 from filmlake.plans import extracts, reports
 from filmlake.sources import files
 from filmlake.session import reliable_checkpoint
@@ -409,8 +410,21 @@ def repair_missing_lookups(landing: Landing, out: str) -> DataFrame:
     return landing.spark.read.parquet(_path(out, "repairs"))
 
 
+def complete_film_genres(landing: Landing, out: str) -> DataFrame:
+    """Give films whose listing names no known genre the genres of their details.
+
+    Writes the whole repaired fact to ``out/fact_movies`` and returns the films that
+    changed, from ``out/repairs``.  Repairing the repaired fact changes nothing.
+    """
+    star = warehouse.Star.build(landing)
+    fact = reliable_checkpoint(star.fact)
+    files.write_parquet(repair.filled_genres(fact, star.dim_genre, lookups.parse_detail_genres(landing.detail_fetches)), _path(out, "repairs"))
+    repairs = landing.spark.read.parquet(_path(out, "repairs"))
+    both = fact.join(repairs.withColumnRenamed("genre_ids", "completed"), "movie_id", "left")
+    files.write_parquet(both.withColumn("genre_ids", F.coalesce("completed", "genre_ids")).select(fact.columns), _path(out, "fact_movies"))
+    return repairs
+
+
 def lower_median_list(listing_runs: DataFrame) -> int:
-    """The lower median of the crawl lists' ids (one number, from an exact percentile)."""
-    value = listing_runs.agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY list_id)").alias("m")).first()["m"]
-    return int(value)
+    """The lower median of the crawl lists' ids."""
+    return int(middle_values(listing_runs, [], "list_id").first().lower)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators import crawl, credits, enrich, history, lookups, payloads, quality, warehouse
-from filmlake.plans import dashboard, extracts, insights, jobs, model, reports
+from filmlake.plans import changes, dashboard, extracts, insights, jobs, model, outliers, people, reports
 from filmlake.session import scratch_path
 from filmlake.sources import jdbc
 from filmlake.sources.landing import Landing
@@ -360,6 +360,14 @@ def repair_missing_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.repair_missing_lookups(_landing(spark, folder), _output_folder(spark, "repair"))
 
 
+def complete_film_genres(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.complete_film_genres(_landing(spark, folder), _output_folder(spark, "genres"))
+
+
+def refresh_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.refresh_change_report(_landing(spark, folder))
+
+
 def backtest_unreleased_ratings(spark: SparkSession, folder: str, first_tested_year: int = 2024) -> DataFrame:
     return model.backtest_unreleased_ratings(_star(spark, folder).fact, first_tested_year)
 
@@ -407,3 +415,13 @@ def runtime_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_run_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.crawl_run_gaps(_landing(spark, folder))
+
+
+def suspect_money_values(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.suspect_money_values(_star(spark, folder).fact)
+
+
+def person_rating_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects of everyone credited for a film that was voted on."""
+    rated = _star(spark, folder).fact.where("vote_count > 0").select("movie_id", "vote_average")
+    return people.person_rating_effects(film_credits(spark, folder), rated)
