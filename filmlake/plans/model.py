@@ -45,7 +45,7 @@ def training_set(fact: DataFrame) -> DataFrame:
     return fact.where(usable).select(*MODEL_COLUMNS)
 
 
-def _split(rows: DataFrame, test_fraction: str = "0.2", seed: int = 42, prefix_chars: int = 3) -> DataFrame:
+def split(rows: DataFrame, test_fraction: str = "0.2", seed: int = 42, prefix_chars: int = 3) -> DataFrame:
     """``rows`` with a release_year, each with ``is_test`` and ``split_rank``; all columns stay."""
     keyed = rows.where(F.col("release_year").isNotNull()).withColumn(
         "digest", F.md5(F.concat(F.lit(f"{seed}:"), F.col("movie_id").cast("string")))
@@ -73,7 +73,7 @@ def train_test_split(rows: DataFrame, **split_args) -> DataFrame:
     Rows with a null release_year are left out.  ``test_fraction`` is a decimal
     string so ceil(fraction * n) is computed exactly.
     """
-    return _split(rows.select("movie_id", "release_year"), **split_args).drop("release_year")
+    return split(rows.select("movie_id", "release_year"), **split_args).drop("release_year")
 
 
 def model_rows(fact: DataFrame, **split_args) -> DataFrame:
@@ -81,14 +81,13 @@ def model_rows(fact: DataFrame, **split_args) -> DataFrame:
 
     The rows are computed once and kept, as the split first counts and then ranks them.
     """
-    return reliable_checkpoint(_split(reliable_checkpoint(training_set(fact)), **split_args))
+    return reliable_checkpoint(split(reliable_checkpoint(training_set(fact)), **split_args))
 
 
 def _filled(df: DataFrame) -> DataFrame:
     """Null budget and vote_count become 0; null categories become the null stand-in."""
     return df.withColumns({
-        "budget": F.coalesce(F.col("budget"), F.lit(0)),
-        "vote_count": F.coalesce(F.col("vote_count"), F.lit(0)),
+        **{c: F.coalesce(F.col(c), F.lit(0)) for c in ("budget", "vote_count") if c in df.columns},
         **{f"{c}_cat": F.coalesce(F.col(c), F.lit(NULL_CATEGORY)) for c in CATEGORICAL},
     })
 
@@ -130,15 +129,15 @@ class RatingModel:
 
     @classmethod
     def fit(cls, fact: DataFrame, numeric: list[str] | None = None, num_trees: int = 100,
-            max_depth: int = 8, seed: int = 42, rows: DataFrame | None = None) -> "RatingModel":
+            max_depth: int = 8, seed: int = 42, rows: DataFrame | None = None, label: str = LABEL) -> "RatingModel":
         numeric = list(numeric or NUMERIC)
         rows = rows if rows is not None else model_rows(fact)
         train = _filled(rows.where(~F.col("is_test")))
         features = feature_pipeline(numeric).fit(train)
         forest = RandomForestRegressor(
-            featuresCol="features", labelCol=LABEL, predictionCol="prediction",
+            featuresCol="features", labelCol=label, predictionCol="prediction",
             numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed)
-        vectors = features.transform(train).select("features", LABEL)
+        vectors = features.transform(train).select("features", label)
         fitted = Pipeline(stages=[forest]).fit(vectors)
         return cls(features, fitted, numeric, rows)
 

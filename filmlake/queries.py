@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators import crawl, credits, enrich, history, lookups, payloads, quality, warehouse
-from filmlake.plans import changes, dashboard, extracts, insights, jobs, model, outliers, people, reports
+from filmlake.plans import changes, dashboard, extracts, forecast, insights, jobs, model, outliers, people, reports
 from filmlake.session import scratch_path
 from filmlake.sources import jdbc
 from filmlake.sources.landing import Landing
@@ -372,6 +372,10 @@ def backtest_unreleased_ratings(spark: SparkSession, folder: str, first_tested_y
     return model.backtest_unreleased_ratings(_star(spark, folder).fact, first_tested_year)
 
 
+def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_revenue(_star(spark, folder).fact, _landing(spark, folder).candidate_films)
+
+
 def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     return model.train_rating_model(_star(spark, folder).fact, landing.candidate_films,
