@@ -102,3 +102,12 @@ def test_quality_report_covers_lists_without_pages(spark):
     assert (one.slots_kept, one.distinct_films, one.details_missing, one.credits_missing) == (3, 2, 3, 3)
     assert (two.pages_present, two.pages_kept, two.stop_page, two.stop_reason) == (0, 0, 1, "missing")
     assert (two.slots_kept, two.distinct_films, two.directors_found) == (0, 0, 0)
+
+
+def test_records_stay_out_of_the_shuffles_that_judge_pages(spark):
+    pages = pages_frame(spark, [(1, 1, 1, 200, page_body(1, [10])), (2, 1, 2, 500, None)])
+    verdicts = crawl.quarantine_bad_pages(pages)
+    assert [(r.page, r.reason) for r in verdicts.collect()] == [(2, "failed_status")]
+    plan = verdicts._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("results, results#" in line for line in grouped)
