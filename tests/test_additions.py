@@ -107,3 +107,18 @@ def test_merge_equals_a_full_build(spark, landing, out):
     both = landing.with_tables(listing_pages=landing.listing_pages.unionByName(second))
     jobs.build_warehouse(landing, store)
     assert_same_rows(jobs.merge_new_listings(store, both, 1).collect(), Star.build(both).fact.collect())
+
+
+def test_links_of_people_are_joined_and_summed_where_they_lie(spark):
+    from filmlake.plans import people
+
+    # Names made up for the test.
+    links = spark.createDataFrame([(film, f"P{film % 7}") for film in range(50)], "movie_id bigint, name string")
+    table = people._bucketed(links, "name")
+    films = spark.table(table).groupBy("name").count()
+    assert "Exchange" not in films._jdf.queryExecution().executedPlan().toString()
+    assert sum(r["count"] for r in films.collect()) == 50
+    spark.sql(f"DROP TABLE {table}")
+    before = {t.name for t in spark.catalog.listTables()}
+    assert people.person_rating_effects(links, links.selectExpr("movie_id", "movie_id % 10 * 1.0D AS vote_average")).count() == 7
+    assert {t.name for t in spark.catalog.listTables()} == before
