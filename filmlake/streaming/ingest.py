@@ -45,6 +45,8 @@ KINDS = {
 RECORD = ("list_id bigint, page int, position int, id bigint, title string, original_language string, overview string, "
           "popularity double, vote_average double, vote_count int, release_date string, genre_ids array<int>, "
           "runtime int, budget bigint, revenue bigint, status string, tagline string, director string")
+# So many lists with consecutive ids share a bucket.
+NEIGHBOURS = 3
 DATED = "list_id bigint, page int, position int, release_date string"
 
 
@@ -66,17 +68,22 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataF
 class ListingIngest:
     """The foreachBatch handler and the tables it maintains below ``out``.
 
-    ``buckets`` is the number of buckets of lists and of films.  It is fixed for the life
-    of ``out``; a bucket should fit the memory of a few tasks.
+    ``buckets`` is the number of buckets of films and, unless ``list_buckets`` is given, of
+    lists.  Both are fixed for the life of ``out``; a bucket should fit the memory of a few
+    tasks.  Lists with neighbouring ids share a bucket: they are crawled one after the
+    other, so with many buckets a batch touches few.
     """
 
-    def __init__(self, spark: SparkSession, out: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, out: str, buckets: int = 8, list_buckets: int | None = None):
         self.spark = spark
         self.out = out.rstrip("/")
         self.buckets = buckets
+        self.list_buckets = list_buckets or buckets
         self.store = BucketStore(spark, f"{self.out}/state")
 
     def _bucket(self, column: str):
+        if column == "list_id":
+            return F.expr(f"pmod(list_id div {NEIGHBOURS}, {self.list_buckets})").cast("int")
         return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +132,7 @@ class ListingIngest:
     def _decide(self, films: set[int]) -> None:
         """Choose the first listing of each film in the film buckets ``films`` from their cells."""
         if films:
-            cells = {b * self.buckets + f for b in range(self.buckets) for f in films}
+            cells = {b * self.buckets + f for b in range(self.list_buckets) for f in films}
             listed = warehouse.first_listing(self.store.read("listed", RECORD, cells))
             self.store.replace("films", listed.withColumn("bucket", self._bucket("id")), films)
 
@@ -141,9 +148,9 @@ class ListingIngest:
         return warehouse.attach_date_id(warehouse.fact_rows(self.store.read("films", RECORD)), self.dim_date())
 
 
-def start_listing_ingest(feed: DataFrame, out: str, available_now: bool = True, buckets: int = 8) -> tuple[StreamingQuery, ListingIngest]:
+def start_listing_ingest(feed: DataFrame, out: str, available_now: bool = True, buckets: int = 8, list_buckets: int = 64) -> tuple[StreamingQuery, ListingIngest]:
     """Start the maintenance stream over ``feed``; progress is kept in ``out/checkpoint``."""
-    handler = ListingIngest(feed.sparkSession, out, buckets)
+    handler = ListingIngest(feed.sparkSession, out, buckets, list_buckets)
     writer = feed.writeStream.foreachBatch(handler.handle).option(
         "checkpointLocation", f"{handler.out}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

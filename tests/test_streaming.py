@@ -64,3 +64,11 @@ def test_a_batch_reads_and_writes_only_its_buckets(spark):
     for kind in ingest.KINDS:
         assert {b for b, folder in state.store.tables[kind].items() if folder != before[kind].get(b)} == {own}
     assert {c // 6 for c, folder in state.store.tables["listed"].items() if folder != before["listed"].get(c)} == {own}
+
+
+def test_lists_crawled_one_after_the_other_share_buckets(spark):
+    state = ingest.ListingIngest(spark, tempfile.mkdtemp(prefix="filmlake-stream-"), buckets=2, list_buckets=64)
+    lists = spark.range(300, 312).withColumnRenamed("id", "list_id")
+    assert lists.select(state._bucket("list_id").alias("b")).distinct().count() == 4
+    state.handle(_feed(spark, *_rows(range(300, 304))), 0)
+    assert len(state.store.tables["listing_pages"]) == 2 and state.fact().count() > 0
