@@ -8,6 +8,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
+from string import ascii_lowercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +32,48 @@ class WordTokenizer(dict):
     """Token ids of texts, remembering each word.
 
     It suits tokenizers that lower-case and drop white space, so that a text's ids are
-    those of its words in a row.  A text that names one of the tokenizer's special tokens
-    is encoded as a whole.  As a dict it numbers the words; ``ids`` and ``ends`` hold
-    their tokens.
+    those of its words in a row.  If the tokenizer parts words from punctuation, they are
+    remembered apart.  A text that names one of the tokenizer's special tokens is encoded
+    as a whole.  As a dict it numbers the words; ``ids`` holds their tokens, ``starts`` and
+    ``sizes`` tell where, and ``uses`` counts how often a word came lately.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
+        splitter = self.tokenizer.pre_tokenizer
+        self.parts_marks = splitter is not None and all(
+            [part for part, _ in splitter.pre_tokenize_str(f"a{mark}a")] == ["a", mark, "a"] for mark in punctuation)
         self.new: list[bytes] = []
-        self.ids, self.ends = array("I", [END_OF_TEXT]), array("q", [0, 1])
+        self.ids, self.starts, self.sizes = array("I", [END_OF_TEXT]), array("q", [0]), array("q", [1])
+        self.uses = np.zeros(1, np.int64)
         self[b"\n"] = 0  # no word holds a line break, so this one can stand for the end of a text
 
+    def _forget(self) -> None:
+        """Make room: keep only words that came more than once since the last time, the most frequent first, up to half the room."""
+        ids, starts, sizes = np.array(self.ids), np.array(self.starts), np.array(self.sizes)
+        self.uses[0] = np.iinfo(np.int64).max
+        kept = np.argsort(-self.uses, kind="stable")[: CACHED_WORDS // 2]
+        kept = kept[(self.uses[kept] > 1) & (np.cumsum(sizes[kept]) <= CACHED_IDS // 2)]
+        words, starts, sizes = list(self), starts[kept], sizes[kept]
+        self.clear()
+        self.update((words[i], number) for number, i in enumerate(kept.tolist()))
+        places, stops = _places(starts, sizes)
+        self.ids, self.starts, self.sizes = array("I"), array("q"), array("q")
+        self._add(ids[places], stops - sizes, sizes)
+        self.uses = np.zeros(len(kept), np.int64)
+
+    def _add(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Append words whose tokens start at ``starts`` in ``ids``."""
+        self.starts.frombytes((starts + len(self.ids)).astype(np.int64).tobytes())
+        self.sizes.frombytes(sizes.astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
+
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         self.new.append(word)
@@ -63,48 +85,67 @@ class WordTokenizer(dict):
     def _learn(self, new: list[bytes]) -> None:
         """Encode the words met for the first time; those of letters alone in one go, as each ends with one closing token."""
         words = [w.decode() for w in new]
-        plain = [i for i, w in enumerate(words) if w.isalpha()]
-        other = [i for i, w in enumerate(words) if not w.isalpha()]
-        # A last full stop or comma after a letter is a token of its own.
-        stems = [words[i][:-1] if words[i][-1] in ".," and words[i][:-1].isalpha() else "" for i in other]
-        known = [i for i, stem in zip(other, stems) if stem]
-        ids = np.array(self._encode([" ".join([words[i] for i in plain] + [words[i][:-1] for i in known])])[0], np.uint32)
+        # A last full stop or comma after a letter is a token of its own, so such a word has two closing tokens.
+        closing = np.array([1 if w.isalpha() else 2 if w[-1] in ".," and w[:-1].isalpha() else 0 for w in words])
+        plain = np.flatnonzero(closing)
+        ids = np.array(self._encode([" ".join([words[i] for i in plain])])[0], np.uint32)
         ends = np.flatnonzero(self.closes[ids]) + 1
-        out: list = [None] * len(words)
-        if len(ends) == len(plain) + len(known):
-            for i, part in zip(chain(plain, known), np.split(ids, ends[:-1])):
-                out[i] = part
-            marks = {m: np.array(self._encode([m])[0], np.uint32) for m in ".,"}
-            for i in known:
-                out[i] = np.concatenate([out[i], marks[words[i][-1]]])
-        left = [i for i, x in enumerate(out) if x is None]
-        for i, x in zip(left, self._encode([words[i] for i in left])):
-            out[i] = np.array(x, np.uint32)
-        self.ids.frombytes(np.concatenate(out).astype(np.uint32).tobytes())
-        self.ends.frombytes((self.ends[-1] + np.cumsum([len(x) for x in out])).astype(np.int64).tobytes())
+        if len(ends) == closing.sum():
+            ends = ends[np.cumsum(closing[plain]) - 1]
+        else:
+            plain, ids, ends = plain[:0], ids[:0], ends[:0]
+        other = np.setdiff1d(np.arange(len(words)), plain)
+        rest = self._encode([words[i] for i in other])
+        sizes = np.empty(len(words), np.int64)
+        sizes[plain], sizes[other] = np.diff(ends, prepend=0), [len(x) for x in rest]
+        order = np.concatenate([plain, other])
+        starts = np.empty(len(words), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        self._add(np.concatenate([ids, np.fromiter(chain.from_iterable(rest), np.uint32)]), starts, sizes)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, each closed by the end-of-text id, and where each text ends."""
         if len(self) > CACHED_WORDS or len(self.ids) > CACHED_IDS:
-            self.reset()
+            self._forget()
+        raw = [(text or "").encode() for text in texts]
+        lower = b"\xff".join(raw).lower()  # no text holds the byte 0xff in UTF-8
+        named = [token for token in self.special if token in lower]
+        spaced = _marks_apart(lower) if self.parts_marks else lower
         numbers, counts = array("q"), []
-        for text in texts:
-            text = text or ""
-            whole = any(token in text for token in self.special)
-            words = [text.encode()] if whole else text.encode().lower().split()
+        for text, part in zip(raw, spaced.split(b"\xff"), strict=True):
+            words = [text] if named and any(token in text.lower() for token in named) else part.split()
             numbers.extend(map(self.__getitem__, words))
             numbers.append(0)
             counts.append(len(words) + 1)
         for start in range(0, len(self.new), ENCODED):
             self._learn(self.new[start : start + ENCODED])
         self.new = []
-        ends, numbers = np.frombuffer(self.ends, np.int64), np.frombuffer(numbers, np.int64)
-        sizes = (ends[1:] - ends[:-1])[numbers]
-        stops = np.cumsum(sizes)
-        places = np.arange(stops[-1]) + np.repeat(ends[:-1][numbers] - (stops - sizes), sizes)
+        numbers = np.frombuffer(numbers, np.int64)
+        uses = np.bincount(numbers, minlength=len(self))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        places, stops = _places(np.frombuffer(self.starts, np.int64)[numbers], np.frombuffer(self.sizes, np.int64)[numbers])
         return np.frombuffer(self.ids, np.uint32)[places], stops[np.cumsum(counts) - 1]
 
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of runs given by start and size, in a row, and where each run ends there."""
+    stops = np.cumsum(sizes)
+    return np.arange(stops[-1]) + np.repeat(starts - (stops - sizes), sizes), stops
+
+
+_ALNUM, _MARK = (np.isin(np.arange(256), list(x.encode())) for x in (ascii_lowercase + digits, punctuation))
+_OPENING = _MARK & (np.arange(256) != ord("'"))  # an apostrophe may belong to the letters after it, as in 's
+
+
+def _marks_apart(text: bytes) -> bytes:
+    """Put a space between ASCII letters or digits and the punctuation next to them."""
+    data = np.frombuffer(text, np.uint8)
+    left, right = data[:-1], data[1:]
+    at = np.flatnonzero(_ALNUM[left] & _MARK[right] | _OPENING[left] & _ALNUM[right]) + 1
+    return np.insert(data, at, ord(" ")).tobytes()
+
+
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 _PIECES = pa.schema([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),

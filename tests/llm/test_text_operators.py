@@ -389,6 +389,21 @@ def test_packing_is_exact_and_tight(docs, nothing, rows):
     assert packing.packed_sequences(nothing, path).count() == 0
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    """Whatever marks stand next to them, and however many rare words pass by."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, tokenizer, learned = Tokenizer.from_file(path), packing.WordTokenizer(path), Counter()
+    learn = tokenizer._learn
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    monkeypatch.setattr(tokenizer, "_learn", lambda new: learned.update(new) or learn(new))
+    for k in range(20):
+        text = "The river's (river), 'tis the river; " + " ".join(f"rare{k}x{i}" for i in range(60))
+        assert tokenizer.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids + [1]
+    assert learned[b"the"] == learned[b"river"] == 1
+
+
 def test_local_search_ends_where_no_step_is_left():
     """Triples that fill a bin exactly, which best fit alone packs into a tenth more bins."""
     a, b = np.random.default_rng(1).integers(-300, 300, (2, 1000))
